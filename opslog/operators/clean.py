@@ -188,7 +188,7 @@ SELECT seq, len(errs) = 0 AS valid, errs AS errors FROM (
     CASE WHEN date_gst IS NULL OR ({_PARSED}) IS NULL THEN 'date_gst' END,
     CASE WHEN group_name IS NULL OR length(group_name) > 200 THEN 'group_name' END,
     CASE WHEN summary IS NULL OR length(summary) > 5000 THEN 'summary' END,
-    CASE WHEN sla_breaches < 0 THEN 'sla_breaches' END], x -> x IS NOT NULL) AS errs
+    CASE WHEN sla_breaches < 0 THEN 'sla_breaches' END], lambda x: x IS NOT NULL) AS errs
   FROM log_requests)
 """
 
@@ -198,7 +198,7 @@ SELECT group_name, rule, COUNT(*)::BIGINT AS n FROM (
     CASE WHEN date_gst IS NULL OR ({_PARSED}) IS NULL THEN 'date_gst' END,
     CASE WHEN group_name IS NULL OR length(group_name) > 200 THEN 'group_name' END,
     CASE WHEN summary IS NULL OR length(summary) > 5000 THEN 'summary' END,
-    CASE WHEN sla_breaches < 0 THEN 'sla_breaches' END], x -> x IS NOT NULL)) AS rule
+    CASE WHEN sla_breaches < 0 THEN 'sla_breaches' END], lambda x: x IS NOT NULL)) AS rule
   FROM log_requests) GROUP BY 1, 2
 """
 
