@@ -337,3 +337,86 @@ SELECT (SELECT COUNT(*) FROM m)::BIGINT AS messages,
        (SELECT COUNT(*) - COUNT(DISTINCT id) FROM message_vectors)::BIGINT AS repeated,
        (SELECT COUNT(*) FROM message_vectors WHERE list_bool_and(list_transform(embedding, lambda x: x = 0)))::BIGINT AS zero
 """
+
+
+# ------------------------------------------------------------ approximate top-k
+
+def quantize_vectors(vectors: DataFrame) -> DataFrame:
+    """int8 codes of each vector with its scale: (vec_id, scale, codes binary).
+
+    The code table is a quarter of the float table, so a scan of it moves a
+    quarter of the bytes; it is built once and reused by every search.
+    """
+    @F.pandas_udf(T.StructType([T.StructField("scale", T.DoubleType()),
+                                T.StructField("codes", T.BinaryType())]))
+    def encode(emb: pd.Series) -> pd.DataFrame:
+        scales, codes = [], []
+        for e in emb:
+            a = np.asarray(e, dtype=np.float64)
+            m = float(np.abs(a).max()) if a.size else 0.0
+            scale = m / 127.0 if m > 0 else 0.0
+            q = np.zeros(a.shape, dtype=np.int8) if m == 0 else np.rint(a / scale).astype(np.int8)
+            scales.append(scale)
+            codes.append(q.tobytes())
+        return pd.DataFrame({"scale": scales, "codes": codes})
+    return vectors.select("vec_id", encode(F.col("embedding")).alias("_q")).select(
+        "vec_id", "_q.scale", "_q.codes")
+
+
+def _shortlist_blocks(oversample: int, extra: int):
+    def score(q: pd.DataFrame, v: pd.DataFrame) -> pd.DataFrame:
+        if q.empty or v.empty:
+            return pd.DataFrame({"query_id": [], "vec_id": []})
+        qm = np.stack(q["embedding"].map(lambda e: np.asarray(e, dtype=np.float32)).to_list())
+        codes = np.stack(v["codes"].map(lambda b: np.frombuffer(b, dtype=np.int8)).to_list())
+        approx = (qm @ codes.T.astype(np.float32)) * v["scale"].to_numpy(dtype=np.float32)
+        vid = v["vec_id"].to_numpy()
+        out_q, out_v = [], []
+        for i, (qid, k) in enumerate(zip(q["query_id"].to_numpy(), q["k"].to_numpy())):
+            m = int(min(len(vid), k * oversample + extra))
+            row = approx[i]
+            pick = np.argpartition(-row, m - 1)[:m] if m < len(vid) else np.arange(len(vid))
+            out_q.append(np.full(len(pick), qid))
+            out_v.append(vid[pick])
+        return pd.DataFrame({"query_id": np.concatenate(out_q).astype(np.int64),
+                             "vec_id": np.concatenate(out_v).astype(np.int64)})
+    return score
+
+
+def approx_topk(vectors: DataFrame, queries: DataFrame, codes: DataFrame | None = None,
+                oversample: int = 4, extra: int = 16, vector_block: int = 100_000,
+                query_block: int = 1_000) -> DataFrame:
+    """Approximate per-query top-k: a compressed scan, then an exact re-rank.
+
+    Stage one scores int8 codes block by block and keeps the best
+    ``k * oversample + extra`` per query and block; stage two joins only those
+    candidates back to the float vectors and ranks them by their true inner
+    product, so every returned score is exact and exactly k rows come back
+    whenever the table has k vectors.  The result may miss a true neighbour
+    only when quantisation error pushes it out of every shortlist.
+    """
+    codes = codes if codes is not None else quantize_vectors(vectors)
+    nv = _block_count(vectors.count(), vector_block)
+    nq = _block_count(queries.count(), query_block)
+    vb = codes.select("vec_id", "scale", "codes",
+                      F.pmod(F.xxhash64("vec_id"), F.lit(nv)).alias("_vb"),
+                      F.explode(F.sequence(F.lit(0), F.lit(nq - 1))).alias("_qb"))
+    qb = queries.select("query_id", "embedding", "k",
+                        F.pmod(F.xxhash64("query_id"), F.lit(nq)).alias("_qb"),
+                        F.explode(F.sequence(F.lit(0), F.lit(nv - 1))).alias("_vb"))
+    shortlist = (qb.groupBy("_qb", "_vb").cogroup(vb.groupBy("_qb", "_vb"))
+                 .applyInPandas(_shortlist_blocks(oversample, extra), "query_id long, vec_id long"))
+    cand = (shortlist.join(vectors.select("vec_id", "embedding"), "vec_id")
+            .join(queries.select("query_id", F.col("embedding").alias("_q"), "k"), "query_id"))
+    scored = cand.select(
+        "query_id", "vec_id", "k",
+        F.aggregate(F.zip_with("embedding", "_q", lambda a, b: a.cast("double") * b.cast("double")),
+                    F.lit(0.0).cast("double"), lambda acc, x: acc + x).alias("score"))
+    w = Window.partitionBy("query_id").orderBy(F.col("score").desc(), F.col("vec_id").asc())
+    return (scored.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= F.col("k"))
+            .select("query_id", F.col("rank").cast("int").alias("rank"), "vec_id", "score"))
+
+
+def approx_cosine_topk(vectors: DataFrame, requests: DataFrame, **kw) -> DataFrame:
+    """Approximate top-k vectors per search request (k = top_k, null as 5)."""
+    return approx_topk(vectors.select("vec_id", "embedding"), request_k(requests), **kw)

@@ -120,3 +120,7 @@ def index_new_messages(spark: SparkSession, base_dir: str, last_seq: int | None
         return spark.createDataFrame([], "vec_id bigint, id string, embedding array<float>")
     append_new_vectors(spark, messages, path, base, last_seq, "0", encoder)
     return spark.read.parquet(path).select("vec_id", "id", "embedding")
+
+
+def approx_cosine_topk(spark: SparkSession, base_dir: str) -> DataFrame:
+    return V.approx_cosine_topk(_vectors(spark, base_dir), _requests(spark, base_dir))

@@ -43,24 +43,39 @@ RETRY_QUEUE_SCHEMA = T.StructType([
 # ---------------------------------------------------------------- sources
 
 def scan_csv(spark: SparkSession, path: str, columns=RAW_CHAT_COLUMNS,
-             long_columns=("seq", "sla_breaches")) -> DataFrame:
+             long_columns=("seq", "sla_breaches"), file_glob: str | None = None) -> DataFrame:
     """Headed CSV drops (quoted fields, embedded newlines, BOMs, any column order).
 
-    Columns bind by header name.  Every field is read as text and the numeric
-    ones are converted with try_cast; a line with the wrong field count is
-    dropped because its extra or missing fields surface in the corrupt-record
-    column of a full parse.
+    Every file is parsed positionally as text; its first row is its header,
+    and each output column takes the field whose header carries its name, so
+    files with different column orders bind correctly in one scan.  A line
+    with the wrong field count lands in the corrupt-record column and is
+    dropped; numeric columns are converted with try_cast.
     """
-    files = (spark.read.option("header", "true").option("multiLine", "true")
-             .option("escape", '"').option("mode", "PERMISSIVE")
-             .option("columnNameOfCorruptRecord", "_corrupt")
-             .option("enforceSchema", "false")
-             .option("recursiveFileLookup", "true").option("pathGlobFilter", "*.csv"))
-    schema = T.StructType([T.StructField(c, T.StringType()) for c in columns]
+    width = len(columns)
+    pos = [f"_c{i}" for i in range(width)]
+    schema = T.StructType([T.StructField(c, T.StringType()) for c in pos]
                           + [T.StructField("_corrupt", T.StringType())])
-    raw = files.schema(schema).csv(path)
-    good = raw.where(F.col("_corrupt").isNull())
-    return good.select(*[(F.col(c).try_cast("bigint") if c in long_columns else F.col(c)).alias(c)
+    reader = (spark.read.option("header", "false").option("multiLine", "true")
+              .option("escape", '"').option("mode", "PERMISSIVE")
+              .option("columnNameOfCorruptRecord", "_corrupt")
+              .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
+              .option("recursiveFileLookup", "true"))
+    if file_glob:
+        reader = reader.option("pathGlobFilter", file_glob)
+    rows = (reader.schema(schema).csv(path)
+            .withColumn("_file", F.col("_metadata.file_path"))
+            .withColumn("_i", F.monotonically_increasing_id()))
+    heads = rows.groupBy("_file").agg(
+        F.min_by(F.struct(*[F.regexp_replace(F.trim(F.col(c)), "^\ufeff", "").alias(c)
+                            for c in pos]), F.col("_i")).alias("_h"),
+        F.min("_i").alias("_first"))
+    data = (rows.join(heads, "_file")
+            .where((F.col("_i") != F.col("_first")) & F.col("_corrupt").isNull()))
+
+    def field(name):
+        return F.coalesce(*[F.when(F.col("_h")[c] == F.lit(name), F.col(c)) for c in pos])
+    return data.select(*[(field(c).try_cast("bigint") if c in long_columns else field(c)).alias(c)
                          for c in columns])
 
 
@@ -75,21 +90,26 @@ def scan_jsonl(spark: SparkSession, path: str, schema: T.StructType = BRONZE_SCH
 
 
 def scan_latest_json(spark: SparkSession, path: str, schema: T.StructType,
-                     limit: int = 50) -> DataFrame:
+                     limit: int = 50, file_glob: str = "*.json") -> DataFrame:
     """The newest ``limit`` one-object JSON files by file name; unreadable ones skipped.
 
-    File names are ranked first (a top-k over names only), then just those
-    files are parsed, so the cost does not grow with the folder's history.
+    Only the file listing is ranked (the binary-file source does not read
+    content that is not selected); then just the chosen files are parsed and
+    tagged with their path in ``_file``.
     """
+    listing = (spark.read.format("binaryFile").option("pathGlobFilter", file_glob)
+               .option("recursiveFileLookup", "true").load(path)
+               .select("path", F.regexp_extract("path", r"([^/]*)$", 1).alias("_name")))
+    picked = [r.path for r in listing.orderBy(F.col("_name").desc(), F.col("path").desc())
+              .limit(limit).collect()]
     full = T.StructType(list(schema.fields) + [T.StructField("_corrupt", T.StringType())])
+    if not picked:
+        return spark.createDataFrame([], T.StructType(list(schema.fields)
+                                                       + [T.StructField("_file", T.StringType())]))
     df = (spark.read.schema(full).option("multiLine", "true").option("mode", "PERMISSIVE")
-          .option("columnNameOfCorruptRecord", "_corrupt").option("pathGlobFilter", "*.json")
-          .json(path)
-          .withColumn("_file", F.col("_metadata.file_path"))
-          .withColumn("_name", F.col("_metadata.file_name")))
-    names = (df.select("_name").distinct().orderBy(F.col("_name").desc()).limit(limit))
-    picked = df.join(F.broadcast(names), "_name", "left_semi")
-    return picked.where(F.col("_corrupt").isNull()).drop("_corrupt", "_name")
+          .option("columnNameOfCorruptRecord", "_corrupt").json(picked)
+          .withColumn("_file", F.col("_metadata.file_path")))
+    return df.where(F.col("_corrupt").isNull()).drop("_corrupt")
 
 
 def scan_silver(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:

@@ -143,3 +143,25 @@ def test_index_jobs(spark, sf001):
     base = spark.read.parquet(f"{sf001}/message_vectors.parquet").count()
     new = J.index_new_messages(spark, sf001).collect()
     assert sorted(r.vec_id for r in new) == list(range(base, base + n))
+
+
+def test_approx_topk_recall(spark, sf001):
+    exact = {}
+    for r in J.cosine_topk(spark, sf001).collect():
+        exact.setdefault(r.query_id, set()).add(r.vec_id)
+    got = {}
+    vecs = {v.vec_id: np.array(v.embedding, dtype=float)
+            for v in spark.read.parquet(f"{sf001}/message_vectors.parquet").collect()}
+    reqs = {q.query_id: q for q in spark.read.parquet(f"{sf001}/search_requests.parquet").collect()}
+    for r in J.approx_cosine_topk(spark, sf001).collect():
+        got.setdefault(r.query_id, []).append(r)
+        q = np.array(reqs[r.query_id].embedding, dtype=float)
+        assert abs(float(q @ vecs[r.vec_id]) - r.score) < 1e-5
+    recalls = []
+    for qid, ex in exact.items():
+        rows = sorted(got.get(qid, []), key=lambda r: r.rank)
+        assert len(rows) == len(ex)
+        scores = [r.score for r in rows]
+        assert scores == sorted(scores, reverse=True)
+        recalls.append(len({r.vec_id for r in rows} & ex) / len(ex))
+    assert sum(recalls) / len(recalls) >= 0.9
