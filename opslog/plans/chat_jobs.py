@@ -13,6 +13,7 @@ from opslog.functions.text import group_slug
 from opslog.operators import chat as CH
 from opslog.operators.clean import normalize_chat
 from opslog.session import work_dir
+from opslog.sources import files as S
 from opslog.sources.tables import read_table
 
 DEFAULT_GROUP = "[OPS] Harbor Control"
@@ -102,7 +103,7 @@ def publish_period_reports(spark: SparkSession, base_dir: str, day="2026-03-10",
     weekly.unionByName(monthly).write.mode("append").parquet(os.path.join(out_dir, "kpi_summary"))
     lines = _report_lines(chat, day, week_start, month_start).withColumn(
         "slug", group_slug(F.col("group_name"), "chat"))
-    (lines.repartitionByRange("slug", "group_name", "period", "_order")
+    (S.by_output_keys(lines, "slug", "group_name", "period", "_order", spread=None)
      .sortWithinPartitions("slug", "group_name", "period", "_order")
      .select("slug", "period", "line").write.mode("overwrite").partitionBy("slug", "period")
      .text(os.path.join(out_dir, "reports")))
@@ -133,9 +134,9 @@ def save_chat_log(spark: SparkSession, base_dir: str, out_dir: str | None = None
     rows = (normalize_chat(chat, keep=("seq", "group_name", "saved_on", "period"))
             .withColumn("group_slug", group_slug(F.col("group_name"), "chat")))
     keys = ["group_slug", "saved_on", "period"]
-    rows.repartition(*keys).write.mode("append").partitionBy(*keys).parquet(store)
+    S.by_output_keys(rows, *keys).write.mode("append").partitionBy(*keys).parquet(store)
     latest = rows.drop("saved_on", "period")
-    (latest.repartition("group_slug").write.mode("overwrite").partitionBy("group_slug")
+    (S.by_output_keys(latest, "group_slug").write.mode("overwrite").partitionBy("group_slug")
      .option("header", "true").option("escape", '"').csv(os.path.join(out_dir, "latest_csv")))
     back = spark.read.schema(SAVED_SCHEMA).parquet(store)
     return back.select("seq", "group_name", F.coalesce("group_slug", F.lit("")).alias("group_slug"),

@@ -135,6 +135,26 @@ def load_kpi(spark: SparkSession, csv_path: str | None = None,
 
 # ---------------------------------------------------------------- sinks
 
+def by_output_keys(df: DataFrame, *keys, spread: str | None = "seq") -> DataFrame:
+    """Partition rows for a write partitioned by ``keys``.
+
+    The rows are range-partitioned on the folder keys followed by ``spread``
+    (a unique column), into the configured number of shuffle partitions:
+    each folder's rows stay contiguous (few files per folder), and a folder
+    holding a large share of the data spans several writer tasks instead of
+    one.  Giving the count explicitly also keeps adaptive execution from
+    merging the shuffle into a handful of tasks by byte size, since a
+    partitioned write costs per file.
+    """
+    spark = df.sparkSession
+    try:
+        n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    except (TypeError, ValueError):
+        n = spark.sparkContext.defaultParallelism
+    cols = list(keys) + ([spread] if spread and spread in df.columns else [])
+    return df.repartitionByRange(max(1, n), *cols)
+
+
 def write_bronze(logs: DataFrame, path: str, mask: bool = True) -> None:
     """Append JSON lines under year/month/day of the GST event day and group slug."""
     out = logs
@@ -148,7 +168,7 @@ def write_bronze(logs: DataFrame, path: str, mask: bool = True) -> None:
            .withColumn("day", F.date_format(ts, "dd"))
            .withColumn("group_slug", group_slug(F.col("group_name"), "bronze")))
     keys = ["year", "month", "day", "group_slug"]
-    (out.repartition(*keys).write.mode("append").partitionBy(*keys)
+    (by_output_keys(out, *keys).write.mode("append").partitionBy(*keys)
      .option("ignoreNullFields", "false").json(path))
 
 
@@ -215,18 +235,23 @@ def read_csv_lines(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return df.withColumn("line", F.row_number().over(Window.orderBy("_row")).cast("bigint")).drop("_row")
 
 
-def write_silver(df: DataFrame, path: str, partition_by=("date", "group_name")) -> None:
+def write_silver(df: DataFrame, path: str, partition_by=("date", "group_name"),
+                 only_touched: bool = False) -> None:
     """Replace the silver Parquet table, one folder per partition value.
 
-    Dynamic partition overwrite replaces only the partitions present in ``df``.
+    ``only_touched`` switches to dynamic partition overwrite, which replaces
+    just the partitions present in ``df`` (a partial refresh); a full refresh
+    skips that staging step.
     """
-    (df.repartition(*partition_by).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path))
+    w = by_output_keys(df, *partition_by).write.mode("overwrite")
+    if only_touched:
+        w = w.option("partitionOverwriteMode", "dynamic")
+    w.partitionBy(*partition_by).parquet(path)
 
 
 def append_parquet(df: DataFrame, path: str, partition_by=()) -> None:
     w = df.write.mode("append")
     if partition_by:
-        df = df.repartition(*partition_by)
+        df = by_output_keys(df, *partition_by)
         w = df.write.mode("append").partitionBy(*partition_by)
     w.parquet(path)
