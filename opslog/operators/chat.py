@@ -301,3 +301,24 @@ UNION ALL SELECT group_name, 3, seq, message FROM k WHERE contains(tags, 'IMPORT
 UNION ALL SELECT group_name, 4, seq, message FROM k WHERE contains(tags, 'URGENT')
 UNION ALL SELECT group_name, 5, seq, message FROM k WHERE COALESCE(sla_breach, 0) = 1
 """
+
+
+SAVED_FIELDS = ("msg_id", "date", "time", "sender", "sender_role", "message", "tags", "sla_breach",
+                "attachments")
+
+
+def duplicate_chat_saves(chat: DataFrame) -> DataFrame:
+    """Per group: messages saved more than once (same fields, new seq) and the extra copies."""
+    copies = (chat.groupBy("group_name", *SAVED_FIELDS).agg(F.count(F.lit(1)).alias("_n"))
+              .where(F.col("_n") > 1))
+    return copies.groupBy("group_name").agg(
+        F.count(F.lit(1)).alias("duplicated_messages"),
+        F.sum(F.col("_n") - 1).cast("bigint").alias("extra_copies"))
+
+
+DUPLICATE_CHAT_SAVES_SQL = """
+SELECT group_name, COUNT(*)::BIGINT AS duplicated_messages, SUM(n - 1)::BIGINT AS extra_copies
+FROM (SELECT group_name, msg_id, date, time, sender, sender_role, message, tags, sla_breach, attachments,
+             COUNT(*) AS n FROM chat_messages GROUP BY ALL HAVING COUNT(*) > 1)
+GROUP BY group_name
+"""

@@ -273,3 +273,20 @@ SELECT CAST(ROW_NUMBER() OVER (ORDER BY created_at DESC, seq DESC) AS INTEGER) A
        seq, id, date_gst, group_name, summary, top_keywords, sla_breaches, attachments, created_at
 FROM log_store ORDER BY created_at DESC, seq DESC LIMIT 10
 """
+
+
+def group_weekly_breach_trend(logs: DataFrame) -> DataFrame:
+    """Per group and Monday-Sunday week of event days: logs, breaches, exact breach %."""
+    week = F.trunc(F.to_date("date_gst"), "week")
+    agg = (logs.groupBy("group_name", week.alias("week_start"))
+           .agg(F.count(F.lit(1)).alias("total_logs"),
+                F.sum(_breaches()).cast("bigint").alias("total_breaches")))
+    return agg.withColumn("breach_pct", breach_pct(F.col("total_breaches"), F.col("total_logs")))
+
+
+GROUP_WEEKLY_BREACH_TREND_SQL = """
+SELECT group_name, CAST(date_trunc('week', CAST(date_gst AS DATE)) AS DATE) AS week_start,
+       COUNT(*)::BIGINT AS total_logs, SUM(COALESCE(sla_breaches, 0))::BIGINT AS total_breaches,
+       ((20000 * SUM(COALESCE(sla_breaches, 0))::HUGEINT + COUNT(*)) // (2 * COUNT(*))) / 100.0 AS breach_pct
+FROM log_store GROUP BY 1, 2
+"""

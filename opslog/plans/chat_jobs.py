@@ -185,3 +185,7 @@ SELECT seq, date, time, sender, message, attachments FROM chat_messages
 WHERE group_name = '[OPS] Harbor Control' AND date BETWEEN '2026-02-01' AND '2026-05-31'
   AND translate(message, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') LIKE '%eta%berth%'
 """
+
+
+def duplicate_chat_saves(spark: SparkSession, base_dir: str) -> DataFrame:
+    return CH.duplicate_chat_saves(_chat(spark, base_dir))

@@ -77,3 +77,7 @@ def logs_per_day(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def breach_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     return K.breach_totals(silver_messages(read_table(spark, base_dir, "bronze_records")))
+
+
+def group_weekly_breach_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    return K.group_weekly_breach_trend(_store(spark, base_dir))

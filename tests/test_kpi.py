@@ -13,6 +13,7 @@ def con(sf001):
 
 @pytest.mark.parametrize("job,sql", [
     (J.kpi_daily, K.KPI_DAILY_SQL),
+    (J.group_weekly_breach_trend, K.GROUP_WEEKLY_BREACH_TREND_SQL),
     (J.daily_breach_trend, K.DAILY_BREACH_TREND_SQL),
     (J.group_breach_ranking, K.GROUP_BREACH_RANKING_SQL),
     (J.breach_details, K.BREACH_DETAILS_SQL),
