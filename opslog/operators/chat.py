@@ -69,13 +69,29 @@ def top_k_joined(values: DataFrame, keys: list[str], value: str, k: int, out: st
     return ranked.groupBy(*keys).agg(joined.alias(out))
 
 
-def top_terms(chat: DataFrame, k: int = 5, keys: list[str] | None = None) -> DataFrame:
-    """Top words of the messages and top senders per group."""
+def term_values(chat: DataFrame, keys: list[str], source: str = "words") -> DataFrame:
+    """(keys..., term) rows of one term source.
+
+    words: lower-cased runs of 3+ ASCII letters, digits or '_';
+    whitespace: whitespace-separated pieces with case and punctuation kept;
+    senders: the sender values.
+    """
+    if source == "words":
+        return chat.select(*keys, F.explode(message_words(F.col("message"))).alias("term"))
+    if source == "whitespace":
+        pieces = F.filter(F.split(F.coalesce(F.col("message"), F.lit("")), r"\s+"), lambda x: x != "")
+        return chat.select(*keys, F.explode(pieces).alias("term"))
+    if source == "senders":
+        return chat.select(*keys, F.col("sender").alias("term"))
+    raise ValueError(f"unknown term source {source!r}")
+
+
+def top_terms(chat: DataFrame, k: int = 5, keys: list[str] | None = None,
+              source: str = "words") -> DataFrame:
+    """Top terms of the messages (``source``: words or whitespace) and top senders per group."""
     keys = keys or ["group_name"]
-    words = chat.select(*keys, F.explode(message_words(F.col("message"))).alias("term"))
-    senders = chat.select(*keys, F.col("sender").alias("term"))
-    tw = top_k_joined(words, keys, "term", k, "top_words")
-    ts = top_k_joined(senders, keys, "term", k, "top_senders")
+    tw = top_k_joined(term_values(chat, keys, source), keys, "term", k, "top_words")
+    ts = top_k_joined(term_values(chat, keys, "senders"), keys, "term", k, "top_senders")
     groups = chat.select(*keys).distinct()
     return (groups.join(tw, keys, "left").join(ts, keys, "left")
             .select(*keys, F.coalesce("top_words", F.lit("")).alias("top_words"),

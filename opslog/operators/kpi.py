@@ -29,11 +29,16 @@ def breach_pct(total_breaches: Column, total_logs: Column) -> Column:
     return (F.floor(num / den).cast("double") / F.lit(100.0))
 
 
-def kpi_daily(logs: DataFrame, date_col: str = "date_gst") -> DataFrame:
-    """Per (event day, group): number of logs and summed breaches (null as 0)."""
+def kpi_daily(logs: DataFrame, date_col: str = "date_gst", names=("logs_count", "total_sla_breaches"),
+              null_sum_as_zero: bool = True) -> DataFrame:
+    """Per (event day, group): number of logs and summed breaches (null as 0).
+
+    ``names=("logs", "sla_breaches"), null_sum_as_zero=False`` gives the
+    scaffold layout, where a day whose counts are all null keeps a null sum.
+    """
+    total = F.sum(_breaches()) if null_sum_as_zero else F.sum(F.col("sla_breaches"))
     return (logs.groupBy(F.to_date(F.col(date_col)).alias("date"), F.col("group_name"))
-            .agg(F.count(F.lit(1)).alias("logs_count"),
-                 F.sum(_breaches()).cast("bigint").alias("total_sla_breaches")))
+            .agg(F.count(F.lit(1)).alias(names[0]), total.cast("bigint").alias(names[1])))
 
 
 def _first_word(bound: str | None) -> str | None:

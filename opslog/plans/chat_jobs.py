@@ -11,7 +11,6 @@ from pyspark.sql import types as T
 
 from opslog.functions.text import group_slug
 from opslog.operators import chat as CH
-from opslog.operators.clean import normalize_chat
 from opslog.session import work_dir
 from opslog.sources import files as S
 from opslog.sources.tables import read_table
@@ -130,14 +129,7 @@ def save_chat_log(spark: SparkSession, base_dir: str, out_dir: str | None = None
     """
     out_dir = out_dir or work_dir(spark, "chatlog")
     store = os.path.join(out_dir, "chat_log")
-    chat = _chat(spark, base_dir)
-    rows = (normalize_chat(chat, keep=("seq", "group_name", "saved_on", "period"))
-            .withColumn("group_slug", group_slug(F.col("group_name"), "chat")))
-    keys = ["group_slug", "saved_on", "period"]
-    S.by_output_keys(rows, *keys).write.mode("append").partitionBy(*keys).parquet(store)
-    latest = rows.drop("saved_on", "period")
-    (S.by_output_keys(latest, "group_slug").write.mode("overwrite").partitionBy("group_slug")
-     .option("header", "true").option("escape", '"').csv(os.path.join(out_dir, "latest_csv")))
+    S.save_chat_log(_chat(spark, base_dir), store, os.path.join(out_dir, "latest_csv"))
     back = spark.read.schema(SAVED_SCHEMA).parquet(store)
     return back.select("seq", "group_name", F.coalesce("group_slug", F.lit("")).alias("group_slug"),
                        "saved_on", "period", "msg_id", "sla_breach")

@@ -23,24 +23,28 @@ def run_medallion_from(spark: SparkSession, raw: DataFrame, root: str,
 
 
 def _refresh(spark: SparkSession, raw: DataFrame, root: str, view_name: str):
-    """Full refresh from raw chat lines; returns the daily KPI over silver.
+    """Full refresh from raw chat lines; returns (daily KPI, layer counts).
 
-    Writes raw and silver (partitioned by date and group), publishes the KPI as
-    a temp view, records reconciled layer counts and exports the KPI CSV.  An
-    empty input writes nothing.
+    Writes raw and silver (partitioned by date and group), publishes the KPI
+    as a small table with a temp view over it, records reconciled layer
+    counts and exports the KPI CSV.  The KPI is computed from the silver plan
+    (the same rows that were written); the written silver is read back once,
+    for the reconciliation count.  An empty input writes nothing.
     """
     if raw.isEmpty():
         return spark.createDataFrame([], KPI_CSV_SCHEMA), None
     raw_path = os.path.join(root, "raw_logs")
     silver_path = os.path.join(root, "sla_log")
+    kpi_path = os.path.join(root, "kpi_daily")
     raw.write.mode("overwrite").parquet(raw_path)
     raw_t = spark.read.parquet(raw_path)
     silver = C.silver_sla_log(raw_t).withColumn("date", F.to_date("date_gst"))
     S.write_silver(silver, silver_path, ("date", "group_name"))
-    silver_t = spark.read.parquet(silver_path)
-    kpi = K.kpi_daily(silver_t)
+    K.kpi_daily(silver).write.mode("overwrite").parquet(kpi_path)
+    kpi = spark.read.parquet(kpi_path)
     kpi.createOrReplaceTempView(view_name)
-    counts = M.layer_counts({"raw": raw_t, "silver": C.silver_sla_log(raw_t), "parquet": silver_t})
+    counts = M.layer_counts({"raw": raw_t, "silver": C.silver_sla_log(raw_t),
+                             "parquet": spark.read.parquet(silver_path)})
     counts.write.mode("overwrite").parquet(os.path.join(root, "layer_counts"))
     S.write_single_csv(kpi, os.path.join(root, "kpi_csv"),
                        [F.col("date").desc(), F.col("group_name").asc()])

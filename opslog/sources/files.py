@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from opslog.functions.dates import parse_minute_ts
+from opslog.functions.dates import parse_minute_ts, parse_utc_iso, utc_day
 from opslog.functions.text import group_slug, mask_pii
 
 RAW_CHAT_COLUMNS = ("seq", "date_gst", "group_name", "sender", "sender_role", "message", "tags",
@@ -155,17 +155,32 @@ def by_output_keys(df: DataFrame, *keys, spread: str | None = "seq") -> DataFram
     return df.repartitionByRange(max(1, n), *cols)
 
 
-def write_bronze(logs: DataFrame, path: str, mask: bool = True) -> None:
-    """Append JSON lines under year/month/day of the GST event day and group slug."""
+def write_bronze(logs: DataFrame, path: str, mask: bool = True, by: str = "event_date") -> None:
+    """Append JSON lines under year/month/day and the bronze group slug.
+
+    ``by="event_date"`` uses the GST event day of ``date_gst``;
+    ``by="ingest_date"`` uses the UTC day of ``created_at`` (combine with
+    ``mask=False`` for unmasked landing by ingest day).  Nulls are written
+    explicitly.
+    """
     out = logs
     if mask:
         out = out.withColumn("summary", mask_pii(F.col("summary")))
-    ts = F.col("date_gst")
-    if isinstance(out.schema["date_gst"].dataType, T.StringType):
-        ts = parse_minute_ts(ts)
-    out = (out.withColumn("year", F.date_format(ts, "yyyy"))
-           .withColumn("month", F.date_format(ts, "MM"))
-           .withColumn("day", F.date_format(ts, "dd"))
+    if by == "event_date":
+        ts = F.col("date_gst")
+        if isinstance(out.schema["date_gst"].dataType, T.StringType):
+            ts = parse_minute_ts(ts)
+        day = F.to_date(ts)
+    elif by == "ingest_date":
+        created = F.col("created_at")
+        if isinstance(out.schema["created_at"].dataType, T.StringType):
+            created = F.coalesce(parse_utc_iso(created), F.try_to_timestamp(created))
+        day = utc_day(created)
+    else:
+        raise ValueError(f"unknown bronze layout {by!r}")
+    out = (out.withColumn("year", F.date_format(day, "yyyy"))
+           .withColumn("month", F.date_format(day, "MM"))
+           .withColumn("day", F.date_format(day, "dd"))
            .withColumn("group_slug", group_slug(F.col("group_name"), "bronze")))
     keys = ["year", "month", "day", "group_slug"]
     (by_output_keys(out, *keys).write.mode("append").partitionBy(*keys)
@@ -249,6 +264,26 @@ def write_silver(df: DataFrame, path: str, partition_by=("date", "group_name"),
     w.partitionBy(*partition_by).parquet(path)
 
 
+def save_chat_log(chat: DataFrame, path: str, latest_csv_path: str | None = None) -> DataFrame:
+    """Normalise chat rows and append them under group slug, save day and period.
+
+    ``chat`` carries ``group_name``, ``saved_on`` and ``period`` with the chat
+    columns; the group name is stored too, so colliding slugs stay apart.
+    With ``latest_csv_path`` the batch is also written as CSV per group slug.
+    Returns the normalised rows that were written.
+    """
+    from opslog.operators.clean import normalize_chat
+    rows = (normalize_chat(chat, keep=("seq", "group_name", "saved_on", "period"))
+            .withColumn("group_slug", group_slug(F.col("group_name"), "chat")))
+    keys = ["group_slug", "saved_on", "period"]
+    by_output_keys(rows, *keys).write.mode("append").partitionBy(*keys).parquet(path)
+    if latest_csv_path:
+        (by_output_keys(rows.drop("saved_on", "period"), "group_slug").write.mode("overwrite")
+         .partitionBy("group_slug").option("header", "true").option("escape", '"')
+         .csv(latest_csv_path))
+    return rows
+
+
 def append_parquet(df: DataFrame, path: str, partition_by=()) -> None:
     w = df.write.mode("append")
     if partition_by:
