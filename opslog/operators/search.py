@@ -350,15 +350,14 @@ def quantize_vectors(vectors: DataFrame) -> DataFrame:
     @F.pandas_udf(T.StructType([T.StructField("scale", T.DoubleType()),
                                 T.StructField("codes", T.BinaryType())]))
     def encode(emb: pd.Series) -> pd.DataFrame:
-        scales, codes = [], []
-        for e in emb:
-            a = np.asarray(e, dtype=np.float64)
-            m = float(np.abs(a).max()) if a.size else 0.0
-            scale = m / 127.0 if m > 0 else 0.0
-            q = np.zeros(a.shape, dtype=np.int8) if m == 0 else np.rint(a / scale).astype(np.int8)
-            scales.append(scale)
-            codes.append(q.tobytes())
-        return pd.DataFrame({"scale": scales, "codes": codes})
+        if emb.empty:
+            return pd.DataFrame({"scale": pd.Series([], dtype="float64"), "codes": []})
+        mat = np.stack(emb.map(lambda e: np.asarray(e, dtype=np.float64)).to_list())
+        peak = np.abs(mat).max(axis=1)
+        scale = np.where(peak > 0, peak / 127.0, 0.0)
+        safe = np.where(scale > 0, scale, 1.0)[:, None]
+        codes = np.rint(mat / safe).astype(np.int8)
+        return pd.DataFrame({"scale": scale, "codes": [row.tobytes() for row in codes]})
     return vectors.select("vec_id", encode(F.col("embedding")).alias("_q")).select(
         "vec_id", "_q.scale", "_q.codes")
 

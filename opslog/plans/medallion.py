@@ -65,13 +65,20 @@ def layer_counts(spark: SparkSession, base_dir: str, out_dir: str | None = None)
     return counts
 
 
-def export_kpi_csv(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Daily KPI as one headed CSV, newest day first; read back with line numbers."""
+def export_kpi_csv(spark: SparkSession, base_dir: str, out_dir: str | None = None,
+                   names=("date", "group_name", "logs_count", "total_sla_breaches"),
+                   line_sep: str = "\n") -> DataFrame:
+    """Daily KPI as one headed CSV, newest day first; read back with line numbers.
+
+    ``names`` renames the four columns in the file (for instance
+    ``("date", "group_name", "logs", "sla_breaches")``) and ``line_sep`` sets
+    the line ending (``"\r\n"`` for CRLF files).
+    """
     path = os.path.join(out_dir or work_dir(spark, "kpi-csv"), "kpi_csv")
-    kpi = K.kpi_daily(read_table(spark, base_dir, "log_store"))
-    S.write_single_csv(kpi, path, [F.col("date").desc(), F.col("group_name").asc()])
-    return S.read_csv_lines(spark, path, KPI_CSV_SCHEMA).select(
-        "line", "date", "group_name", "logs_count", "total_sla_breaches")
+    kpi = K.kpi_daily(read_table(spark, base_dir, "log_store")).toDF(*names)
+    S.write_single_csv(kpi, path, [F.col(names[0]).desc(), F.col(names[1]).asc()], line_sep)
+    back = S.read_csv_lines(spark, path, KPI_CSV_SCHEMA, line_sep)
+    return back.select("line", "date", "group_name", "logs_count", "total_sla_breaches")
 
 
 def export_log_csv(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -89,6 +89,16 @@ def scan_jsonl(spark: SparkSession, path: str, schema: T.StructType = BRONZE_SCH
     return df.where(F.col("_corrupt").isNull()).drop("_corrupt")
 
 
+def scan_retry_queue(spark: SparkSession, path: str) -> DataFrame:
+    """Retry-queue JSON lines; a missing folder gives an empty typed frame and
+    malformed lines are dropped while the rest of the file is kept."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    if not hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath):
+        return spark.createDataFrame([], RETRY_QUEUE_SCHEMA)
+    return scan_jsonl(spark, path, RETRY_QUEUE_SCHEMA)
+
+
 def scan_latest_json(spark: SparkSession, path: str, schema: T.StructType,
                      limit: int = 50, file_glob: str = "*.json") -> DataFrame:
     """The newest ``limit`` one-object JSON files by file name; unreadable ones skipped.
@@ -241,9 +251,16 @@ def write_single_csv(df: DataFrame, path: str, order, line_sep: str = "\n") -> N
      .csv(path))
 
 
-def read_csv_lines(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read a single written CSV back with its 1-based data line number."""
-    df = (spark.read.option("header", "true").option("escape", '"').option("multiLine", "true")
+def read_csv_lines(spark: SparkSession, path: str, schema: str, line_sep: str | None = None) -> DataFrame:
+    """Read a single written CSV back with its 1-based data line number.
+
+    The file is one published file, read by one task, so numbering its rows
+    in read order is a per-file operation.
+    """
+    reader = spark.read
+    if line_sep and line_sep != "\n":
+        reader = reader.option("lineSep", line_sep)
+    df = (reader.option("header", "true").option("escape", '"').option("multiLine", "true")
           .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
           .schema(schema).csv(path)
           .withColumn("_row", F.monotonically_increasing_id()))

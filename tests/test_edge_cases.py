@@ -173,3 +173,33 @@ def test_fulltext_phrase_prefix_and_accents(spark):
         "query_id long, q string, group_name string")
     got = sorted((r.query_id, r.seq) for r in V.fulltext_match(msgs, reqs).collect())
     assert got == [(1, 1), (2, 1), (2, 2), (3, 3)]
+
+
+def test_kpi_csv_variant_and_retry_queue_reader(spark, sf001, tmp_path):
+    from opslog.plans.medallion import export_kpi_csv
+    from opslog.sources import files as S
+    out = export_kpi_csv(spark, sf001, str(tmp_path / "k"),
+                         names=("date", "group_name", "logs", "sla_breaches"), line_sep="\r\n")
+    rows = sorted(out.collect(), key=lambda r: r.line)
+    assert [(r.date, r.group_name) for r in rows] == sorted(
+        [(r.date, r.group_name) for r in rows], key=lambda t: (-t[0].toordinal(), t[1]))
+    text = open([str(p) for p in (tmp_path / "k" / "kpi_csv").glob("*.csv")][0], newline="").read()
+    assert text.startswith("date,group_name,logs,sla_breaches\r\n")
+    q = tmp_path / "queue"
+    q.mkdir()
+    # made-up queue lines for the test, one of them malformed
+    (q / "a.jsonl").write_text('{"type": "kpi", "status": "queued", "max_attempts": 3}\n{broken\n'
+                               '{"type": "log", "status": "done", "attempt": 2, "max_attempts": 5}\n')
+    got = S.scan_retry_queue(spark, str(q)).collect()
+    assert sorted(r.status for r in got) == ["done", "queued"]
+    assert S.scan_retry_queue(spark, str(tmp_path / "missing")).count() == 0
+
+
+def test_quantized_codes_round_trip(spark):
+    import numpy as np
+    vecs = spark.createDataFrame([(1, [0.5, -1.0, 0.25]), (2, [0.0, 0.0, 0.0])],
+                                 "vec_id long, embedding array<float>")
+    got = {r.vec_id: r for r in V.quantize_vectors(vecs).collect()}
+    codes = np.frombuffer(got[1].codes, dtype=np.int8)
+    assert list(codes) == [64, -127, 32] and abs(got[1].scale - 1 / 127) < 1e-12
+    assert got[2].scale == 0.0 and list(np.frombuffer(got[2].codes, dtype=np.int8)) == [0, 0, 0]
