@@ -132,7 +132,7 @@ def run_ingest(spark: SparkSession, requests: DataFrame, store: DataFrame, out_d
     S.write_bronze(accepted.select("seq", "id", "request_id", "date_gst", "group_name", "summary",
                                    "top_keywords", "sla_breaches", "attachments",
                                    F.col("created_at").cast("string").alias("created_at")),
-                   os.path.join(out_dir, "bronze", sub), mask=False)
+                   os.path.join(out_dir, "bronze", sub), mask=False, mode="overwrite")
     return done.select("seq", "outcome", "errors")
 
 

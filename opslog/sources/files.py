@@ -165,13 +165,15 @@ def by_output_keys(df: DataFrame, *keys, spread: str | None = "seq") -> DataFram
     return df.repartitionByRange(max(1, n), *cols)
 
 
-def write_bronze(logs: DataFrame, path: str, mask: bool = True, by: str = "event_date") -> None:
+def write_bronze(logs: DataFrame, path: str, mask: bool = True, by: str = "event_date",
+                 mode: str = "append") -> None:
     """Append JSON lines under year/month/day and the bronze group slug.
 
     ``by="event_date"`` uses the GST event day of ``date_gst``;
     ``by="ingest_date"`` uses the UTC day of ``created_at`` (combine with
     ``mask=False`` for unmasked landing by ingest day).  Nulls are written
-    explicitly.
+    explicitly.  ``mode="overwrite"`` replaces ``path`` (a batch's own
+    folder), so a replayed batch does not land twice.
     """
     out = logs
     if mask:
@@ -193,7 +195,7 @@ def write_bronze(logs: DataFrame, path: str, mask: bool = True, by: str = "event
            .withColumn("day", F.date_format(day, "dd"))
            .withColumn("group_slug", group_slug(F.col("group_name"), "bronze")))
     keys = ["year", "month", "day", "group_slug"]
-    (by_output_keys(out, *keys).write.mode("append").partitionBy(*keys)
+    (by_output_keys(out, *keys).write.mode(mode).partitionBy(*keys)
      .option("ignoreNullFields", "false").json(path))
 
 
