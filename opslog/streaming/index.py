@@ -5,7 +5,6 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from opslog.operators.clean import silver_messages
 from opslog.plans.search_jobs import append_new_vectors

@@ -4,7 +4,6 @@ from pyspark.sql import functions as F
 
 from opslog.operators import kpi as K
 from opslog.plans import ingest_jobs as IJ
-from opslog.plans import search_jobs as SJ
 from opslog.sources.tables import read_table
 from opslog.streaming import index as SI
 from opslog.streaming import ingest as SG
