@@ -229,11 +229,20 @@ def kpi_lines(kpi: DataFrame, labels=KPI_LABELS) -> DataFrame:
         F.col("_l.line").alias("line"))
 
 
-def render_reports(lines: DataFrame) -> DataFrame:
-    """One markdown text per (group, period) from ordered report lines."""
+def render_reports(lines: DataFrame, block: int = 10_000) -> DataFrame:
+    """Markdown report text per (group, period), as ordered chunks.
+
+    A report is its chunks concatenated in (section, block) order.  A chunk
+    holds one section's lines whose seq falls in one range of ``block``
+    values; seq is unique, so no chunk exceeds ``block`` lines however large a
+    group's briefing grows.
+    """
+    chunked = lines.withColumn("section", F.col("_order.section")).withColumn(
+        "block", F.floor(F.col("_order.seq") / F.lit(block)).cast("bigint"))
     text = F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("_order", "line"))),
                                     lambda x: x["line"]), "\n")
-    return lines.groupBy("group_name", "period").agg(text.alias("markdown"))
+    return (chunked.groupBy("group_name", "period", "section", "block")
+            .agg(text.alias("markdown")))
 
 
 TOP_TERMS_SQL = """
