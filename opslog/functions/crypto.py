@@ -34,3 +34,10 @@ def signature_ok(signature: Column, body: Column, secret: str) -> Column:
         return F.lit(True)
     expected = hmac_sha256_base64(body, secret)
     return F.coalesce((signature != F.lit("")) & (signature == expected), F.lit(False))
+
+
+def hmac_sha256_base64_sql(body_sql: str, secret: str) -> str:
+    """The same HMAC as a DuckDB SQL expression over ``body_sql``, for reference SQL."""
+    inner_pad, outer_pad = _padded_keys(secret)
+    inner = f"unhex(sha256(unhex('{inner_pad}') || encode({body_sql})))"
+    return f"to_base64(unhex(sha256(unhex('{outer_pad}') || {inner})))"

@@ -219,3 +219,54 @@ SELECT seq, strftime(date_gst, '%Y') AS year, strftime(date_gst, '%m') AS month,
                       '-{2,}', '-', 'g'), '^-+|-+$', '', 'g') AS group_slug
 FROM log_store
 """
+
+
+def _hmac_sql(secret: str = DEFAULT_SECRET) -> str:
+    from opslog.functions.crypto import hmac_sha256_base64_sql
+    return hmac_sha256_base64_sql("raw_body", secret)
+
+
+VERIFY_SIGNATURES_SQL = f"""
+SELECT seq, COALESCE(header_signature <> '' AND header_signature = {_hmac_sql()}, FALSE) AS ok
+FROM log_requests
+"""
+
+SIGNATURE_AUDIT_SQL = f"""
+WITH s AS (SELECT CAST(timezone('UTC', received_at) AS DATE) AS day,
+                  header_signature IS NULL OR header_signature = '' AS missing,
+                  COALESCE(header_signature <> '' AND header_signature = {_hmac_sql()}, FALSE) AS ok
+           FROM log_requests)
+SELECT day, COUNT(*)::BIGINT AS total, COUNT(*) FILTER (WHERE ok)::BIGINT AS valid,
+       COUNT(*) FILTER (WHERE missing)::BIGINT AS missing,
+       COUNT(*) FILTER (WHERE NOT missing AND NOT ok)::BIGINT AS bad
+FROM s GROUP BY day
+"""
+
+CONFORM_REQUESTS_SQL = """
+SELECT seq,
+  CASE WHEN request_id IS NOT NULL AND request_id <> '' THEN request_id
+       ELSE 'gen-' || substring(sha256(CAST(seq AS VARCHAR) || '|' || COALESCE(raw_body, '')), 1, 32) END AS id,
+  request_id, date_gst, group_name, summary,
+  COALESCE(top_keywords, []::VARCHAR[]) AS top_keywords,
+  COALESCE(sla_breaches, 0)::BIGINT AS sla_breaches,
+  COALESCE(attachments, []::VARCHAR[]) AS attachments,
+  received_at AS created_at, 'ok' AS processed_status
+FROM log_requests
+"""
+
+MASK_PII_SQL = r"""
+SELECT seq, regexp_replace(regexp_replace(summary,
+    '\b(\+?\d[\d\-\s]{6,}\d)\b', '****', 'g'),
+    '[\p{L}\p{N}_\.-]+@[\p{L}\p{N}_\.-]+\.[\p{L}\p{N}_]+', '****', 'g') AS masked
+FROM log_requests
+"""
+
+APPEND_JOURNAL_SQL = f"""
+SELECT seq, date_gst, group_name, summary, top_keywords, sla_breaches, attachments, request_id,
+       'ok' AS processed_status
+FROM (SELECT *, ({_PARSED}) AS ts FROM log_requests)
+WHERE date_gst IS NOT NULL AND ts IS NOT NULL
+  AND group_name IS NOT NULL AND length(group_name) <= 200
+  AND summary IS NOT NULL AND length(summary) <= 5000
+  AND NOT COALESCE(sla_breaches < 0, FALSE)
+"""

@@ -150,3 +150,28 @@ SELECT k.seq, k.key,
        CASE WHEN r.response_json IS NULL AND k.key IS NOT NULL THEN f.first_seq END AS first_seq
 FROM k LEFT JOIN receipts r ON r.idempotency_key = k.key LEFT JOIN f ON f.key = k.key
 """
+
+
+def _upsert_sql(secret: str = DEFAULT_SECRET) -> str:
+    from opslog.functions.crypto import hmac_sha256_base64_sql
+    from opslog.operators.clean import _PARSED
+    sig = "CASE WHEN header_signature IS NULL OR header_signature = '' THEN signature ELSE header_signature END"
+    return f"""
+WITH r AS (
+  SELECT CASE WHEN request_id IS NOT NULL AND request_id <> '' THEN request_id
+              ELSE 'gen-' || substring(sha256(CAST(seq AS VARCHAR) || '|' || COALESCE(raw_body, '')), 1, 32) END AS id,
+         'request' AS source, 1 AS prio, seq, request_id, group_name, summary,
+         COALESCE(sla_breaches, 0)::BIGINT AS sla_breaches
+  FROM log_requests
+  WHERE date_gst IS NOT NULL AND ({_PARSED}) IS NOT NULL
+    AND group_name IS NOT NULL AND length(group_name) <= 200
+    AND summary IS NOT NULL AND length(summary) <= 5000
+    AND COALESCE(({sig}) <> '' AND ({sig}) = {hmac_sha256_base64_sql("raw_body", secret)}, FALSE)),
+s AS (SELECT id, 'store' AS source, 0 AS prio, seq, request_id, group_name, summary, sla_breaches FROM log_store),
+u AS (SELECT * FROM r UNION ALL SELECT * FROM s)
+SELECT id, source, seq, request_id, group_name, summary, sla_breaches FROM (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY id ORDER BY prio DESC, seq DESC) AS rn FROM u) WHERE rn = 1
+"""
+
+
+UPSERT_LOG_STORE_SQL = _upsert_sql()

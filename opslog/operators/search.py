@@ -419,3 +419,13 @@ def approx_topk(vectors: DataFrame, queries: DataFrame, codes: DataFrame | None
 def approx_cosine_topk(vectors: DataFrame, requests: DataFrame, **kw) -> DataFrame:
     """Approximate top-k vectors per search request (k = top_k, null as 5)."""
     return approx_topk(vectors.select("vec_id", "embedding"), request_k(requests), **kw)
+
+FETCH_MESSAGES_SQL = """
+WITH h AS (""" + RESOLVE_IDS_SQL + """),
+m AS (SELECT seq, COALESCE(id, request_id) AS id,
+             CASE WHEN regexp_full_match(date_gst, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}')
+                  THEN try_strptime(date_gst, '%Y-%m-%d %H:%M') END AS date_gst,
+             group_name, sender, summary AS body FROM bronze_records)
+SELECT h.query_id, h.rank, h.score, m.seq, m.id, m.date_gst, m.group_name, m.sender, m.body
+FROM h JOIN m ON m.id = h.id
+"""

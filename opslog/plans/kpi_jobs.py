@@ -81,3 +81,36 @@ def breach_totals(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def group_weekly_breach_trend(spark: SparkSession, base_dir: str) -> DataFrame:
     return K.group_weekly_breach_trend(_store(spark, base_dir))
+
+
+_KPI = K.KPI_DAILY_SQL
+
+# Reference SQL (DuckDB) for the filtered KPI jobs at their default parameters.
+QUERY_KPI_SQL = f"""
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY date DESC, group_name) AS INTEGER) AS rank, * FROM ({_KPI})
+WHERE date BETWEEN DATE '2026-03-01' AND DATE '2026-04-30' AND group_name LIKE '%Site Crew%'
+"""
+
+KPI_BY_INGEST_WINDOW_SQL = """
+SELECT CAST(date_gst AS DATE) AS date, group_name, COUNT(*)::BIGINT AS logs_count,
+       SUM(COALESCE(sla_breaches, 0))::BIGINT AS total_sla_breaches, NULL::BIGINT AS unique_keywords_count
+FROM log_store
+WHERE created_at >= TIMESTAMPTZ '2026-02-01 00:00:00+00' AND created_at < TIMESTAMPTZ '2026-06-01 00:00:00+00'
+  AND translate(group_name, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') LIKE '%harbor%'
+GROUP BY 1, 2
+"""
+
+KPI_EXACT_GROUP_SQL = """
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY date DESC, group_name) AS INTEGER) AS rank, * FROM (
+  SELECT CAST(date_gst AS DATE) AS date, group_name, COUNT(*)::BIGINT AS logs_count,
+         SUM(COALESCE(sla_breaches, 0))::BIGINT AS total_sla_breaches
+  FROM log_store WHERE date_gst >= TIMESTAMP '2026-03-01 00:00:00' AND group_name = '[OPS] Harbor Control'
+  GROUP BY 1, 2) ORDER BY date DESC, group_name LIMIT 1000
+"""
+
+KPI_DISTINCT_KEYWORDS_SQL = """
+SELECT CAST(date_gst AS DATE) AS date, group_name, COUNT(*)::BIGINT AS logs_count,
+       SUM(COALESCE(sla_breaches, 0))::BIGINT AS total_sla_breaches,
+       COUNT(DISTINCT top_keywords)::BIGINT AS unique_keywords_count
+FROM log_store GROUP BY 1, 2
+"""

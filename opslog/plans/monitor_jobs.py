@@ -80,3 +80,15 @@ FROM (SELECT type, status, attempt, max_attempts,
        THEN try_strptime(replace(enqueued_at_gst, 'T', ' '), '%Y-%m-%d %H:%M:%S') END AS enqueued,
   last_error, idempotency_key FROM retry_queue)
 """
+
+DASHBOARD_SNAPSHOT_SQL = """
+WITH q AS (""" + M.QUEUE_STATUS_COUNTS_SQL + """),
+k AS (""" + K.RECENT_KPI_SQL + """),
+r AS (""" + K.RECENT_LOGS_SQL + """)
+SELECT 'queue' AS part, 'queued' AS ref, queued AS n FROM q
+UNION ALL SELECT 'queue', 'retrying', retrying FROM q
+UNION ALL SELECT 'queue', 'deadletter', deadletter FROM q
+UNION ALL SELECT 'queue', 'done', done FROM q
+UNION ALL SELECT 'recent', CAST(seq AS VARCHAR), rank::BIGINT FROM r
+UNION ALL SELECT 'kpi', strftime(date, '%Y-%m-%d') || ' ' || group_name, logs_count FROM k
+"""

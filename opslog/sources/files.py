@@ -206,6 +206,7 @@ def read_bronze_folder(spark: SparkSession, path: str, schema: T.StructType) ->
     return df.withColumn("group_slug", F.coalesce("group_slug", F.lit("")))
 
 
+JOURNAL_NULL = "\\N"  # null marker in journal files, so '' and null stay apart
 JOURNAL_COLUMNS = ("seq", "date_gst", "group_name", "summary", "top_keywords", "sla_breaches",
                    "attachments", "created_at", "request_id", "processed_status")
 
@@ -224,7 +225,7 @@ def write_journal(requests: DataFrame, path: str, mode: str = "append") -> None:
         F.date_format("created_at", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").alias("created_at"),
         "request_id", "processed_status")
     (out.write.mode(mode).option("header", "true").option("escape", '"')
-     .option("quoteAll", "true").option("ignoreLeadingWhiteSpace", "false")
+     .option("quoteAll", "true").option("nullValue", JOURNAL_NULL).option("emptyValue", '""').option("ignoreLeadingWhiteSpace", "false")
      .option("ignoreTrailingWhiteSpace", "false").csv(path))
 
 
@@ -232,7 +233,7 @@ def read_journal(spark: SparkSession, path: str) -> DataFrame:
     schema = T.StructType([T.StructField(c, T.StringType()) for c in JOURNAL_COLUMNS])
     raw = (spark.read.option("header", "true").option("escape", '"').option("multiLine", "true")
            .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
-           .schema(schema).csv(path))
+           .option("nullValue", JOURNAL_NULL).schema(schema).csv(path))
     return raw.select(
         F.col("seq").cast("bigint").alias("seq"), "date_gst", "group_name", "summary",
         F.from_json("top_keywords", "array<string>").alias("top_keywords"),
