@@ -270,3 +270,37 @@ WHERE date_gst IS NOT NULL AND ts IS NOT NULL
   AND summary IS NOT NULL AND length(summary) <= 5000
   AND NOT COALESCE(sla_breaches < 0, FALSE)
 """
+
+DECODE_LISTS_SQL = """
+SELECT seq, CASE
+    WHEN top_keywords IS NULL OR trim(top_keywords) = '' THEN []::VARCHAR[]
+    WHEN starts_with(trim(top_keywords), '[') THEN
+      CASE WHEN json_valid(trim(top_keywords)) THEN from_json(trim(top_keywords), '["VARCHAR"]')
+           WHEN json_valid(replace(trim(top_keywords), '''', '"'))
+             THEN from_json(replace(trim(top_keywords), '''', '"'), '["VARCHAR"]') END
+    ELSE list_filter(list_transform(string_split(top_keywords, ','), lambda x: trim(x)), lambda x: x <> '')
+  END AS keywords
+FROM raw_chat_lines
+"""
+
+_BRONZE_SLUG = ("regexp_replace(regexp_replace(regexp_replace(trim(group_name), '[^A-Za-z0-9._\\\\-]+', '-', 'g'), "
+                "'-{2,}', '-', 'g'), '^-+|-+$', '', 'g')")
+
+WRITE_BRONZE_SQL = r"""
+SELECT seq, strftime(date_gst, '%Y') AS year, strftime(date_gst, '%m') AS month,
+       strftime(date_gst, '%d') AS day, """ + _BRONZE_SLUG + r""" AS group_slug,
+       regexp_replace(regexp_replace(summary, '\b(\+?\d[\d\-\s]{6,}\d)\b', '****', 'g'),
+           '[\p{L}\p{N}_\.-]+@[\p{L}\p{N}_\.-]+\.[\p{L}\p{N}_]+', '****', 'g') AS summary
+FROM log_store
+"""
+
+SAVE_CHAT_LOG_SQL = """
+SELECT seq, group_name,
+       substring(regexp_replace(trim(group_name), '[^A-Za-z0-9._\\\\-]+', '_', 'g'), 1, 64) AS group_slug,
+       saved_on, period,
+       CASE WHEN msg_id IS NOT NULL AND msg_id <> '' THEN msg_id ELSE
+         md5(COALESCE(date, '') || ' ' || COALESCE(time, '') || '|' || COALESCE(sender, '') || '|' ||
+             COALESCE(substring(message, 1, 64), '')) END AS msg_id,
+       COALESCE(sla_breach, 0)::INTEGER AS sla_breach
+FROM chat_messages
+"""
