@@ -429,3 +429,69 @@ m AS (SELECT seq, COALESCE(id, request_id) AS id,
 SELECT h.query_id, h.rank, h.score, m.seq, m.id, m.date_gst, m.group_name, m.sender, m.body
 FROM h JOIN m ON m.id = h.id
 """
+
+
+# Reference SQL (DuckDB) for keyword matching and the hybrid search chain.
+FULLTEXT_MATCH_SQL = r"""
+WITH m AS (
+  SELECT seq, COALESCE(id, request_id) AS id, group_name,
+         regexp_extract_all(strip_accents(lower(summary)), '[\p{L}\p{N}]+') AS toks
+  FROM bronze_records WHERE summary IS NOT NULL),
+r AS (SELECT query_id, group_name AS g, regexp_extract_all(q, '"[^"]*"|[^\s"]+') AS terms FROM search_requests),
+t AS (SELECT query_id, g, ti, raw,
+             regexp_extract_all(strip_accents(lower(raw)), '[\p{L}\p{N}]+') AS words,
+             ends_with(raw, '*') AND NOT starts_with(raw, '"') AS is_prefix
+      FROM (SELECT query_id, g, UNNEST(terms) AS raw, generate_subscripts(terms, 1) AS ti FROM r)),
+t2 AS (SELECT * FROM t WHERE len(words) > 0),
+nt AS (SELECT query_id, COUNT(*) AS n FROM t2 GROUP BY 1),
+tm AS (
+  SELECT t2.query_id, t2.ti, m.seq, m.id FROM t2 JOIN m
+    ON (t2.g IS NULL OR t2.g = '' OR t2.g = m.group_name)
+  WHERE len(list_filter(range(1, len(m.toks) - len(t2.words) + 2), lambda p:
+        list_bool_and(list_transform(range(1, len(t2.words) + 1), lambda i:
+          CASE WHEN t2.is_prefix AND i = len(t2.words) THEN starts_with(m.toks[p + i - 1], t2.words[i])
+               ELSE m.toks[p + i - 1] = t2.words[i] END)))) > 0),
+hits AS (SELECT tm.query_id, tm.seq, tm.id FROM tm GROUP BY 1, 2, 3
+         HAVING COUNT(DISTINCT tm.ti) = (SELECT n FROM nt WHERE nt.query_id = tm.query_id))
+SELECT query_id, seq, id FROM (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY query_id ORDER BY seq) AS rn FROM hits) WHERE rn <= 500
+"""
+
+_SCORED = r"""
+cand AS (""" + FULLTEXT_MATCH_SQL + r"""),
+q AS (SELECT query_id, CAST(embedding AS DOUBLE[]) AS e, COALESCE(top_k, 5) AS k
+      FROM search_requests WHERE embedding IS NOT NULL),
+s AS (SELECT q.query_id, v.vec_id, v.id, list_dot_product(q.e, CAST(v.embedding AS DOUBLE[])) AS score, q.k
+      FROM q, message_vectors v),
+r AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id) AS rk FROM s),
+nc AS (SELECT query_id, COUNT(*) AS n FROM cand GROUP BY 1),
+msgs AS (SELECT seq, COALESCE(id, request_id) AS id,
+                CASE WHEN regexp_full_match(date_gst, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}')
+                     THEN try_strptime(date_gst, '%Y-%m-%d %H:%M') END AS date_gst,
+                group_name, sender, summary AS body FROM bronze_records)
+"""
+
+RESTRICT_HITS_SQL = "WITH " + _SCORED + r"""
+SELECT query_id, CAST(rk AS INTEGER) AS rank, vec_id, score FROM r
+WHERE rk <= greatest(k, 100)
+  AND EXISTS (SELECT 1 FROM cand c WHERE c.query_id = r.query_id AND c.id = r.id)
+"""
+
+
+def _hybrid_sql(pool: bool) -> str:
+    pooled = "AND r.rk <= greatest(r.k, 100)" if pool else ""
+    return "WITH " + _SCORED + f""",
+fallback AS (SELECT r.* FROM r LEFT JOIN nc USING (query_id) WHERE nc.n IS NULL AND r.rk <= r.k),
+kept AS (SELECT r.*, ROW_NUMBER() OVER (PARTITION BY r.query_id ORDER BY r.score DESC, r.vec_id) AS rk2
+         FROM r JOIN nc USING (query_id)
+         WHERE EXISTS (SELECT 1 FROM cand c WHERE c.query_id = r.query_id AND c.id = r.id) {pooled}),
+top AS (SELECT query_id, rk AS rank, vec_id, id, score FROM fallback
+        UNION ALL SELECT query_id, rk2, vec_id, id, score FROM kept WHERE rk2 <= k)
+SELECT top.query_id, CAST(top.rank AS INTEGER) AS rank, top.vec_id, top.score, m.seq, m.id,
+       m.date_gst, m.group_name, m.sender, m.body
+FROM top JOIN msgs m ON m.id = top.id
+"""
+
+
+HYBRID_SEARCH_SQL = _hybrid_sql(pool=True)
+HYBRID_SEARCH_FULL_POOL_SQL = _hybrid_sql(pool=False)

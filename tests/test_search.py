@@ -18,6 +18,10 @@ def con(sf001):
     (J.cosine_topk, V.COSINE_TOPK_SQL),
     (J.resolve_ids, V.RESOLVE_IDS_SQL),
     (J.index_coverage, V.INDEX_COVERAGE_SQL),
+    (J.fulltext_match, V.FULLTEXT_MATCH_SQL),
+    (J.restrict_hits, V.RESTRICT_HITS_SQL),
+    (J.hybrid_search, V.HYBRID_SEARCH_SQL),
+    (J.hybrid_search_full_pool, V.HYBRID_SEARCH_FULL_POOL_SQL),
 ])
 def test_matches_sql(spark, sf001, con, job, sql):
     assert_same(job(spark, sf001), con, sql)
