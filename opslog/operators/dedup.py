@@ -175,3 +175,34 @@ SELECT id, source, seq, request_id, group_name, summary, sla_breaches FROM (
 
 
 UPSERT_LOG_STORE_SQL = _upsert_sql()
+
+
+def _ingest_sql(secret: str = DEFAULT_SECRET) -> str:
+    from opslog.functions.crypto import hmac_sha256_base64_sql
+    from opslog.operators.clean import _PARSED
+    return f"""
+WITH c AS (
+  SELECT seq, request_id,
+         list_filter([
+           CASE WHEN date_gst IS NULL OR ({_PARSED}) IS NULL THEN 'date_gst' END,
+           CASE WHEN group_name IS NULL OR length(group_name) > 200 THEN 'group_name' END,
+           CASE WHEN summary IS NULL OR length(summary) > 5000 THEN 'summary' END,
+           CASE WHEN sla_breaches < 0 THEN 'sla_breaches' END], lambda x: x IS NOT NULL) AS errors,
+         COALESCE(header_signature <> '' AND header_signature = {hmac_sha256_base64_sql("raw_body", secret)},
+                  FALSE) AS signed
+  FROM log_requests),
+f AS (SELECT request_id, MIN(seq) AS first_seq FROM c
+      WHERE len(errors) = 0 AND signed AND request_id IS NOT NULL GROUP BY 1),
+st AS (SELECT DISTINCT request_id FROM log_store WHERE request_id IS NOT NULL)
+SELECT c.seq,
+       CASE WHEN len(c.errors) > 0 THEN 'invalid'
+            WHEN NOT c.signed THEN 'unauthorized'
+            WHEN c.request_id IS NOT NULL AND (c.request_id IN (SELECT request_id FROM st)
+                 OR c.seq > f.first_seq) THEN 'duplicate'
+            ELSE 'accepted' END AS outcome,
+       c.errors
+FROM c LEFT JOIN f ON f.request_id = c.request_id
+"""
+
+
+INGEST_REQUESTS_SQL = _ingest_sql()

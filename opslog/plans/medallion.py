@@ -149,3 +149,14 @@ EXPORT_LOG_CSV_SQL = """
 SELECT CAST(ROW_NUMBER() OVER (ORDER BY date_gst DESC, seq) AS BIGINT) AS line,
        seq, date_gst, group_name, sla_breaches, created_at FROM log_store
 """
+
+RUN_TRANSFORM_SQL = """
+SELECT b.group_name, COUNT(*)::BIGINT AS bronze_rows,
+       COUNT(DISTINCT COALESCE(b.id, b.request_id))::BIGINT AS bronze_ids,
+       SUM(COALESCE(b.sla_breaches, 0))::BIGINT AS bronze_breaches,
+       MAX(s.store_rows)::BIGINT AS store_rows
+FROM bronze_records b
+LEFT JOIN (SELECT group_name, COUNT(*) AS store_rows FROM log_store GROUP BY group_name) s
+  ON s.group_name = b.group_name
+GROUP BY b.group_name
+"""

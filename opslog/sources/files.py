@@ -310,3 +310,11 @@ def append_parquet(df: DataFrame, path: str, partition_by=()) -> None:
         df = by_output_keys(df, *partition_by)
         w = df.write.mode("append").partitionBy(*partition_by)
     w.parquet(path)
+
+
+# Reference SQL (DuckDB): reading landed bronze lines back gives the records as landed.
+SCAN_BRONZE_JSONL_SQL = """
+SELECT seq, id, request_id, date_gst, group_name, sender, summary, top_keywords, sla_breaches,
+       attachments, signature, created_at
+FROM bronze_records
+"""
