@@ -70,8 +70,9 @@ FROM ({LARGEST_TABLES_SQL}) ORDER BY n_rows DESC, table_name LIMIT 10
 """
 
 RETRY_QUEUE_VIEW_SQL = """
-SELECT CAST(ROW_NUMBER() OVER (ORDER BY next_try DESC NULLS LAST, enqueued DESC NULLS LAST, type, status,
-         attempt, max_attempts, last_error, idempotency_key) AS BIGINT) AS rank,
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY next_try DESC NULLS LAST, enqueued DESC NULLS LAST,
+         type NULLS FIRST, status NULLS FIRST, attempt NULLS FIRST, max_attempts NULLS FIRST,
+         last_error NULLS FIRST, idempotency_key NULLS FIRST) AS BIGINT) AS rank,
        type, status, attempt, max_attempts, next_try, enqueued, last_error, idempotency_key
 FROM (SELECT type, status, attempt, max_attempts,
   CASE WHEN regexp_full_match(next_try_at_gst, '[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}')

@@ -50,7 +50,8 @@ def scan_csv(spark: SparkSession, path: str, columns=RAW_CHAT_COLUMNS,
     and each output column takes the field whose header carries its name, so
     files with different column orders bind correctly in one scan.  A line
     with the wrong field count lands in the corrupt-record column and is
-    dropped; numeric columns are converted with try_cast.
+    dropped; numeric columns are converted with try_cast.  CSV cannot tell an
+    empty field from a missing one, so empty text reads as null.
     """
     width = len(columns)
     pos = [f"_c{i}" for i in range(width)]
@@ -74,7 +75,8 @@ def scan_csv(spark: SparkSession, path: str, columns=RAW_CHAT_COLUMNS,
             .where((F.col("_i") != F.col("_first")) & F.col("_corrupt").isNull()))
 
     def field(name):
-        return F.coalesce(*[F.when(F.col("_h")[c] == F.lit(name), F.col(c)) for c in pos])
+        value = F.coalesce(*[F.when(F.col("_h")[c] == F.lit(name), F.col(c)) for c in pos])
+        return F.nullif(value, F.lit(""))
     return data.select(*[(field(c).try_cast("bigint") if c in long_columns else field(c)).alias(c)
                          for c in columns])
 
@@ -312,6 +314,15 @@ def append_parquet(df: DataFrame, path: str, partition_by=()) -> None:
     w.parquet(path)
 
 
+# Reference SQL (DuckDB): reading CSV drops back gives the chat lines, empty text as null.
+SCAN_RAW_CSV_SQL = """
+SELECT seq, NULLIF(date_gst, '') AS date_gst, NULLIF(group_name, '') AS group_name,
+       NULLIF(sender, '') AS sender, NULLIF(sender_role, '') AS sender_role,
+       NULLIF(message, '') AS message, NULLIF(tags, '') AS tags,
+       NULLIF(top_keywords, '') AS top_keywords, sla_breaches, NULLIF(attachments, '') AS attachments
+FROM raw_chat_lines
+"""
+
 # Reference SQL (DuckDB): reading landed bronze lines back gives the records as landed.
 SCAN_BRONZE_JSONL_SQL = """
 SELECT seq, id, request_id, date_gst, group_name, sender, summary, top_keywords, sla_breaches,
