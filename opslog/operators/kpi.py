@@ -86,8 +86,8 @@ def kpi_by_ingest_window(logs: DataFrame, since=None, until=None,
         since_ts = _to_ts(since).replace(tzinfo=dt.timezone.utc)
         cond = cond & (created_utc >= F.lit(int(since_ts.timestamp() * 1_000_000)))
     if until is not None:
-        date_only = isinstance(until, dt.date) and not isinstance(until, dt.datetime) or (
-            isinstance(until, str) and len(until.strip()) == 10)
+        date_only = ((isinstance(until, dt.date) and not isinstance(until, dt.datetime))
+                     or (isinstance(until, str) and len(until.strip()) == 10))
         until_ts = _to_ts(until)
         if date_only:
             until_ts = until_ts + dt.timedelta(days=1)
@@ -181,15 +181,22 @@ def recent_kpi(kpi: DataFrame, n: int = 10) -> DataFrame:
                       *KPI_COLUMNS)
 
 
-def keyword_frequency(logs: DataFrame) -> DataFrame:
-    """Occurrences of each stored keyword, exactly as stored."""
-    return (logs.select(F.explode("top_keywords").alias("keyword"))
+def _items(df: DataFrame, col: str) -> Column:
+    """Items of a list column: an array as stored, or text split on ',' (no trim)."""
+    if df.schema[col].dataType.simpleString().startswith("array"):
+        return F.col(col)
+    return F.split(F.col(col), ",")
+
+
+def keyword_frequency(logs: DataFrame, col: str = "top_keywords") -> DataFrame:
+    """Occurrences of each stored keyword, exactly as stored (no trim or case folding)."""
+    return (logs.select(F.explode(_items(logs, col)).alias("keyword"))
             .groupBy("keyword").agg(F.count(F.lit(1)).alias("count")))
 
 
-def sender_frequency(logs: DataFrame) -> DataFrame:
+def sender_frequency(logs: DataFrame, col: str = "top_senders") -> DataFrame:
     """Occurrences of each top sender across logs."""
-    return (logs.select(F.explode("top_senders").alias("sender"))
+    return (logs.select(F.explode(_items(logs, col)).alias("sender"))
             .groupBy("sender").agg(F.count(F.lit(1)).alias("log_count")))
 
 

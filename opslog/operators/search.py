@@ -154,7 +154,7 @@ def _block_count(n: int, block_rows: int) -> int:
     return max(1, math.ceil(n / block_rows))
 
 
-def _score_blocks(kmax: int):
+def _score_blocks():
     def score(q: pd.DataFrame, v: pd.DataFrame) -> pd.DataFrame:
         if q.empty or v.empty:
             return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
@@ -200,7 +200,7 @@ def block_topk(vectors: DataFrame, queries: DataFrame, vector_block: int = 50_00
                         F.pmod(F.xxhash64("query_id"), F.lit(nq)).alias("_qb"),
                         F.explode(F.sequence(F.lit(0), F.lit(nv - 1))).alias("_vb"))
     local = (qb.groupBy("_qb", "_vb").cogroup(vb.groupBy("_qb", "_vb"))
-             .applyInPandas(_score_blocks(0), HIT_SCHEMA))
+             .applyInPandas(_score_blocks(), HIT_SCHEMA))
     ks = queries.select("query_id", "k")
     w = Window.partitionBy("query_id").orderBy(F.col("score").desc(), F.col("vec_id").asc())
     return (local.join(ks, "query_id").withColumn("rank", F.row_number().over(w))

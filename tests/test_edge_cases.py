@@ -216,3 +216,9 @@ def test_report_chunks_are_bounded_and_ordered(spark):
     assert bullets == [f"- msg {i}" for i in range(10)] * 2
     assert all(sum(ln.startswith("- ") for ln in r.markdown.splitlines()) <= 3 for r in chunks)
     assert text.splitlines()[0].startswith("# 2026-03-10 morning briefing (g)")
+
+
+def test_keyword_frequency_on_text_lists_keeps_spaces_and_case(spark):
+    df = spark.createDataFrame([("a, b,a",), ("Crane,crane",)], "top_keywords string")
+    got = {r.keyword: r["count"] for r in K.keyword_frequency(df).collect()}
+    assert got == {"a": 2, " b": 1, "Crane": 1, "crane": 1}
