@@ -206,3 +206,26 @@ FROM c LEFT JOIN f ON f.request_id = c.request_id
 
 
 INGEST_REQUESTS_SQL = _ingest_sql()
+
+
+def receipt_conflicts(requests: DataFrame) -> DataFrame:
+    """Idempotency keys reused with different request bodies.
+
+    Per resolved key (header key, else request id): the number of requests,
+    distinct raw bodies and the first and last seq, for keys seen with more
+    than one body, a sign of a client reusing keys for new content.
+    """
+    keyed = requests.withColumn("key", idempotency_key(F.col("idempotency_key"), F.col("request_id")))
+    return (keyed.where(F.col("key").isNotNull()).groupBy("key")
+            .agg(F.count(F.lit(1)).alias("requests"),
+                 F.count_distinct("raw_body").alias("bodies"),
+                 F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq"))
+            .where(F.col("bodies") > 1))
+
+
+RECEIPT_CONFLICTS_SQL = """
+SELECT key, COUNT(*)::BIGINT AS requests, COUNT(DISTINCT raw_body)::BIGINT AS bodies,
+       MIN(seq) AS first_seq, MAX(seq) AS last_seq
+FROM (SELECT *, COALESCE(NULLIF(idempotency_key, ''), NULLIF(request_id, '')) AS key FROM log_requests)
+WHERE key IS NOT NULL GROUP BY key HAVING COUNT(DISTINCT raw_body) > 1
+"""

@@ -140,3 +140,7 @@ def ingest_requests(spark: SparkSession, base_dir: str, out_dir: str | None = No
     """Validate, verify, deduplicate and land every submitted summary."""
     out_dir = out_dir or work_dir(spark, "ingest")
     return run_ingest(spark, _requests(spark, base_dir), _store(spark, base_dir), out_dir)
+
+
+def receipt_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return D.receipt_conflicts(_requests(spark, base_dir))

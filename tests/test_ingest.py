@@ -22,6 +22,7 @@ def con(sf001):
     (J.quarantine_report, C.QUARANTINE_REPORT_SQL),
     (J.dedup_requests, D.DEDUP_REQUESTS_SQL),
     (J.idempotent_receipts, D.IDEMPOTENT_RECEIPTS_SQL),
+    (J.receipt_conflicts, D.RECEIPT_CONFLICTS_SQL),
 ])
 def test_matches_sql(spark, sf001, con, job, sql):
     df = job(spark, sf001)
