@@ -6,7 +6,7 @@ each task writes few, large files per partition folder.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -259,17 +259,17 @@ def write_single_csv(df: DataFrame, path: str, order, line_sep: str = "\n") -> N
 def read_csv_lines(spark: SparkSession, path: str, schema: str, line_sep: str | None = None) -> DataFrame:
     """Read a single written CSV back with its 1-based data line number.
 
-    The file is one published file, read by one task, so numbering its rows
-    in read order is a per-file operation.
+    The folder holds one published file, read with multi-line parsing, which
+    Spark does not split: the whole file is one partition read in order, so a
+    row's position in that partition is its line number (no window needed).
     """
     reader = spark.read
     if line_sep and line_sep != "\n":
         reader = reader.option("lineSep", line_sep)
     df = (reader.option("header", "true").option("escape", '"').option("multiLine", "true")
           .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
-          .schema(schema).csv(path)
-          .withColumn("_row", F.monotonically_increasing_id()))
-    return df.withColumn("line", F.row_number().over(Window.orderBy("_row")).cast("bigint")).drop("_row")
+          .option("pathGlobFilter", "*.csv").schema(schema).csv(path))
+    return df.withColumn("line", (F.monotonically_increasing_id() + 1).cast("bigint"))
 
 
 def write_silver(df: DataFrame, path: str, partition_by=("date", "group_name"),
