@@ -347,3 +347,30 @@ FROM (SELECT group_name, msg_id, date, time, sender, sender_role, message, tags,
              COUNT(*) AS n FROM chat_messages GROUP BY ALL HAVING COUNT(*) > 1)
 GROUP BY group_name
 """
+
+
+def hourly_chat_load(chat: DataFrame) -> DataFrame:
+    """Per group and hour of day (GST wall clock): messages, urgent ones and breaches.
+
+    The hour comes from the message's 'H:mm' time text; rows whose time does
+    not parse are counted under a null hour rather than dropped.
+    """
+    minutes = clock_minutes(F.col("time"))
+    hour = F.floor(minutes / F.lit(60)).cast("int")
+    urgent = F.coalesce(F.contains(F.col("tags"), F.lit("URGENT")), F.lit(False))
+    return chat.groupBy("group_name", hour.alias("hour")).agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.count_if(urgent).alias("urgent"),
+        F.sum(F.coalesce(F.col("sla_breach"), F.lit(0))).cast("bigint").alias("sla_breaches"))
+
+
+HOURLY_CHAT_LOAD_SQL = """
+SELECT group_name,
+       CASE WHEN regexp_full_match(time, '[0-9]{1,2}:[0-9]{2}') AND CAST(split_part(time, ':', 1) AS INT) < 24
+                 AND CAST(split_part(time, ':', 2) AS INT) < 60
+            THEN CAST(split_part(time, ':', 1) AS INT) END AS hour,
+       COUNT(*)::BIGINT AS messages,
+       COUNT(*) FILTER (WHERE contains(tags, 'URGENT'))::BIGINT AS urgent,
+       SUM(COALESCE(sla_breach, 0))::BIGINT AS sla_breaches
+FROM chat_messages GROUP BY 1, 2
+"""

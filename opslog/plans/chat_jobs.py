@@ -181,3 +181,7 @@ WHERE group_name = '[OPS] Harbor Control' AND date BETWEEN '2026-02-01' AND '202
 
 def duplicate_chat_saves(spark: SparkSession, base_dir: str) -> DataFrame:
     return CH.duplicate_chat_saves(_chat(spark, base_dir))
+
+
+def hourly_chat_load(spark: SparkSession, base_dir: str) -> DataFrame:
+    return CH.hourly_chat_load(_chat(spark, base_dir))

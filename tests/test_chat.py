@@ -15,6 +15,7 @@ def con(sf001):
 @pytest.mark.parametrize("job,sql", [
     (J.top_terms, CH.TOP_TERMS_SQL),
     (J.duplicate_chat_saves, CH.DUPLICATE_CHAT_SAVES_SQL),
+    (J.hourly_chat_load, CH.HOURLY_CHAT_LOAD_SQL),
     (J.weekly_kpi, J.WEEKLY_KPI_SQL),
     (J.monthly_kpi, J.MONTHLY_KPI_SQL),
     (J.weekly_kpi_history, J.WEEKLY_KPI_HISTORY_SQL),
