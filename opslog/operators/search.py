@@ -114,13 +114,36 @@ def _buckets_to_unit(dim: int):
     return dense
 
 
+_LOADED_ENCODERS: dict = {}
+
+
+class LazyEncoder:
+    """An encoder built from ``factory`` on first use in each Python worker.
+
+    Only the factory (for instance ``lambda: SentenceTransformer(path).encode``)
+    is shipped with the tasks; the model is loaded once per worker process and
+    reused by every batch that worker handles.
+    """
+
+    def __init__(self, factory, name: str):
+        self.factory = factory
+        self.name = name
+
+    def __call__(self, texts):
+        fn = _LOADED_ENCODERS.get(self.name)
+        if fn is None:
+            fn = _LOADED_ENCODERS[self.name] = self.factory()
+        return fn(texts)
+
+
 def embed_texts(df: DataFrame, text_col: str, out_col: str = "embedding", encoder=None,
                 dim: int = DIM) -> DataFrame:
     """Add a unit-length embedding of ``text_col`` (null text encodes as empty).
 
     ``encoder`` is any callable mapping a list of strings to an (n, dim) array
     (a sentence-transformer's ``encode``, for instance); it is called on Arrow
-    batches inside the tasks.  Without one, a signed feature-hashing encoder
+    batches inside the tasks.  Wrap heavy models in ``LazyEncoder`` so they
+    load once per worker.  Without one, a signed feature-hashing encoder
     over the folded word tokens is used: lexical, not semantic.
     """
     if encoder is None:

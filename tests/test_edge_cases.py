@@ -222,3 +222,15 @@ def test_keyword_frequency_on_text_lists_keeps_spaces_and_case(spark):
     df = spark.createDataFrame([("a, b,a",), ("Crane,crane",)], "top_keywords string")
     got = {r.keyword: r["count"] for r in K.keyword_frequency(df).collect()}
     assert got == {"a": 2, " b": 1, "Crane": 1, "crane": 1}
+
+
+def test_pluggable_lazy_encoder(spark):
+    import numpy as np
+
+    def factory():
+        return lambda texts: np.array([[len(t), 1.0, 0.0] for t in texts])
+
+    df = spark.createDataFrame([(1, "abcd"), (2, None)], "seq long, body string")
+    out = {r.seq: r.embedding for r in V.embed_texts(df, "body", encoder=V.LazyEncoder(factory, "len3")).collect()}
+    assert np.allclose(out[1], np.array([4, 1, 0]) / np.sqrt(17), atol=1e-6)
+    assert np.allclose(out[2], [0, 1, 0])
