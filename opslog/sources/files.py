@@ -42,6 +42,18 @@ RETRY_QUEUE_SCHEMA = T.StructType([
 
 # ---------------------------------------------------------------- sources
 
+def _well_formed(df: DataFrame, fields: list[str]) -> DataFrame:
+    """Rows whose line parsed, judged on the whole line whatever is selected later.
+
+    The condition reads every field as well as the corrupt-record column, so
+    column pruning cannot narrow the parse: a count or a narrow projection sees
+    the same rows as a full read, and Spark never faces a query that reads
+    only the corrupt-record column.
+    """
+    whole = F.length(F.to_json(F.struct(*[F.col(c) for c in fields]))) >= 0
+    return df.where(F.col("_corrupt").isNull() & whole).drop("_corrupt")
+
+
 def scan_csv(spark: SparkSession, path: str, columns=RAW_CHAT_COLUMNS,
              long_columns=("seq", "sla_breaches"), file_glob: str | None = None) -> DataFrame:
     """Headed CSV drops (quoted fields, embedded newlines, BOMs, any column order).
@@ -71,8 +83,8 @@ def scan_csv(spark: SparkSession, path: str, columns=RAW_CHAT_COLUMNS,
         F.min_by(F.struct(*[F.regexp_replace(F.trim(F.col(c)), "^\ufeff", "").alias(c)
                             for c in pos]), F.col("_i")).alias("_h"),
         F.min("_i").alias("_first"))
-    data = (rows.join(heads, "_file")
-            .where((F.col("_i") != F.col("_first")) & F.col("_corrupt").isNull()))
+    rows = _well_formed(rows, pos + ["_file", "_i"])
+    data = rows.join(heads, "_file").where(F.col("_i") != F.col("_first"))
 
     def field(name):
         value = F.coalesce(*[F.when(F.col("_h")[c] == F.lit(name), F.col(c)) for c in pos])
@@ -88,7 +100,7 @@ def scan_jsonl(spark: SparkSession, path: str, schema: T.StructType = BRONZE_SCH
           .option("columnNameOfCorruptRecord", "_corrupt")
           .option("recursiveFileLookup", "true").option("pathGlobFilter", "*.jsonl")
           .json(path))
-    return df.where(F.col("_corrupt").isNull()).drop("_corrupt")
+    return _well_formed(df, schema.fieldNames())
 
 
 def scan_retry_queue(spark: SparkSession, path: str) -> DataFrame:
@@ -121,7 +133,7 @@ def scan_latest_json(spark: SparkSession, path: str, schema: T.StructType,
     df = (spark.read.schema(full).option("multiLine", "true").option("mode", "PERMISSIVE")
           .option("columnNameOfCorruptRecord", "_corrupt").json(picked)
           .withColumn("_file", F.col("_metadata.file_path")))
-    return df.where(F.col("_corrupt").isNull()).drop("_corrupt")
+    return _well_formed(df, schema.fieldNames() + ["_file"])
 
 
 def scan_silver(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
