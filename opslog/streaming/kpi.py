@@ -17,14 +17,55 @@ LOG_STORE_SCHEMA = ("seq BIGINT, id STRING, request_id STRING, date_gst TIMESTAM
                     "created_at TIMESTAMP, processed_status STRING")
 
 
+def _latest_snapshot(spark: SparkSession, sink: str):
+    """(upto batch, path) of the newest compacted snapshot, or (None, None)."""
+    from opslog.streaming.common import path_exists
+    root = os.path.join(sink, "snapshots")
+    if not path_exists(spark, root):
+        return None, None
+    jvm = spark.sparkContext._jvm
+    hroot = jvm.org.apache.hadoop.fs.Path(root)
+    fs = hroot.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    done = [int(st.getPath().getName().split("=", 1)[1]) for st in fs.listStatus(hroot)
+            if st.getPath().getName().startswith("upto=")
+            and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))]
+    if not done:
+        return None, None
+    upto = max(done)
+    return upto, os.path.join(root, f"upto={upto}")
+
+
 def current_kpi(spark: SparkSession, sink: str) -> DataFrame:
-    """The sink as a table: for each (date, group) the row of its latest batch."""
+    """The sink as a table: the newest snapshot overlaid with later batches' rows."""
+    upto, snap = _latest_snapshot(spark, sink)
     updates = spark.read.parquet(os.path.join(sink, "updates"))
+    parts = []
+    if snap is not None:
+        updates = updates.where(F.col("batch") > upto)
+        parts.append(spark.read.parquet(snap).withColumn("batch", F.lit(upto)))
+    rows = updates
+    for p in parts:
+        rows = rows.unionByName(p)
     latest = F.max_by(F.struct("logs_count", "total_sla_breaches"), F.col("batch"))
-    return (updates.groupBy("date", "group_name").agg(latest.alias("_r"))
+    return (rows.groupBy("date", "group_name").agg(latest.alias("_r"))
             .select("date", "group_name", "_r.logs_count", "_r.total_sla_breaches"))
 
 
+def compact_kpi_sink(spark: SparkSession, sink: str) -> int | None:
+    """Fold every batch so far into a new snapshot folder; returns its batch number.
+
+    The snapshot goes to a fresh ``snapshots/upto=<n>`` folder, so readers of
+    the previous snapshot are never disturbed; later reads start from it and
+    only scan batches after ``n``.
+    """
+    batches = spark.read.parquet(os.path.join(sink, "updates")).agg(F.max("batch")).first()[0]
+    if batches is None:
+        return None
+    state = current_kpi(spark, sink)
+    state.write.mode("errorifexists").parquet(os.path.join(sink, "snapshots", f"upto={batches}"))
+    return int(batches)
+
+
 def start_kpi_stream(logs: DataFrame, sink: str, checkpoint: str, every: str | None = "60 seconds"):
     """Aggregate arriving logs per (event day, group) with no watermark, so a late
     row always revises its own day; each trigger writes only the changed rows."""

@@ -78,3 +78,21 @@ def test_stream_index_dense_and_restartable(spark, sf001, tmp_path):
     assert sorted(r.vec_id for r in got) == list(range(n0, n0 + n))
     by_seq = sorted(got, key=lambda r: r.seq)
     assert [r.vec_id for r in by_seq] == list(range(n0, n0 + n))
+
+
+def test_kpi_sink_compaction_keeps_the_same_rows(spark, sf001, tmp_path):
+    logs = read_table(spark, sf001, "log_store")
+    parts = _split(spark, logs, str(tmp_path / "parts"), "log_store", 3)
+    src, root = str(tmp_path / "src"), str(tmp_path / "root")
+    sink, ckpt = os.path.join(root, "sink"), os.path.join(root, "ckpt")
+    _move_in(parts[:2], src, "log_store")
+    SK.start_kpi_stream(file_stream(spark, src, SK.LOG_STORE_SCHEMA, "log_store*.parquet", 1),
+                        sink, ckpt, None)
+    upto = SK.compact_kpi_sink(spark, sink)
+    assert upto is not None
+    _move_in(parts[2:], src + "_late", "log_store")
+    os.link(os.path.join(src + "_late", "log_store_000.parquet"), os.path.join(src, "log_store_002.parquet"))
+    SK.start_kpi_stream(file_stream(spark, src, SK.LOG_STORE_SCHEMA, "log_store*.parquet", 1),
+                        sink, ckpt, None)
+    got = sorted(rows_of_spark(SK.current_kpi(spark, sink)))
+    assert got == sorted(rows_of_spark(K.kpi_daily(logs)))
