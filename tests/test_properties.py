@@ -66,3 +66,19 @@ def test_replayed_ingest_batch_overwrites_its_own_output(spark, sf0001, tmp_path
     bronze = spark.read.json(os.path.join(root, "bronze"))
     assert bronze.count() == accepted.count()
     assert accepted.where(F.col("summary").rlike(r"(?U)[\w.-]+@[\w.-]+\.\w+")).count() == 0
+
+
+def test_incremental_index_equals_full_build(spark, sf001):
+    from opslog.operators.clean import silver_messages
+    from opslog.plans.search_jobs import index_messages
+    msgs = silver_messages(read_table(spark, sf001, "bronze_records"))
+    mid = msgs.approxQuantile("seq", [0.5], 0.0)[0]
+    full = index_messages(msgs, 0)
+    first = index_messages(msgs.where(F.col("seq") <= mid), 0)
+    n_first = first.count()
+    second = index_messages(msgs.where(F.col("seq") > mid), n_first)
+    key = lambda r: r.vec_id
+    a = sorted(full.collect(), key=key)
+    b = sorted(first.unionByName(second).collect(), key=key)
+    assert [(r.vec_id, r.id, r.seq, list(r.embedding)) for r in a] == \
+           [(r.vec_id, r.id, r.seq, list(r.embedding)) for r in b]
