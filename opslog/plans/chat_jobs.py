@@ -102,8 +102,9 @@ def publish_period_reports(spark: SparkSession, base_dir: str, day="2026-03-10",
     weekly.unionByName(monthly).write.mode("append").parquet(os.path.join(out_dir, "kpi_summary"))
     lines = _report_lines(chat, day, week_start, month_start).withColumn(
         "slug", group_slug(F.col("group_name"), "chat"))
-    (S.by_output_keys(lines, "slug", "group_name", "period", "_order", spread=None)
-     .sortWithinPartitions("slug", "group_name", "period", "_order")
+    # Folder columns lead the sort, so the writer keeps this order within each file.
+    (S.by_output_keys(lines, "slug", "period", "group_name", "_order", spread=None)
+     .sortWithinPartitions("slug", "period", "group_name", "_order")
      .select("slug", "period", "line").write.mode("overwrite").partitionBy("slug", "period")
      .text(os.path.join(out_dir, "reports")))
     return CH.render_reports(lines.drop("slug"))
