@@ -48,16 +48,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     invisible to other executors and lost with them.
     """
     sc = spark.sparkContext
-    root = sc.getCheckpointDir() if hasattr(sc, "getCheckpointDir") else None
-    if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         if not sc.master.startswith("local"):
             raise RuntimeError(
                 "spark.checkpoint.dir must name a shared folder on a cluster")
         root = tempfile.mkdtemp(prefix="opslog-")
     sc.setCheckpointDir(root)
-    return sc.getCheckpointDir() if hasattr(sc, "getCheckpointDir") else root
+    return sc.getCheckpointDir()
 
 
 def work_dir(spark: SparkSession, label: str) -> str:
