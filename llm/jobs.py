@@ -96,18 +96,21 @@ def edited_fingerprints(spark: SparkSession, base_dir: str) -> DataFrame:
     the start of the next document, by falling id; after the last comes the
     first.  Rows with the same id and text count as one in that order.
     """
-    docs = read_table(spark, base_dir, "documents").select(
-        "doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("_key", F.xxhash64("doc_id", "text"))
-    keys = docs.groupBy("_key").agg(F.first("doc_id").alias("doc_id"), F.first(F.length("text")).alias("n_chars"))
+    rows = read_table(spark, base_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    rows = rows.withColumn("_key", F.xxhash64("doc_id", "text"))
+    keys = rows.groupBy("_key").agg(F.first("doc_id").alias("doc_id"), F.first(F.length("text")).alias("n_chars"))
     ranked = with_global_rank(keys, [F.desc_nulls_last("doc_id"), F.col("_key")], "rank", dtype="long").checkpoint()
     last = ranked.count()
-    pairs = ranked.select(F.col("_key").alias("_to"), F.expr("n_chars div 2").cast("int").alias("_half"),
+    pairs = ranked.select(F.col("_key").alias("_to"), "doc_id", F.expr("n_chars div 2").cast("int").alias("_half"),
                           (F.pmod("rank", F.lit(max(last, 1))) + 1).alias("rank")).join(
-        ranked.select("rank", "_key"), "rank").select("_key", "_to", "_half")
-    following = (docs.join(pairs, "_key").withColumn("_hashes", paragraph_hashes(F.col("text")))
-                 .select(F.col("_to").alias("_key"), "_half", F.substring("text", F.lit(1), F.col("_half")).alias("_head"),
+        ranked.select("rank", "_key"), "rank").select("_key", "_to", "doc_id", "_half")
+    # Both joins read the same two columns by the same key, so texts are shuffled once.
+    texts = rows.select("_key", "text")
+    following = (texts.join(pairs, "_key").withColumn("_hashes", paragraph_hashes(F.col("text")))
+                 .select(F.col("_to").alias("_key"), "doc_id", "_half",
+                         F.substring("text", F.lit(1), F.col("_half")).alias("_head"),
                          multiset_sum(F.col("_hashes")).alias("_next")))
-    both = docs.join(following, "_key").withColumn("n_chars", F.length("text").cast("long"))
+    both = texts.join(following, "_key").withColumn("n_chars", F.length("text").cast("long"))
     edited = F.concat(F.substring("text", F.lit(1), (F.col("n_chars") - F.col("_half")).cast("int")), "_head")
     found = (both.withColumn("_edited", edited)
              .withColumn("_hashes", paragraph_hashes(F.col("text")))
