@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -22,21 +23,23 @@ from llm.hashing import texts
 from opslog.session import checkpoint_root
 
 GROUP = 50_000      # pieces packed by one task, about
-KEPT = 1_000_000    # words whose ids a worker remembers
+KEPT = 1_500_000    # words whose ids a worker remembers
 
 
 class WordTokenizer:
     """Token ids of whole texts, as little-endian unsigned 32-bit values.
 
-    The tokenizer drops white space and never joins what it parts, so a text's
-    ids are those of its words in a row; ids of a word are looked up once.
+    For tokenizers that ignore case, drop white space and part letters from other
+    signs: a text's ids are then those of its words in a row, and a word's ids are
+    those of its letters and of the signs behind them.  Each is encoded once.
     """
 
     def __init__(self, path: str) -> None:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[bytes, bytes] = {}
+        self.known: dict[bytes, bytes] = {}     # whole words
+        self.parts: dict[bytes, bytes] = {}     # their letters, and the signs behind them
 
     def ids(self, data: bytes) -> bytes:
         own = data.split()
@@ -46,11 +49,43 @@ class WordTokenizer:
             pass
         if len(self.known) > KEPT:
             self.known.clear()
-        new = [w for w in dict.fromkeys(own) if w not in self.known]
-        for word, found in zip(new, self.tokenizer.encode_batch([w.decode() for w in new], add_special_tokens=False)):
-            self.known[word] = np.array(found.ids, "<u4").tobytes()
+            self.parts.clear()
+        split = {w: _letters_and_signs(w) for w in dict.fromkeys(own) if w not in self.known}
+        self._learn([p for p in dict.fromkeys(x for pair in split.values() for x in pair) if p and p not in self.parts])
+        for word, (letters, signs) in split.items():
+            self.known[word] = self.parts[letters] + (self.parts[signs] if signs else b"")
         return b"".join(map(self.known.__getitem__, own))
 
+    def _learn(self, new: list[bytes]) -> None:
+        """Encode all parts as one text; a token belongs to the part that it starts in."""
+        if not new:
+            return
+        words = [w.decode() for w in new]
+        found = self.tokenizer.encode(" ".join(words), add_special_tokens=False)
+        ids = np.array(found.ids, "<u4").tobytes()
+        ends = np.cumsum([len(w) + 1 for w in words])
+        cuts = np.searchsorted([start for start, _ in found.offsets], ends).tolist()
+        at = 0
+        for word, end in zip(new, cuts):
+            self.parts[word] = ids[4 * at:4 * end]
+            at = end
+
+
+def _letters_and_signs(word: bytes) -> tuple[bytes, bytes]:
+    """Letters and the signs that follow them, if the word is made up of just these; else the word and nothing."""
+    letters = word.rstrip(b"!#$%&)*,.:;?")
+    if letters.isalpha():
+        return letters.lower(), word[len(letters):]
+    if letters and len(letters) < len(word) and letters.decode().isalpha():
+        return letters, word[len(letters):]
+    return word, b""
+
+
+@cache
+def word_tokenizer(path: str) -> WordTokenizer:
+    """One tokenizer for each worker process, so that tasks share the words it knows."""
+    return WordTokenizer(path)
+
 
 def token_pieces(docs: DataFrame, tokenizer: str, text: str = "text", row_id: str = "doc_id",
                  length: int = 4096, end: int = 1) -> DataFrame:
@@ -63,7 +98,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, text: str = "text", row_id: st
     close = np.array([end], "<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = WordTokenizer(tokenizer)
+        words = word_tokenizer(tokenizer)
         for batch in batches:
             row, found = [], []
             for i, data in enumerate(texts(batch, "_text")):
