@@ -14,7 +14,8 @@ def decode_list(col: Column) -> Column:
     text is split on ',' with items trimmed of spaces and empties dropped.
     """
     trimmed = F.trim(col)
-    parsed = F.from_json(trimmed, "array<string>", {"allowSingleQuotes": "true", "mode": "PERMISSIVE"})
+    escaped = F.regexp_replace(trimmed, r"\\x([0-9a-fA-F]{2})", r"\\u00$1")
+    parsed = F.from_json(F.when(F.endswith(trimmed, F.lit("]")), escaped), "array<string>", {"allowSingleQuotes": "true", "mode": "PERMISSIVE"})
     split_items = F.filter(F.transform(F.split(col, ","), lambda x: F.trim(x)), lambda x: x != "")
     return (F.when(col.isNull() | (trimmed == ""), F.array().cast("array<string>"))
             .when(F.startswith(trimmed, F.lit("[")), parsed)

@@ -74,16 +74,15 @@ def group_slug(col: Column, style: str = "bronze") -> Column:
 
 
 def _accent_map() -> tuple[str, str]:
-    """Latin letters with diacritics mapped to their base letter.
+    """Letters with diacritics mapped to their base letter, in all scripts.
 
-    Built from Unicode decomposition over the Latin-1 Supplement and Latin
-    Extended-A/B blocks, so the table follows a rule rather than a list.
+    Holds every character that Unicode decomposes into one letter and marks.
     """
     src, dst = [], []
-    for cp in range(0x00C0, 0x0250):
+    for cp in range(0x00C0, 0x10000):
         ch = chr(cp)
-        base = unicodedata.normalize("NFD", ch)[0]
-        if base != ch and base.isascii() and base.isalpha():
+        base, *marks = unicodedata.normalize("NFD", ch)
+        if marks and base.isalpha() and all(unicodedata.category(m) == "Mn" for m in marks):
             src.append(ch)
             dst.append(base)
     return "".join(src), "".join(dst)
@@ -98,6 +97,30 @@ def fold_text(col: Column) -> Column:
     return F.regexp_replace(F.translate(lowered, ACCENTED, UNACCENTED), r"\p{M}+", "")
 
 
+def _fold_tables() -> tuple[str, str, list[tuple[str, str]]]:
+    """What full case folding changes beyond lower case: single characters, and those that become several."""
+    one, to, many = [], [], []
+    for cp in range(0x80, 0x10000):
+        ch = chr(cp)
+        if ch == ch.lower() != ch.casefold():
+            folded = ch.casefold()
+            if len(folded) == 1:
+                one.append(ch)
+                to.append(folded)
+            else:
+                many.append((ch, folded))
+    return "".join(one), "".join(to), many
+
+
+def case_folded(col: Column) -> Column:
+    """Full Unicode case folding, as ``str.casefold`` does for a keyword."""
+    one, to, many = _fold_tables()
+    lowered = F.translate(F.lower(col), one, to)
+    pairs = F.array(*(F.struct(F.lit(a).alias("a"), F.lit(b).alias("b")) for a, b in many))
+    replaced = F.aggregate(pairs, lowered, lambda text, p: F.replace(text, p["a"], p["b"]))
+    return F.when(lowered.rlike("[" + "".join(a for a, _ in many) + "]"), replaced).otherwise(lowered)
+
+
 def word_tokens(col: Column) -> Column:
     """Maximal runs of Unicode letters or digits, lower-cased, accents removed."""
     return F.regexp_extract_all(fold_text(col), F.lit(r"[\p{L}\p{N}]+"), 0)

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from opslog.functions.dates import clock_minutes, parse_day
-from opslog.functions.text import ascii_lower, contains_pattern, ascii_lower_text
+from opslog.functions.text import ascii_lower, ascii_lower_text, case_folded, contains_pattern
 from opslog.operators.clean import normalize_chat
 
 KPI_SUMMARY_COLUMNS = ("period", "start_date", "end_date", "group_name", "total_messages",
@@ -35,7 +35,7 @@ def load_chat_range(chat: DataFrame, group: str, start, end) -> DataFrame:
 def search_chat(chat: DataFrame, group: str, start, end, keyword: str) -> DataFrame:
     """Literal, case-insensitive keyword search over a save-day range."""
     rows = load_chat_range(chat, group, start, end)
-    hit = F.contains(F.lower(F.col("message")), F.lower(F.lit(keyword)))
+    hit = F.contains(case_folded(F.col("message")), F.lit(keyword.casefold()))
     return rows.where(F.coalesce(hit, F.lit(False))).select(
         "seq", "date", "time", "sender", "message", "attachments")
 

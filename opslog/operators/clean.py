@@ -55,14 +55,18 @@ def generated_id(seq: Column, body: Column) -> Column:
         F.sha2(F.concat_ws("|", seq.cast("string"), F.coalesce(body, F.lit(""))), 256), 1, 32))
 
 
+def store_id() -> Column:
+    """The key of a request in the log store: its own id, or one made from its content."""
+    rid = F.col("request_id")
+    return F.when(rid.isNotNull() & (rid != ""), rid).otherwise(generated_id(F.col("seq"), F.col("raw_body")))
+
+
 def conform_requests(requests: DataFrame) -> DataFrame:
-    """Store defaults: zero counts, empty lists, ingest stamp, status and id."""
+    """Store defaults: zero counts, empty lists, ingest stamp, status and id (kept if it is there)."""
     empty = F.array().cast("array<string>")
-    rid = F.col("request_id")
     return requests.select(
         "seq",
-        F.when(rid.isNotNull() & (rid != ""), rid)
-         .otherwise(generated_id(F.col("seq"), F.col("raw_body"))).alias("id"),
+        F.col("id") if "id" in requests.columns else store_id().alias("id"),
         "request_id", "date_gst", "group_name", "summary",
         F.coalesce("top_keywords", empty).alias("top_keywords"),
         F.coalesce("sla_breaches", F.lit(0)).cast("bigint").alias("sla_breaches"),

@@ -76,26 +76,25 @@ def _to_ts(value) -> dt.datetime | None:
     return dt.datetime.fromisoformat(str(value))
 
 
+def _to_utc(value) -> dt.datetime:
+    """A time as an instant; without an offset it is UTC."""
+    time = _to_ts(value)
+    return time if time.tzinfo else time.replace(tzinfo=dt.timezone.utc)
+
+
 def kpi_by_ingest_window(logs: DataFrame, since=None, until=None,
                          group: str | None = None) -> DataFrame:
     """Filter on UTC ingest time (a date-only ``until`` covers its whole day),
     group on the event day; unique_keywords_count is a typed null."""
     cond = like_contains(F.col("group_name"), group, ascii_fold=True)
-    created_utc = F.unix_micros(F.col("created_at"))
+    created = F.col("created_at")
     if since is not None:
-        since_ts = _to_ts(since).replace(tzinfo=dt.timezone.utc)
-        cond = cond & (created_utc >= F.lit(int(since_ts.timestamp() * 1_000_000)))
+        cond = cond & (created >= F.lit(_to_utc(since)))
     if until is not None:
         date_only = ((isinstance(until, dt.date) and not isinstance(until, dt.datetime))
                      or (isinstance(until, str) and len(until.strip()) == 10))
-        until_ts = _to_ts(until)
-        if date_only:
-            until_ts = until_ts + dt.timedelta(days=1)
-            bound = int(until_ts.replace(tzinfo=dt.timezone.utc).timestamp() * 1_000_000)
-            cond = cond & (created_utc < F.lit(bound))
-        else:
-            bound = int(until_ts.replace(tzinfo=dt.timezone.utc).timestamp() * 1_000_000)
-            cond = cond & (created_utc <= F.lit(bound))
+        bound = _to_utc(until)
+        cond = cond & (created < F.lit(bound + dt.timedelta(days=1)) if date_only else created <= F.lit(bound))
     return (kpi_daily(logs.where(cond))
             .withColumn("unique_keywords_count", F.lit(None).cast("bigint")))
 
@@ -161,15 +160,15 @@ def breach_details(logs: DataFrame) -> DataFrame:
 
 def recent_logs(logs: DataFrame, limit: int = 10, since=None, group: str | None = None) -> DataFrame:
     """Newest ingested logs (limit 1..200), optionally since a time and for matching groups."""
-    limit = max(1, min(200, int(limit)))
+    if not 1 <= int(limit) <= 200:
+        raise ValueError("limit must be from 1 to 200")
     cond = like_contains(F.col("group_name"), group, ascii_fold=True)
     if since is not None:
-        since_ts = _to_ts(since).replace(tzinfo=dt.timezone.utc)
-        cond = cond & (F.unix_micros("created_at") >= F.lit(int(since_ts.timestamp() * 1_000_000)))
+        cond = cond & (F.col("created_at") >= F.lit(_to_utc(since)))
     cols = ["seq", "id", "date_gst", "group_name", "summary", "top_keywords", "sla_breaches",
             "attachments", "created_at"]
     order = [F.col("created_at").desc(), F.col("seq").desc()]
-    top = logs.where(cond).select(*cols).orderBy(*order).limit(limit)
+    top = logs.where(cond).select(*cols).orderBy(*order).limit(int(limit))
     return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), *cols)
 
 

@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 
 from opslog.functions.ranking import with_dense_ids
 from opslog.functions.text import word_tokens
+from opslog.session import checkpoint_root
 
 DIM = 384
 HIT_SCHEMA = "query_id long, vec_id long, score double"
@@ -188,6 +189,8 @@ def _score_blocks():
         out_q, out_v, out_s = [], [], []
         for i, (qid, k) in enumerate(zip(q["query_id"].to_numpy(), q["k"].to_numpy())):
             k = int(min(k, len(vid)))
+            if k < 1:
+                continue
             row = scores[i]
             if k < len(vid):
                 kth = np.partition(row, len(row) - k)[len(row) - k]
@@ -199,31 +202,46 @@ def _score_blocks():
             out_q.append(np.full(len(sel), qid))
             out_v.append(vid[sel])
             out_s.append(row[sel])
+        if not out_q:
+            return pd.DataFrame({"query_id": [], "vec_id": [], "score": []}).astype(
+                {"query_id": np.int64, "vec_id": np.int64})
         return pd.DataFrame({"query_id": np.concatenate(out_q).astype(np.int64),
                              "vec_id": np.concatenate(out_v).astype(np.int64),
                              "score": np.concatenate(out_s).astype(np.float64)})
     return score
 
 
+def _local_hits(score, block: pd.DataFrame, rows: int):
+    def run(batches):
+        for batch in batches:
+            for at in range(0, len(batch), rows):
+                yield score(block, batch.iloc[at:at + rows])
+    return run
+
+
 def block_topk(vectors: DataFrame, queries: DataFrame, vector_block: int = 50_000,
                query_block: int = 1_000) -> DataFrame:
     """Exact per-query top-k by inner product.
 
     ``vectors``: (vec_id, embedding); ``queries``: (query_id, embedding, k).
-    Each (query block, vector block) pair is scored by one task; every block
-    sends at most k rows per query on, and a per-query window keeps the best
-    k overall (ties by smaller vec_id).
+    Vectors stay where they are: one block of queries at a time (at most about
+    ``query_block`` rows) is sent to all tasks, each task scores its vectors in
+    blocks and sends at most k rows per query on, and a per-query window keeps
+    the best k overall (ties by smaller vec_id).  A query with k = 0 gets no rows.
     """
-    nv = _block_count(vectors.count(), vector_block)
-    nq = _block_count(queries.count(), query_block)
-    vb = vectors.select("vec_id", "embedding",
-                        F.pmod(F.xxhash64("vec_id"), F.lit(nv)).alias("_vb"),
-                        F.explode(F.sequence(F.lit(0), F.lit(nq - 1))).alias("_qb"))
-    qb = queries.select("query_id", "embedding", "k",
-                        F.pmod(F.xxhash64("query_id"), F.lit(nq)).alias("_qb"),
-                        F.explode(F.sequence(F.lit(0), F.lit(nv - 1))).alias("_vb"))
-    local = (qb.groupBy("_qb", "_vb").cogroup(vb.groupBy("_qb", "_vb"))
-             .applyInPandas(_score_blocks(), HIT_SCHEMA))
+    checkpoint_root(queries.sparkSession)
+    score = _score_blocks()
+    wanted = queries.select("query_id", "embedding", "k").where("k > 0").checkpoint()
+    nq = _block_count(wanted.count(), query_block)
+    local = None
+    for part in range(nq):
+        block = wanted.where(F.pmod(F.xxhash64("query_id"), F.lit(nq)) == part).toPandas()
+        if len(block):
+            found = vectors.select("vec_id", "embedding").mapInPandas(
+                _local_hits(score, block, vector_block), HIT_SCHEMA)
+            local = found if local is None else local.unionByName(found)
+    if local is None:
+        local = queries.sparkSession.createDataFrame([], HIT_SCHEMA)
     ks = queries.select("query_id", "k")
     w = Window.partitionBy("query_id").orderBy(F.col("score").desc(), F.col("vec_id").asc())
     return (local.join(ks, "query_id").withColumn("rank", F.row_number().over(w))

@@ -113,7 +113,9 @@ def run_ingest(spark: SparkSession, requests: DataFrame, store: DataFrame, out_d
     replayed batch overwrites its own output instead of adding to it.
     """
     classified = D.ingest_outcomes(requests, store, secret)
-    classified = classified.withColumn("summary", mask_expr(F.col("summary")))
+    # The body repeats the summary unmasked, so it goes once the id has been made from it.
+    classified = (classified.withColumn("id", C.store_id()).drop("raw_body")
+                  .withColumn("summary", mask_expr(F.col("summary"))))
     sub = f"batch={tag}" if tag is not None else "batch=all"
     stage = os.path.join(out_dir, "classified", sub)
     classified.write.mode("overwrite").parquet(stage)

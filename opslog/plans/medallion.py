@@ -109,12 +109,14 @@ GROUP BY b.group_name
 def run_transform_sql(spark: SparkSession, script: str, tables: dict[str, DataFrame]) -> DataFrame:
     """Run a Spark SQL script over the given tables registered as temp views.
 
-    Several statements go in one ``BEGIN ... END`` block; the result is that of
-    the last statement.
+    The result is that of the last statement.
     """
     for name, df in tables.items():
         df.createOrReplaceTempView(name)
-    return spark.sql(script)
+    body = script.strip().rstrip(";")
+    if ";" in body and not body.upper().startswith("BEGIN"):
+        body = f"BEGIN\n{body}\n;\nEND"
+    return spark.sql(body)
 
 
 def run_transform(spark: SparkSession, base_dir: str, script: str = DEFAULT_TRANSFORM) -> DataFrame:

@@ -98,7 +98,7 @@ def scan_jsonl(spark: SparkSession, path: str, schema: T.StructType = BRONZE_SCH
     full = T.StructType(list(schema.fields) + [T.StructField("_corrupt", T.StringType())])
     df = (spark.read.schema(full).option("mode", "PERMISSIVE")
           .option("columnNameOfCorruptRecord", "_corrupt")
-          .option("recursiveFileLookup", "true").option("pathGlobFilter", "*.jsonl")
+          .option("recursiveFileLookup", "true").option("pathGlobFilter", "*.{jsonl,json}")
           .json(path))
     return _well_formed(df, schema.fieldNames())
 
@@ -303,7 +303,8 @@ def save_chat_log(chat: DataFrame, path: str, latest_csv_path: str | None = None
 
     ``chat`` carries ``group_name``, ``saved_on`` and ``period`` with the chat
     columns; the group name is stored too, so colliding slugs stay apart.
-    With ``latest_csv_path`` the batch is also written as CSV per group slug.
+    With ``latest_csv_path`` the batch is also written as CSV per group slug;
+    groups that are not in the batch keep their files.
     Returns the normalised rows that were written.
     """
     from opslog.operators.clean import normalize_chat
@@ -313,7 +314,7 @@ def save_chat_log(chat: DataFrame, path: str, latest_csv_path: str | None = None
     by_output_keys(rows, *keys).write.mode("append").partitionBy(*keys).parquet(path)
     if latest_csv_path:
         (by_output_keys(rows.drop("saved_on", "period"), "group_slug").write.mode("overwrite")
-         .partitionBy("group_slug").option("header", "true").option("escape", '"')
+         .option("partitionOverwriteMode", "dynamic").partitionBy("group_slug").option("header", "true").option("escape", '"')
          .csv(latest_csv_path))
     return rows
 

@@ -14,12 +14,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def read_batches_before(spark: SparkSession, path: str, batch_id: int,
-                        schema: str | None = None) -> DataFrame | None:
-    """Rows of batch folders ``path/batch=<n>`` with n < batch_id, or None."""
+                        schema: str) -> DataFrame | None:
+    """Rows of batch folders ``path/batch=<n>`` with n < batch_id, or None.
+
+    ``schema`` names the columns to read, so that a folder in which a first
+    batch broke off before it wrote a file reads as empty.
+    """
     if not path_exists(spark, path):
         return None
-    reader = spark.read
-    df = reader.parquet(path)
+    df = spark.read.schema(f"{schema}, batch BIGINT").parquet(path)
     return df.where(df["batch"] < batch_id).drop("batch")
 
 

@@ -20,7 +20,7 @@ def start_index_stream(spark: SparkSession, bronze: DataFrame, base_vectors: Dat
     table = os.path.join(root, "vectors")
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        earlier = read_batches_before(spark, table, batch_id)
+        earlier = read_batches_before(spark, table, batch_id, "vec_id BIGINT")
         base = base_vectors.count() + (earlier.count() if earlier is not None else 0)
         append_new_vectors(spark, silver_messages(batch), table, base, None, str(batch_id), encoder)
 

@@ -25,10 +25,12 @@ def start_ingest_stream(spark: SparkSession, requests: DataFrame, store: DataFra
     excluded), then written to per-batch folders of every sink."""
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        earlier = read_batches_before(spark, os.path.join(root, "log_store"), batch_id)
+        earlier = read_batches_before(spark, os.path.join(root, "log_store"), batch_id, "request_id STRING")
         known = store.select("request_id")
         if earlier is not None:
             known = known.unionByName(earlier.select("request_id"))
+        # Only ids that the batch holds matter; the rest is dropped before any grouping.
+        known = known.join(batch.select("request_id").distinct(), "request_id", "left_semi")
         run_ingest(spark, batch, known, root, tag=str(batch_id))
 
     writer = requests.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)

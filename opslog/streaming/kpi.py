@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from opslog.operators.kpi import kpi_daily
 from opslog.session import work_dir
-from opslog.streaming.common import file_stream, run_stream
+from opslog.streaming.common import file_stream, path_exists, run_stream
 
 LOG_STORE_SCHEMA = ("seq BIGINT, id STRING, request_id STRING, date_gst TIMESTAMP_NTZ, "
                     "group_name STRING, summary STRING, top_keywords ARRAY<STRING>, "
@@ -61,8 +61,9 @@ def compact_kpi_sink(spark: SparkSession, sink: str) -> int | None:
     batches = spark.read.parquet(os.path.join(sink, "updates")).agg(F.max("batch")).first()[0]
     if batches is None:
         return None
-    state = current_kpi(spark, sink)
-    state.write.mode("errorifexists").parquet(os.path.join(sink, "snapshots", f"upto={batches}"))
+    snapshot = os.path.join(sink, "snapshots", f"upto={batches}")
+    if not path_exists(spark, os.path.join(snapshot, "_SUCCESS")):
+        current_kpi(spark, sink).write.mode("errorifexists").parquet(snapshot)
     return int(batches)
 
 
