@@ -139,7 +139,9 @@ def fit_rates(rows: DataFrame, shares: list[float], least: float = 1.0, room: fl
         gaps.append([float(x) for x in gap * step])
         now = sums.withColumn("x", beyond(F.col("posterior"))).agg(
             *(F.sum(F.col("x") * F.col("tokens") * own[i]) for i in size)).first()
-        gap = np.array(now) - want
+        before, gap = gap, np.array(now) - want
+        if np.abs(gap - before).max() < close / 20 * want.sum():
+            break       # as close as documents without a pure domain allow
     return rows.withColumn("rate", F.lit(float(least)) + (beyond(F.col("posterior")) if gaps else F.lit(0.0)))
 
 
