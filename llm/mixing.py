@@ -110,7 +110,9 @@ def fit_rates(rows: DataFrame, shares: list[float], least: float = 1.0, room: fl
     ``rows`` has ``tokens`` and ``posterior``.  The total grows until no domain
     needs less than ``least`` times its tokens, times ``room``; so no document is
     lost.  What each document gets beyond ``least`` is found by projected
-    gradient steps on the squared gap to the targets.  Documents with one
+    gradient steps on the squared gap to the targets.  The gap is measured by the
+    second moments of the posteriors, so one step closes it unless a rate would
+    fall below zero; few steps, each a pass over the data, are left.  Documents with one
     posterior take the same steps, so they are added up first, and every step
     runs over those sums.
     """
@@ -124,7 +126,7 @@ def fit_rates(rows: DataFrame, shares: list[float], least: float = 1.0, room: fl
         return rows.withColumn("rate", F.lit(float(least)))
     have = np.array(parts[:len(target)]) * least
     want = target * float(np.max(have / target)) * room - have
-    step = 1 / float(np.linalg.eigvalsh(np.array(parts[len(target):]).reshape(len(target), -1))[-1])
+    step = np.linalg.pinv(np.array(parts[len(target):]).reshape(len(target), -1), rcond=1e-9, hermitian=True)
 
     gaps: list[list[float]] = []
 
@@ -136,7 +138,7 @@ def fit_rates(rows: DataFrame, shares: list[float], least: float = 1.0, room: fl
 
     gap = -want
     while len(gaps) < STEPS and np.abs(gap).max() > close * want.sum():
-        gaps.append([float(x) for x in gap * step])
+        gaps.append([float(x) for x in step @ gap])
         now = sums.withColumn("x", beyond(F.col("posterior"))).agg(
             *(F.sum(F.col("x") * F.col("tokens") * own[i]) for i in size)).first()
         before, gap = gap, np.array(now) - want
