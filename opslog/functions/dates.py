@@ -65,3 +65,13 @@ def parse_utc_iso(col: Column) -> Column:
     return F.coalesce(
         F.try_to_timestamp(col, F.lit("yyyy-MM-dd'T'HH:mm:ss.SSSSSSX")),
         F.try_to_timestamp(col, F.lit("yyyy-MM-dd'T'HH:mm:ssX")))
+
+
+def utc_text(ts: Column) -> Column:
+    """An instant as 'yyyy-MM-ddTHH:mm:ss.SSSSSSZ', whatever the session time zone."""
+    micros = F.unix_micros(ts)
+    rest = F.pmod(micros, F.lit(1_000_000))
+    seconds = ((micros - rest) / F.lit(1_000_000)).cast("decimal(18,6)")
+    wall = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds)
+    return F.concat(F.replace(wall.cast("string"), F.lit(" "), F.lit("T")), F.lit("."),
+                    F.lpad(rest.cast("string"), 6, "0"), F.lit("Z"))

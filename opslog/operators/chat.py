@@ -188,10 +188,13 @@ def morning_briefing(chat: DataFrame, day, cutoff: str | None = "07:00") -> Data
     return rows.select("group_name", F.explode(sections).alias("section"), "seq", "message")
 
 
-def briefing_lines(briefing: DataFrame, day, titles=SECTION_TITLES) -> DataFrame:
-    """Markdown lines of each group's briefing: title, five headings, one bullet per message."""
+def briefing_lines(briefing: DataFrame, day, titles=SECTION_TITLES, groups: DataFrame | None = None) -> DataFrame:
+    """Markdown lines of each group's briefing: title, five headings, one bullet per message.
+
+    ``groups`` names all groups that get one, also without messages to tell of.
+    """
     day = _day(day)
-    groups = briefing.select("group_name").distinct()
+    groups = (briefing if groups is None else groups).select("group_name").distinct()
     title = groups.select("group_name", F.lit(0).alias("section"), F.lit(-1).cast("bigint").alias("seq"),
                           F.format_string("# %s morning briefing (%s)", F.lit(day.isoformat()),
                                           F.col("group_name")).alias("line"))
@@ -229,20 +232,11 @@ def kpi_lines(kpi: DataFrame, labels=KPI_LABELS) -> DataFrame:
         F.col("_l.line").alias("line"))
 
 
-def render_reports(lines: DataFrame, block: int = 10_000) -> DataFrame:
-    """Markdown report text per (group, period), as ordered chunks.
-
-    A report is its chunks concatenated in (section, block) order.  A chunk
-    holds one section's lines whose seq falls in one range of ``block``
-    values; seq is unique, so no chunk exceeds ``block`` lines however large a
-    group's briefing grows.
-    """
-    chunked = lines.withColumn("section", F.col("_order.section")).withColumn(
-        "block", F.floor(F.col("_order.seq") / F.lit(block)).cast("bigint"))
+def render_reports(lines: DataFrame) -> DataFrame:
+    """One markdown text per group and period; a briefing covers two days of one group's messages."""
     text = F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("_order", "line"))),
                                     lambda x: x["line"]), "\n")
-    return (chunked.groupBy("group_name", "period", "section", "block")
-            .agg(text.alias("markdown")))
+    return lines.groupBy("group_name", "period").agg(text.alias("markdown"))
 
 
 TOP_TERMS_SQL = """
@@ -374,3 +368,31 @@ SELECT group_name,
        SUM(COALESCE(sla_breach, 0))::BIGINT AS sla_breaches
 FROM chat_messages GROUP BY 1, 2
 """
+
+
+def sender_response_times(chat: DataFrame, replies: DataFrame) -> DataFrame:
+    """Per sender: replies to other people's messages and the median minutes until them.
+
+    Of repeated saves of a message the first counts, and each link counts once.
+    Links to unknown messages, messages without a time or a sender, and replies
+    before what they answer are left out.
+    """
+    at = F.datediff(parse_day(F.col("date")), F.lit(dt.date(2000, 1, 1))) * 1440 + clock_minutes(F.col("time"))
+    known = (chat.where("msg_id <> ''").groupBy("msg_id")
+             .agg(F.min_by(F.struct("sender", at.alias("at")), "seq").alias("m"))
+             .select("msg_id", "m.sender", "m.at").where("at is not null"))
+    asked = known.select(F.col("msg_id").alias("reply_to"), F.col("sender").alias("_asker"), F.col("at").alias("_asked"))
+    return (replies.select("msg_id", "reply_to").distinct().join(known, "msg_id").join(asked, "reply_to")
+            .where("at >= _asked and sender <> _asker").groupBy("sender")
+            .agg(F.count("*").alias("replies"), F.median(F.col("at") - F.col("_asked")).alias("median_minutes")))
+
+
+SENDER_RESPONSE_TIMES_SQL = """
+WITH m AS (SELECT msg_id, sender, CASE WHEN regexp_full_match(date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+             AND regexp_full_match(time, '[0-9]{1,2}:[0-9]{2}') THEN try_strptime(date || ' ' || time, '%Y-%m-%d %H:%M') END AS at
+           FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY msg_id ORDER BY seq) AS rn FROM chat_messages WHERE msg_id <> '')
+           WHERE rn = 1)
+SELECT r.sender, COUNT(*)::BIGINT AS replies, median(date_diff('minute', a.at, r.at))::DOUBLE AS median_minutes
+FROM (SELECT DISTINCT msg_id, reply_to FROM chat_replies) l JOIN m r ON r.msg_id = l.msg_id JOIN m a ON a.msg_id = l.reply_to
+WHERE r.at >= a.at AND r.sender <> a.sender GROUP BY 1
+"""

@@ -1,8 +1,8 @@
 """First-wins deduplication, idempotency receipts and last-wins upserts.
 
-Each is one aggregation per key plus at most one join back, so the work is
-spread by key.  A hot key (the empty request id, say) is handled by partial
-aggregation on the map side and by adaptive skew-join splitting.
+Each is one aggregation per key plus one join back.  Rows without a key are
+spread over all tasks, and what is known of each key is written before the
+join, so that adaptive execution can split a key with very many rows.
 """
 
 from __future__ import annotations
@@ -12,6 +12,23 @@ from pyspark.sql import functions as F
 
 from opslog.functions.crypto import signature_ok
 from opslog.operators.clean import DEFAULT_SECRET, generated_id, validation_errors
+from opslog.session import checkpoint_root
+
+SPREAD = 1 << 20    # join keys that rows without a key are dealt to
+
+
+def join_key_facts(rows: DataFrame, facts: DataFrame, key: str) -> DataFrame:
+    """Left join of ``rows`` (with a ``seq``) to ``facts``, one row per ``_k``, on ``key``.
+
+    Adaptive execution splits a hot key only if neither side of the join is an
+    aggregate, hence the checkpoint.
+    """
+    checkpoint_root(rows.sparkSession)
+    known = facts.withColumn("_to", F.lit(0)).checkpoint()
+    dealt = rows.withColumn("_from", F.when(F.col(key).isNull(), F.pmod(F.xxhash64("seq"), F.lit(SPREAD)).cast("int"))
+                            .otherwise(F.lit(0)))
+    return dealt.join(known, (dealt[key] == known["_k"]) & (dealt["_from"] == known["_to"]), "left").drop(
+        "_k", "_from", "_to")
 
 
 def dedup_requests(requests: DataFrame, store: DataFrame | None = None,
@@ -31,11 +48,10 @@ def dedup_requests(requests: DataFrame, store: DataFrame | None = None,
                     F.lit(True).alias("_stored")))
     per_key = parts.groupBy("_k").agg(F.min("_seq").alias("_first"),
                                       F.max("_stored").alias("_in_store"))
-    joined = requests.join(per_key, requests[key] == per_key["_k"], "left")
+    joined = join_key_facts(requests, per_key, key)
     dup = F.col(key).isNotNull() & (F.coalesce(F.col("_in_store"), F.lit(False))
                                     | (F.col("seq") > F.col("_first")))
-    return joined.withColumn("is_duplicate", F.coalesce(dup, F.lit(False))).drop(
-        "_k", "_first", "_in_store")
+    return joined.withColumn("is_duplicate", F.coalesce(dup, F.lit(False))).drop("_first", "_in_store")
 
 
 def idempotency_key(header_key: Column, request_id: Column) -> Column:
@@ -47,11 +63,13 @@ def idempotent_receipts(requests: DataFrame, receipts: DataFrame) -> DataFrame:
     """Per request: its key, whether it is known, the stored receipt and the first seq."""
     keyed = requests.withColumn("key", idempotency_key(F.col("idempotency_key"),
                                                        F.col("request_id")))
-    firsts = (keyed.where(F.col("key").isNotNull()).groupBy("key")
-              .agg(F.min("seq").alias("_first")))
-    stored = receipts.select(F.col("idempotency_key").alias("key"),
-                             F.col("response_json").alias("response"))
-    out = keyed.join(stored, "key", "left").join(firsts, "key", "left")
+    asked = keyed.where(F.col("key").isNotNull()).select(
+        F.col("key").alias("_k"), "seq", F.lit(None).cast("string").alias("response"))
+    stored = receipts.where(F.col("idempotency_key").isNotNull()).select(
+        F.col("idempotency_key").alias("_k"), F.lit(None).cast("bigint").alias("seq"),
+        F.col("response_json").alias("response"))
+    per_key = asked.unionByName(stored).groupBy("_k").agg(F.min("seq").alias("_first"), F.max("response").alias("response"))
+    out = join_key_facts(keyed, per_key, "key")
     in_receipts = F.col("response").isNotNull()
     known = F.col("key").isNotNull() & (in_receipts | (F.col("seq") > F.col("_first")))
     return out.select(
@@ -121,7 +139,7 @@ def ingest_outcomes(requests: DataFrame, store: DataFrame | None,
                 F.lit(True).alias("_stored")))
     per_key = firsts.groupBy("_k").agg(F.min("_seq").alias("_first"),
                                        F.max("_stored").alias("_in_store"))
-    joined = checked.join(per_key, checked["request_id"] == per_key["_k"], "left")
+    joined = join_key_facts(checked, per_key, "request_id")
     dup = (F.col("request_id").isNotNull()
            & (F.coalesce(F.col("_in_store"), F.lit(False))
               | F.coalesce(F.col("seq") > F.col("_first"), F.lit(False))))
@@ -129,7 +147,7 @@ def ingest_outcomes(requests: DataFrame, store: DataFrame | None,
                .when(~F.col("_signed"), F.lit("unauthorized"))
                .when(dup, F.lit("duplicate"))
                .otherwise(F.lit("accepted")))
-    return joined.withColumn("outcome", outcome).drop("_k", "_first", "_in_store", "_signed")
+    return joined.withColumn("outcome", outcome).drop("_first", "_in_store", "_signed")
 
 
 DEDUP_REQUESTS_SQL = """

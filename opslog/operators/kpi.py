@@ -298,3 +298,36 @@ SELECT group_name, CAST(date_trunc('week', CAST(date_gst AS DATE)) AS DATE) AS w
        ((20000 * SUM(COALESCE(sla_breaches, 0))::HUGEINT + COUNT(*)) // (2 * COUNT(*))) / 100.0 AS breach_pct
 FROM log_store GROUP BY 1, 2
 """
+
+
+def sla_breach_aging(logs: DataFrame, followups: DataFrame, hours: int = 24, as_of=None) -> DataFrame:
+    """Logs with breaches that had no follow-up within ``hours``, ranked per group from the oldest.
+
+    ``as_of`` is the latest ``created_at`` by default; later follow-ups are not
+    known yet.  ``followed_up_at`` is null while a log is still open.
+    """
+    now = F.lit(as_of).cast("timestamp") if as_of is not None else F.timestamp_micros(
+        F.lit(logs.agg(F.unix_micros(F.max("created_at"))).first()[0]).cast("bigint"))
+    due = F.col("created_at") + F.make_dt_interval(hours=F.lit(hours))
+    first = (followups.where(F.col("posted_at") <= now).groupBy(F.col("log_id").alias("id"))
+             .agg(F.min("posted_at").alias("followed_up_at")))
+    late = (logs.where((F.col("sla_breaches") > 0) & (due <= now)).join(first, "id", "left")
+            .where(F.col("followed_up_at").isNull() | (F.col("followed_up_at") > due)))
+    # A place in the order of all groups, less the group's first one: no group is ranked in one task.
+    ranked = with_global_rank(late, [F.col("group_name"), F.col("created_at"), F.col("seq")], "_place")
+    starts = ranked.groupBy(F.col("group_name").alias("_group")).agg(F.min("_place").alias("_start"))
+    age = (F.unix_micros(now) - F.unix_micros("created_at")) / F.lit(3_600_000_000)
+    return ranked.join(starts, F.col("group_name").eqNullSafe(F.col("_group"))).select(
+        "group_name", (F.col("_place") - F.col("_start") + 1).cast("int").alias("rank"), "seq", "id", "date_gst",
+        "created_at", "sla_breaches", "followed_up_at", F.floor(age).cast("bigint").alias("age_hours"))
+
+
+SLA_BREACH_AGING_SQL = """
+WITH n AS (SELECT MAX(created_at) AS now FROM log_store),
+f AS (SELECT log_id, MIN(posted_at) AS at FROM log_followups, n WHERE posted_at <= now GROUP BY 1)
+SELECT group_name, CAST(ROW_NUMBER() OVER (PARTITION BY group_name ORDER BY created_at, seq) AS INTEGER) AS rank, seq, id,
+       date_gst, created_at, sla_breaches, f.at AS followed_up_at,
+       CAST(floor((epoch_us(now) - epoch_us(created_at)) / 3600000000) AS BIGINT) AS age_hours
+FROM n, log_store s LEFT JOIN f ON f.log_id = s.id
+WHERE sla_breaches > 0 AND created_at + INTERVAL 24 HOUR <= now AND (f.at IS NULL OR f.at > created_at + INTERVAL 24 HOUR)
+"""

@@ -88,6 +88,33 @@ def fulltext_match(messages: DataFrame, requests: DataFrame, limit: int = 500) -
             .select("query_id", "seq", "id"))
 
 
+def search_any_none(messages: DataFrame, all_of=(), any_of=(), none_of=(), group: str | None = None) -> DataFrame:
+    """Messages with every term of ``all_of``, one of ``any_of`` and none of ``none_of``.
+
+    Terms are words, ``prefix*`` or quoted phrases, as in ``fulltext_match``; an
+    empty list, or one of terms without letters and digits, sets no condition.
+    """
+    spaced = F.concat(F.lit(" "), F.array_join(word_tokens(F.col("body")), " "), F.lit(" "))
+
+    def hits(terms):
+        for term in terms:
+            words = F.array_join(word_tokens(F.lit(term)), " ")
+            end = "" if term.endswith("*") and not term.startswith('"') else " "
+            yield words != "", F.contains(F.col("_words"), F.concat(F.lit(" "), words, F.lit(end)))
+
+    keep = F.col("body").isNotNull()
+    for real, hit in hits(all_of):
+        keep = keep & (~real | hit)
+    for real, hit in hits(none_of):
+        keep = keep & ~(real & hit)
+    some, blank = F.lit(False), F.lit(True)
+    for real, hit in hits(any_of):
+        some, blank = some | (real & hit), blank & ~real
+    if group:
+        messages = messages.where(F.col("group_name") == group)
+    return messages.withColumn("_words", spaced).where(keep & (some | blank)).select(*MESSAGE_COLUMNS)
+
+
 # ------------------------------------------------------------ embeddings
 
 def _hashed_buckets(text: Column, dim: int) -> Column:

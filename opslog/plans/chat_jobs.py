@@ -42,18 +42,18 @@ def top_terms(spark: SparkSession, base_dir: str, k: int = 5) -> DataFrame:
     return CH.top_terms(_chat(spark, base_dir), k)
 
 
-def weekly_kpi(spark: SparkSession, base_dir: str, week_start="2026-03-02",
+def weekly_kpi(spark: SparkSession, base_dir: str, week_start=None,
                out_dir: str | None = None) -> DataFrame:
-    """Seven-day KPI of every group, appended to the KPI summary history."""
+    """Seven-day KPI of every group, by default of the current week, appended to the KPI summary history."""
     out_dir = out_dir or work_dir(spark, "weekly")
     kpi = CH.weekly_kpi(_chat(spark, base_dir), week_start)
     kpi.write.mode("append").parquet(os.path.join(out_dir, "kpi_summary"))
     return kpi
 
 
-def monthly_kpi(spark: SparkSession, base_dir: str, month_start="2026-03-01",
+def monthly_kpi(spark: SparkSession, base_dir: str, month_start=None,
                 out_dir: str | None = None) -> DataFrame:
-    """Calendar-month KPI of every group, appended to the KPI summary history."""
+    """Calendar-month KPI of every group, by default of the current month, appended to the KPI summary history."""
     out_dir = out_dir or work_dir(spark, "monthly")
     kpi = CH.monthly_kpi(_chat(spark, base_dir), month_start)
     kpi.write.mode("append").parquet(os.path.join(out_dir, "kpi_summary"))
@@ -73,41 +73,39 @@ def morning_briefing(spark: SparkSession, base_dir: str, day="2026-03-10",
     return CH.morning_briefing(_chat(spark, base_dir), day, cutoff)
 
 
-def _report_lines(chat: DataFrame, day, week_start, month_start) -> DataFrame:
-    briefing = CH.briefing_lines(CH.morning_briefing(chat, day), day)
-    weekly = CH.kpi_lines(CH.weekly_kpi(chat, week_start))
-    monthly = CH.kpi_lines(CH.monthly_kpi(chat, month_start))
-    return briefing.unionByName(weekly).unionByName(monthly)
+def _report_lines(chat: DataFrame, day, weekly: DataFrame, monthly: DataFrame) -> DataFrame:
+    briefing = CH.briefing_lines(CH.morning_briefing(chat, day), day, groups=chat)
+    return briefing.unionByName(CH.kpi_lines(weekly)).unionByName(CH.kpi_lines(monthly))
 
 
 def render_reports(spark: SparkSession, base_dir: str, day="2026-03-10",
                    week_start="2026-03-02", month_start="2026-03-01") -> DataFrame:
-    """Markdown briefing, weekly and monthly report text per group."""
-    return CH.render_reports(_report_lines(_chat(spark, base_dir), day, week_start, month_start))
+    """Markdown briefing, weekly and monthly report text of every group."""
+    chat = _chat(spark, base_dir)
+    return CH.render_reports(_report_lines(chat, day, CH.weekly_kpi(chat, week_start), CH.monthly_kpi(chat, month_start)))
 
 
 def publish_period_reports(spark: SparkSession, base_dir: str, day="2026-03-10",
                            week_start="2026-03-02", month_start="2026-03-01",
                            out_dir: str | None = None) -> DataFrame:
-    """Write every group's report texts (one file per group and period) and KPI rows.
+    """Write every group's report texts, one file per group and period, and its KPI rows.
 
-    Report lines are range-partitioned by (group, period, order) and sorted, so
-    a group with a very large briefing is written by consecutive tasks; the
-    part files of a folder, read in name order, give the report in order.
+    Each report has its own folder; a hash of the group name keeps groups apart
+    whose names give the same slug.
     """
     out_dir = out_dir or work_dir(spark, "reports")
     chat = _chat(spark, base_dir)
-    weekly = CH.weekly_kpi(chat, week_start)
-    monthly = CH.monthly_kpi(chat, month_start)
+    weekly, monthly = CH.weekly_kpi(chat, week_start), CH.monthly_kpi(chat, month_start)
     weekly.unionByName(monthly).write.mode("append").parquet(os.path.join(out_dir, "kpi_summary"))
-    lines = _report_lines(chat, day, week_start, month_start).withColumn(
-        "slug", group_slug(F.col("group_name"), "chat"))
-    # Folder columns lead the sort, so the writer keeps this order within each file.
-    (S.by_output_keys(lines, "slug", "period", "group_name", "_order", spread=None)
-     .sortWithinPartitions("slug", "period", "group_name", "_order")
-     .select("slug", "period", "line").write.mode("overwrite").partitionBy("slug", "period")
+    name = F.coalesce("group_name", F.lit(""))
+    reports = CH.render_reports(_report_lines(chat, day, weekly, monthly)).withColumn(
+        "folder", F.concat_ws("-", group_slug(name, "chat"), F.substring(F.md5(name.cast("binary")), 1, 8)))
+    path = os.path.join(out_dir, "report_texts")
+    reports.write.mode("overwrite").parquet(path)
+    done = spark.read.parquet(path)
+    (done.select("folder", "period", "markdown").write.mode("overwrite").partitionBy("folder", "period")
      .text(os.path.join(out_dir, "reports")))
-    return CH.render_reports(lines.drop("slug"))
+    return done
 
 
 SAVED_SCHEMA = T.StructType([
@@ -151,13 +149,21 @@ def _yesterday(day: str) -> str:
     return (dt.date.fromisoformat(day) - dt.timedelta(days=1)).isoformat()
 
 
-WEEKLY_KPI_SQL = CH.period_kpi_sql("2026-03-02", "2026-03-08", "weekly")
-MONTHLY_KPI_SQL = CH.period_kpi_sql("2026-03-01", "2026-03-31", "monthly")
+def weekly_kpi_sql(start: dt.date) -> str:
+    return CH.period_kpi_sql(str(start), str(start + dt.timedelta(days=6)), "weekly")
+
+
+def monthly_kpi_sql(start: dt.date) -> str:
+    return CH.period_kpi_sql(str(start), str(CH.month_end_of(start)), "monthly")
+
+
+WEEKLY_KPI_SQL = weekly_kpi_sql(CH.week_start_of(dt.date.today()))
+MONTHLY_KPI_SQL = monthly_kpi_sql(dt.date.today().replace(day=1))
 WEEKLY_KPI_HISTORY_SQL = CH.kpi_history_sql("week")
 MONTHLY_KPI_HISTORY_SQL = CH.kpi_history_sql("month")
 MORNING_BRIEFING_SQL = CH.morning_briefing_sql("2026-03-10", _yesterday("2026-03-10"))
-APPEND_KPI_SUMMARY_SQL = ("SELECT * FROM (" + WEEKLY_KPI_SQL + ") UNION ALL SELECT * FROM ("
-                          + MONTHLY_KPI_SQL + ")")
+APPEND_KPI_SUMMARY_SQL = ("SELECT * FROM (" + weekly_kpi_sql(dt.date(2026, 3, 2)) + ") UNION ALL SELECT * FROM ("
+                          + monthly_kpi_sql(dt.date(2026, 3, 1)) + ")")
 LOAD_CHAT_RANGE_SQL = """
 SELECT seq,
   CASE WHEN msg_id IS NOT NULL AND msg_id <> '' THEN msg_id ELSE
@@ -186,3 +192,7 @@ def duplicate_chat_saves(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def hourly_chat_load(spark: SparkSession, base_dir: str) -> DataFrame:
     return CH.hourly_chat_load(_chat(spark, base_dir))
+
+
+def sender_response_times(spark: SparkSession, base_dir: str) -> DataFrame:
+    return CH.sender_response_times(_chat(spark, base_dir), read_table(spark, base_dir, "chat_replies"))

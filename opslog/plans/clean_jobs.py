@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from opslog.functions.dates import utc_text
 from opslog.operators import clean as C
 from opslog.session import work_dir
 from opslog.sources import files as S
@@ -47,6 +48,6 @@ def write_bronze(spark: SparkSession, base_dir: str, out_dir: str | None = None)
                                 F.date_format("date_gst", "yyyy-MM-dd HH:mm").alias("date_gst"),
                                 "group_name", "summary",
                                 "top_keywords", "sla_breaches", "attachments",
-                                F.col("created_at").cast("string").alias("created_at")), path)
+                                utc_text(F.col("created_at")).alias("created_at")), path)
     back = S.read_bronze_folder(spark, path, S.BRONZE_SCHEMA)
     return back.select("seq", "year", "month", "day", "group_slug", "summary")

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from opslog.functions.dates import parse_minute_ts, utc_day
+from opslog.functions.dates import parse_minute_ts, utc_day, utc_text
 from opslog.functions.text import mask_pii as mask_expr
 from opslog.operators import clean as C
 from opslog.operators import dedup as D
@@ -133,7 +133,7 @@ def run_ingest(spark: SparkSession, requests: DataFrame, store: DataFrame, out_d
      .write.mode("overwrite").parquet(os.path.join(out_dir, "log_store", sub)))
     S.write_bronze(accepted.select("seq", "id", "request_id", "date_gst", "group_name", "summary",
                                    "top_keywords", "sla_breaches", "attachments",
-                                   F.col("created_at").cast("string").alias("created_at")),
+                                   utc_text(F.col("created_at")).alias("created_at")),
                    os.path.join(out_dir, "bronze", sub), mask=False, mode="overwrite")
     return done.select("seq", "outcome", "errors")
 

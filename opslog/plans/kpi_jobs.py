@@ -114,3 +114,8 @@ SELECT CAST(date_gst AS DATE) AS date, group_name, COUNT(*)::BIGINT AS logs_coun
        COUNT(DISTINCT top_keywords)::BIGINT AS unique_keywords_count
 FROM log_store GROUP BY 1, 2
 """
+
+
+def sla_breach_aging(spark: SparkSession, base_dir: str, hours: int = 24, as_of=None) -> DataFrame:
+    return K.sla_breach_aging(read_table(spark, base_dir, "log_store"),
+                              read_table(spark, base_dir, "log_followups"), hours, as_of)

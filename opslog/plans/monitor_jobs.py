@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from opslog.functions.text import EMAIL_PATTERN, PHONE_PATTERN
 from opslog.operators import kpi as K
 from opslog.operators import monitor as M
 from opslog.sources.tables import TABLES, read_table
@@ -93,3 +94,21 @@ UNION ALL SELECT 'queue', 'done', done FROM q
 UNION ALL SELECT 'recent', CAST(seq AS VARCHAR), rank::BIGINT FROM r
 UNION ALL SELECT 'kpi', strftime(date, '%Y-%m-%d') || ' ' || group_name, logs_count FROM k
 """
+
+
+STORED_TEXTS = {"log_store": "summary", "bronze_records": "summary", "raw_chat_lines": "message",
+                "chat_messages": "message"}
+
+
+def pii_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows per table and group whose stored text still holds a phone number or an e-mail address."""
+    texts = None
+    for table, text in STORED_TEXTS.items():
+        own = read_table(spark, base_dir, table).select(
+            F.lit(table).alias("table_name"), "group_name", F.coalesce(text, F.lit("")).alias("text"))
+        texts = own if texts is None else texts.unionByName(own)
+    found = texts.select("table_name", "group_name", F.col("text").rlike(PHONE_PATTERN).alias("phone"),
+                         F.col("text").rlike(EMAIL_PATTERN).alias("email"))
+    return found.groupBy("table_name", "group_name").agg(
+        F.count("*").alias("n_rows"), F.count_if("phone").alias("with_phone"), F.count_if("email").alias("with_email"),
+        F.count_if(F.col("phone") | F.col("email")).alias("with_any"))

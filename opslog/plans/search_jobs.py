@@ -124,3 +124,16 @@ def index_new_messages(spark: SparkSession, base_dir: str, last_seq: int | None
 
 def approx_cosine_topk(spark: SparkSession, base_dir: str) -> DataFrame:
     return V.approx_cosine_topk(_vectors(spark, base_dir), _requests(spark, base_dir))
+
+
+def search_by_text(spark: SparkSession, base_dir: str, pool: int = 100, limit: int = 500,
+                   out_dir: str | None = None, encoder=None) -> DataFrame:
+    """Answer the text of each request over an index built here; one encoder serves both sides."""
+    index = build_message_index(spark, base_dir, out_dir, encoder)
+    requests = V.embed_texts(_requests(spark, base_dir).drop("embedding"), "q", encoder=encoder)
+    return V.hybrid_search(_messages(spark, base_dir), index, requests, pool, limit)
+
+
+def search_any_none(spark: SparkSession, base_dir: str, all_of=("crane",), any_of=("delay", "지연", "dam*"),
+                    none_of=("cleared", '"gate pass"'), group: str | None = None) -> DataFrame:
+    return V.search_any_none(_messages(spark, base_dir), all_of, any_of, none_of, group)

@@ -136,11 +136,19 @@ def scan_latest_json(spark: SparkSession, path: str, schema: T.StructType,
     return _well_formed(df, schema.fieldNames() + ["_file"])
 
 
-def scan_silver(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(path)
+SILVER_SCHEMA = T.StructType([
+    T.StructField("seq", T.LongType()), T.StructField("date_gst", T.TimestampNTZType()),
+    T.StructField("date", T.DateType()), T.StructField("group_name", T.StringType()),
+    T.StructField("sender", T.StringType()), T.StructField("sender_role", T.StringType()),
+    T.StructField("message", T.StringType()), T.StructField("tags", T.StringType()),
+    T.StructField("top_keywords", T.StringType()), T.StructField("sla_breaches", T.LongType()),
+    T.StructField("attachments", T.StringType()),
+])
+
+
+def scan_silver(spark: SparkSession, path: str, schema: T.StructType = SILVER_SCHEMA) -> DataFrame:
+    """The silver table, partitioned or not; the fixed schema keeps a group named '007' as text."""
+    return spark.read.schema(schema).parquet(path).select(schema.fieldNames())
 
 
 def load_kpi(spark: SparkSession, csv_path: str | None = None,
@@ -225,6 +233,11 @@ JOURNAL_COLUMNS = ("seq", "date_gst", "group_name", "summary", "top_keywords", "
                    "attachments", "created_at", "request_id", "processed_status")
 
 
+def marked_text(text):
+    """Text that looks like the null marker gets one more backslash, taken off when it is read."""
+    return F.regexp_replace(text, r"\A(\\+N)\z", r"\\$1")
+
+
 def append_journal(requests: DataFrame, path: str) -> None:
     """Append each request as one headed CSV line; lists as JSON text."""
     write_journal(requests, path, mode="append")
@@ -232,6 +245,8 @@ def append_journal(requests: DataFrame, path: str) -> None:
 
 def write_journal(requests: DataFrame, path: str, mode: str = "append") -> None:
     """Journal lines as headed CSV; ``overwrite`` rewrites one batch folder."""
+    requests = requests.select(*(marked_text(F.col(c)).alias(c) if t == "string" else F.col(c)
+                                 for c, t in requests.dtypes))
     out = requests.select(
         "seq", "date_gst", "group_name", "summary",
         F.to_json("top_keywords").alias("top_keywords"), "sla_breaches",
@@ -248,6 +263,7 @@ def read_journal(spark: SparkSession, path: str) -> DataFrame:
     raw = (spark.read.option("header", "true").option("escape", '"').option("multiLine", "true")
            .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
            .option("nullValue", JOURNAL_NULL).schema(schema).csv(path))
+    raw = raw.select(*(F.regexp_replace(c, r"\A\\(\\+N)\z", "$1").alias(c) for c in JOURNAL_COLUMNS))
     return raw.select(
         F.col("seq").cast("bigint").alias("seq"), "date_gst", "group_name", "summary",
         F.from_json("top_keywords", "array<string>").alias("top_keywords"),
@@ -264,6 +280,8 @@ def write_single_csv(df: DataFrame, path: str, order, line_sep: str = "\n") -> N
     """
     (df.orderBy(*order).coalesce(1).write.mode("overwrite").option("header", "true")
      .option("escape", '"').option("lineSep", line_sep)
+     .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
+     .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
      .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
      .csv(path))
 

@@ -6,7 +6,7 @@ import os
 
 import duckdb
 
-TABLES = ("log_requests", "log_store", "receipts", "bronze_records", "raw_chat_lines",
+TABLES = ("log_requests", "log_followups", "chat_replies", "log_store", "receipts", "bronze_records", "raw_chat_lines",
           "chat_messages", "message_vectors", "search_requests", "retry_queue", "jobs")
 
 

@@ -1,3 +1,5 @@
+import datetime as dt
+
 import pytest
 
 from opslog.operators import chat as CH
@@ -16,6 +18,7 @@ def con(sf001):
     (J.top_terms, CH.TOP_TERMS_SQL),
     (J.duplicate_chat_saves, CH.DUPLICATE_CHAT_SAVES_SQL),
     (J.hourly_chat_load, CH.HOURLY_CHAT_LOAD_SQL),
+    (J.sender_response_times, CH.SENDER_RESPONSE_TIMES_SQL),
     (J.weekly_kpi, J.WEEKLY_KPI_SQL),
     (J.monthly_kpi, J.MONTHLY_KPI_SQL),
     (J.weekly_kpi_history, J.WEEKLY_KPI_HISTORY_SQL),
@@ -34,29 +37,21 @@ def test_matches_sql(spark, sf001, con, job, sql):
     assert_same(job(spark, sf001), con, sql)
 
 
+def test_period_kpi_of_a_past_period(spark, sf001, con):
+    assert_same(J.weekly_kpi(spark, sf001, "2026-03-02"), con, J.weekly_kpi_sql(dt.date(2026, 3, 2)))
+    assert_same(J.monthly_kpi(spark, sf001, "2026-03-01"), con, J.monthly_kpi_sql(dt.date(2026, 3, 1)))
+
+
 def test_published_report_files_match_rendered_text(spark, sf001, tmp_path):
     import os
-    out = str(tmp_path / "pub")
-    rendered = J.publish_period_reports(spark, sf001, out_dir=out).collect()
-    by_key = {}
-    for r in sorted(rendered, key=lambda r: (r.group_name, r.period, r.section, r.block)):
-        by_key.setdefault((r.group_name, r.period), []).append(r.markdown)
-    texts = {k: "\n".join(v) for k, v in by_key.items()}
-    from opslog.functions.text import group_slug
-    from pyspark.sql import functions as F
-    slugs = {r.g: r.s for r in spark.createDataFrame([(g,) for g, _ in texts], "g string")
-             .select("g", group_slug(F.col("g"), "chat").alias("s")).collect()}
-    checked = 0
-    for (group, period), text in texts.items():
-        if list(slugs.values()).count(slugs[group]) > 1:
-            continue
-        folder = os.path.join(out, "reports", f"slug={slugs[group]}", f"period={period}")
-        if not os.path.isdir(folder):
-            continue
-        parts = sorted(f for f in os.listdir(folder) if f.startswith("part-"))
-        written = "".join(open(os.path.join(folder, f), encoding="utf-8").read() for f in parts)
-        assert written.rstrip("\n") == text
-        checked += 1
-    assert checked > 10
+    reports = J.publish_period_reports(spark, sf001, out_dir=str(tmp_path)).collect()
+    groups = spark.read.parquet(os.path.join(sf001, "chat_messages.parquet")).select("group_name").distinct().count()
+    assert len(reports) == 3 * groups == len({(r.folder, r.period) for r in reports})
+    out = str(tmp_path)
+    for r in reports:
+        folder = os.path.join(out, "reports", f"folder={r.folder}", f"period={r.period}")
+        part, = [f for f in os.listdir(folder) if f.startswith("part-")]
+        with open(os.path.join(folder, part), encoding="utf-8") as f:
+            assert f.read() == r.markdown + "\n"
     summary = spark.read.parquet(os.path.join(out, "kpi_summary"))
     assert summary.select("period").distinct().count() == 2

@@ -6,14 +6,17 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from opslog.functions.dates import utc_text
 from opslog.functions.lists import decode_list
 from opslog.functions.text import case_folded, word_tokens
+from opslog.operators import dedup as D
 from opslog.operators import kpi as K
 from opslog.operators import search as V
-from opslog.plans import ingest_jobs
+from opslog.plans import ingest_jobs, kpi_jobs, monitor_jobs, search_jobs
 from opslog.plans.medallion import run_transform_sql
 from opslog.sources import files as S
 from opslog.streaming.common import read_batches_before
+from tests.oracle import assert_same, duck
 
 
 def one(spark, column, value):
@@ -78,3 +81,72 @@ def test_ingest_time_reaches_the_scan(spark, sf0001):
 def test_recent_logs_rejects_other_limits(spark, sf0001):
     with pytest.raises(ValueError):
         K.recent_logs(spark.read.parquet(os.path.join(sf0001, "log_store.parquet")), limit=201)
+
+
+def test_journal_keeps_text_like_its_null_marker(spark, tmp_path):
+    texts = ["\\N", "\\\\N", "", None, "plain"]
+    rows = spark.createDataFrame([(i, "2026-01-01 00:00", "g", t, ["a"], 0, ["b"], dt.datetime(2026, 1, 1), t, "ok")
+                                  for i, t in enumerate(texts)],
+                                 "seq long, date_gst string, group_name string, summary string, top_keywords array<string>, "
+                                 "sla_breaches long, attachments array<string>, created_at timestamp, request_id string, "
+                                 "processed_status string")
+    S.append_journal(rows, str(tmp_path / "j"))
+    back = S.read_journal(spark, str(tmp_path / "j")).orderBy("seq").collect()
+    assert [r.summary for r in back] == texts == [r.request_id for r in back]
+
+
+def test_bronze_times_are_utc(spark):
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Dubai")
+    try:
+        got = spark.range(1).select(utc_text(F.timestamp_micros(F.lit(1_767_225_600_000_005)))).first()[0]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert got == "2026-01-01T00:00:00.000005Z"
+
+
+def test_hot_and_missing_keys(spark):
+    rows = [(i, None if i % 2 else "hot") for i in range(1000)] + [(1000, "stored")]
+    got = D.dedup_requests(spark.createDataFrame(rows, "seq long, request_id string"),
+                           spark.createDataFrame([("stored",)], "request_id string"))
+    assert {r.seq for r in got.collect() if not r.is_duplicate} == {0, *range(1, 1000, 2)}
+    assert got.count() == 1001
+
+
+def test_silver_is_read_back_with_exact_group_names(spark, tmp_path):
+    names = ["007", "[OPS] a/b & c=d %", "Équipe", "équipe"]
+    rows = spark.createDataFrame([(i, dt.date(2026, 1, 1), g) for i, g in enumerate(names)],
+                                 "seq long, date date, group_name string")
+    S.write_silver(rows, str(tmp_path / "parts"))
+    rows.write.parquet(str(tmp_path / "single"))
+    for kind in ("parts", "single"):
+        back = S.scan_silver(spark, str(tmp_path / kind)).orderBy("seq").collect()
+        assert [r.group_name for r in back] == names and back[0].date == dt.date(2026, 1, 1)
+
+
+def test_search_with_any_and_none(spark):
+    bodies = ["Crane delay", "crane DAMAGE cleared", "cräne damaged", "crane gate pass delay", "crane", None]
+    rows = spark.createDataFrame([(i, str(i), None, "g", "s", b) for i, b in enumerate(bodies)],
+                                 "seq long, id string, date_gst timestamp_ntz, group_name string, sender string, body string")
+    def found(*terms, **more):
+        return sorted(r.seq for r in V.search_any_none(rows, *terms, **more).collect())
+    assert found(["crane"], ["delay", "dam*"], ["cleared", '"gate pass"']) == [0, 2]
+    assert found() == [0, 1, 2, 3, 4] and found(["crane"], group="h") == []
+
+
+def test_text_search_stays_within_its_candidates(spark, sf0001):
+    hits = search_jobs.search_by_text(spark, sf0001).cache()
+    words = {r.query_id: r.ids for r in search_jobs.fulltext_match(spark, sf0001).groupBy("query_id")
+             .agg(F.collect_set("id").alias("ids")).collect()}
+    rows = hits.collect()
+    assert rows and all(r.id in words[r.query_id] for r in rows if r.query_id in words)
+    assert all(-1.0001 <= r.score <= 1.0001 for r in rows)
+
+
+def test_overdue_logs_match_sql(spark, sf001):
+    assert_same(kpi_jobs.sla_breach_aging(spark, sf001), duck(sf001), K.SLA_BREACH_AGING_SQL)
+
+
+def test_audit_counts_every_row(spark, sf0001):
+    got = monitor_jobs.pii_audit(spark, sf0001).groupBy("table_name").agg(F.sum("n_rows").alias("n"), F.sum("with_any").alias("a"))
+    for r in got.collect():
+        assert r.n == spark.read.parquet(os.path.join(sf0001, r.table_name + ".parquet")).count() and r.a > 0

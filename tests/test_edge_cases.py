@@ -205,17 +205,15 @@ def test_quantized_codes_round_trip(spark):
     assert got[2].scale == 0.0 and list(np.frombuffer(got[2].codes, dtype=np.int8)) == [0, 0, 0]
 
 
-def test_report_chunks_are_bounded_and_ordered(spark):
+def test_every_group_gets_one_ordered_briefing(spark):
     day = dt.date(2026, 3, 10)
     rows = [(i, "2026-03-09", "08:00", "s", f"msg {i}", "ACTION", 0, "g", day) for i in range(10)]
-    briefing = CH.morning_briefing(_chat(spark, rows), day)
-    chunks = CH.render_reports(CH.briefing_lines(briefing, day), block=3).collect()
-    ordered = sorted(chunks, key=lambda r: (r.section, r.block))
-    text = "\n".join(r.markdown for r in ordered)
-    bullets = [ln for ln in text.splitlines() if ln.startswith("- ")]
-    assert bullets == [f"- msg {i}" for i in range(10)] * 2
-    assert all(sum(ln.startswith("- ") for ln in r.markdown.splitlines()) <= 3 for r in chunks)
-    assert text.splitlines()[0].startswith("# 2026-03-10 morning briefing (g)")
+    chat = _chat(spark, rows + [(10, "2026-01-01", "08:00", "s", "old", "", 0, "quiet", dt.date(2026, 1, 1))])
+    lines = CH.briefing_lines(CH.morning_briefing(chat, day), day, groups=chat)
+    texts = {r.group_name: r.markdown for r in CH.render_reports(lines).collect()}
+    assert set(texts) == {"g", "quiet"} and "- " not in texts["quiet"]
+    assert [ln for ln in texts["g"].splitlines() if ln.startswith("- ")] == [f"- msg {i}" for i in range(10)] * 2
+    assert texts["g"].startswith("# 2026-03-10 morning briefing (g)")
 
 
 def test_keyword_frequency_on_text_lists_keeps_spaces_and_case(spark):
