@@ -1,11 +1,12 @@
 """Order-independent document fingerprints that can be edited in place.
 
 A fingerprint is the sum of one wide vector per paragraph.  The vector of a
-paragraph holds the bits of its hash, one in each 16-bit lane; lanes are packed
-four to a long and added modulo 2**64.  So equal multisets of paragraphs have
-equal sums in any order, a paragraph is inserted by adding its vector and
-deleted by subtracting it, and the lanes of the difference of two fingerprints
-tell how many paragraphs differ.  Everything is a built-in column expression.
+paragraph holds the bits of its hash, one in each 32-bit lane; lanes are packed
+two to a long.  An array has fewer than 2**31 paragraphs, so no lane fills up
+and no sum passes the largest long.  Equal multisets of paragraphs have equal
+sums in any order, a paragraph is inserted by adding its vector and deleted by
+subtracting it, and the lanes of the difference of two fingerprints tell how
+many paragraphs differ.  Everything is a built-in column expression.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-LANE = 0x0001000100010001       # the lowest bit of each of the four lanes of a long
+LANE = 0x0000000100000001       # the lowest bit of each of the two lanes of a long
 HASHES = 2                      # 64 lanes for each
 LANES = 64 * HASHES
 
@@ -32,12 +33,12 @@ def paragraph_hashes(text: Column) -> Column:
 
 
 def multiset_sum(hashes: Column) -> Column:
-    """Sum of the paragraphs' vectors: 16 longs for each hash, and the number of paragraphs."""
+    """Sum of the paragraphs' vectors: 32 longs for each hash, and the number of paragraphs."""
     def lanes(name: str, bit: int) -> Column:
         return F.aggregate(hashes, F.lit(0).cast("long"), lambda total, p: total + F.shiftrightunsigned(
             p[name], bit).bitwiseAND(F.lit(LANE)))
 
-    return F.array(*(lanes(f"h{i}", bit) for i in range(HASHES) for bit in range(16)), F.size(hashes).cast("long"))
+    return F.array(*(lanes(f"h{i}", bit) for i in range(HASHES) for bit in range(32)), F.size(hashes).cast("long"))
 
 
 def inserted(total: Column, added: Column) -> Column:
@@ -63,12 +64,12 @@ def likeness(a: Column, b: Column) -> Column:
     squares do the same for a text with itself.
     """
     def lane(x: Column, i: int, many: Column) -> Column:
-        return 2 * F.shiftrightunsigned(x, 16 * i).bitwiseAND(F.lit(0xFFFF)).cast("double") - many
+        return 2 * F.shiftrightunsigned(x, 32 * i).bitwiseAND(F.lit(0xFFFFFFFF)).cast("double") - many
 
     def products(x: Column, y: Column) -> Column:
         m, n = F.element_at(x, -1), F.element_at(y, -1)
-        each = F.zip_with(F.slice(x, 1, LANES // 4), F.slice(y, 1, LANES // 4), lambda p, q: sum(
-            (lane(p, i, m) * lane(q, i, n) for i in range(1, 4)), lane(p, 0, m) * lane(q, 0, n)))
+        each = F.zip_with(F.slice(x, 1, LANES // 2), F.slice(y, 1, LANES // 2), lambda p, q:
+                          lane(p, 0, m) * lane(q, 0, n) + lane(p, 1, m) * lane(q, 1, n))
         return F.aggregate(each, F.lit(0.0), lambda total, v: total + v)
 
     near = 2 * products(a, b) / (products(a, a) + products(b, b))

@@ -167,6 +167,14 @@ def test_fingerprints_are_edited_in_place(spark):
     assert got[:3] == (True, True, True) and 0.5 < got[3] < 1
 
 
+def test_fingerprints_of_very_many_equal_lines(spark):
+    rows = spark.createDataFrame([("x\n" * 100_000, "x\n" * 50_000)], "a string, b string")
+    hashes = rows.select(*(paragraph_hashes(F.col(c)).alias(c) for c in "ab"))
+    sums = hashes.select(*(multiset_sum(F.col(c)).alias(c) for c in "ab"))
+    got = sums.select(deleted(F.col("a"), F.col("b")) == F.col("b"), likeness(F.col("a"), F.col("b"))).first()
+    assert got[0] and got[1] == pytest.approx(0.8)      # 2ab / (aa + bb)
+
+
 def test_page_text(spark):
     page = ("<html><body><header>Site</header><nav><a href=/>Home</a></nav><div class='post-{i}'><h1>Title {i}</h1>"
             "<p>First &amp; <b>bold</b>\n text<p>Second</div><div class=comments><p>Nice!</div><footer>End</footer>")
