@@ -47,21 +47,29 @@ _PARTS = re.compile(r"[a-z]+|[A-Z][a-z]*")
 
 
 class _Element:
-    __slots__ = ("tag", "path", "parent", "dropped", "size")
+    __slots__ = ("tag", "path", "parent", "dropped", "named", "size")
 
-    def __init__(self, tag: str, path: str, parent: _Element | None, dropped: bool) -> None:
+    def __init__(self, tag: str, path: str, parent: _Element | None, dropped: bool, named: bool = False) -> None:
         self.tag, self.path, self.parent, self.dropped, self.size = tag, path, parent, dropped, 0
+        self.named = named      # like boilerplate; what it holds decides
+
+    def line(self) -> Iterator[_Element]:
+        """The element and all that hold it, from the inside out."""
+        at = self
+        while at:
+            yield at
+            at = at.parent
 
 
 def _opened(tag: str, attributes: str, parent: _Element | None) -> _Element:
-    path, dropped = tag, tag in BOILERPLATE
+    path, dropped, named = tag, tag in BOILERPLATE, False
     if attributes.strip():
         for name, value in _NAMES.findall(attributes):
             name, value = name.lower(), value.strip("\"'")
             if name == "class":
                 path += "".join("." + re.sub(r"\d+", "", c) for c in value.split())
             if name in ("class", "id", "role"):
-                dropped |= any(part.lower() in BOILERPLATE_NAMES for part in _PARTS.findall(value))
+                named |= any(part.lower() in BOILERPLATE_NAMES for part in _PARTS.findall(value))
             dropped |= name == "hidden" or name == "style" and "display:none" in value.replace(" ", "").lower()
     if tag == "header":     # a page's own; that of an article holds its title
         above = parent
@@ -69,8 +77,27 @@ def _opened(tag: str, attributes: str, parent: _Element | None) -> _Element:
             above = above.parent
         dropped |= above is None
     if tag in ("html", "body"):
-        dropped = False
-    return _Element(tag, f"{parent.path}>{path}" if parent else path, parent, dropped or bool(parent and parent.dropped))
+        dropped = named = False
+    return _Element(tag, f"{parent.path}>{path}" if parent else path, parent,
+                    dropped or bool(parent and parent.dropped), named)
+
+
+def _without_named(blocks: list[tuple[_Element, str]]) -> list[tuple[_Element, str]]:
+    """Leave out elements named like boilerplate, but not those that wrap the article or most of its text.
+
+    Page wrappers have such names too, as in ``class="content with-sidebar"``.
+    """
+    size: dict[_Element, int] = {}
+    for element, text in blocks:
+        for above in element.line():
+            size[above] = size.get(above, 0) + len(text)
+    if not any(e.named for e in size):
+        return blocks
+    # The largest article, else the main element, else the page.
+    core = max(size, key=lambda e: (e.tag == "article" and not e.named, e.tag == "main", size[e]))
+    around = set(core.line())
+    left_out = {e for e in size if e.named and e not in around and not (core in e.line() and 2 * size[e] > size[core])}
+    return [(e, t) for e, t in blocks if left_out.isdisjoint(e.line())]
 
 
 def text_blocks(html: str) -> list[tuple[_Element, str]]:
@@ -122,7 +149,7 @@ def text_blocks(html: str) -> list[tuple[_Element, str]]:
         owner = owner if line else at
         line.append(html[end:])
     close_block()
-    return blocks
+    return _without_named(blocks)
 
 
 def main_path(blocks: list[tuple[_Element, str]]) -> tuple[str, int]:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from llm import repeats, simhash
 from llm.components import component_roots
 from llm.fingerprints import deleted, inserted, likeness, multiset_sum, paragraph_hashes
-from llm.html_text import extract_text
+from llm.html_text import extract_text, main_path, text_blocks, text_under
 from llm.mixing import fit_rates
 from llm.packing import pack_documents
 from llm.sharding import rebalance, shard_records
@@ -183,6 +183,18 @@ def test_page_text(spark):
     assert got[1] == "Title 1\nFirst & bold text\nSecond" and got[9] == got[10] == ""
 
 
+@pytest.mark.parametrize("page", [
+    "<div class='content with-sidebar'><article><h1>Title</h1><p>Lead</p>{}</article><div class=sidebar>More</div></div>",
+    "<div class='no-sidebar'><h1>Title</h1><p>Lead</p>{}</div><div class=sidebar>More</div>",
+    "<article><div class='text with-ads'><h1>Title</h1><p>Lead</p>{}<div class=ads>Buy</div></div></article>",
+])
+def test_page_text_is_whole(page):
+    body = [f"Paragraph {i} of the text" for i in range(20)]
+    html = f"<html><body><nav>Home</nav>{page.format(''.join(f'<p>{x}</p>' for x in body))}<div class=comments><p>Nice!</div>"
+    blocks = text_blocks(html)
+    assert text_under(blocks, main_path(text_blocks(html))[0]).split("\n") == ["Title", "Lead", *body]
+
+
 def test_lists_count_as_of_the_fetch(spark):
     entries = spark.sql("""SELECT * FROM VALUES ('bad.org', 'spam', timestamp'2025-01-02', true),
         ('bad.org', 'spam', timestamp'2025-01-05', false), ('ok.org/x/', 'adult', timestamp'2025-01-01', true)
