@@ -1,7 +1,8 @@
 """Main text of web pages by paths that the pages of a host agree on.
 
 Each page is scored first: its main container is the smallest element that holds
-nearly all of its running text.  The container's path (tags and classes without
+nearly all of its running text, with the article around it and the headings and
+paragraphs beside it.  The container's path (tags and classes without
 digits) is a vote for its host.  Pages are then read again, and their text is
 taken from the path that won on their host, so a page on which the score went
 wrong is put right by its neighbours.
@@ -37,6 +38,7 @@ CLOSES_P = frozenset("address article aside blockquote details div dl fieldset f
 # A start of these ends an open element of the same kind within its list, row or table.
 SIBLINGS = {"li": ("ul", "ol", "menu"), "dt": ("dl",), "dd": ("dl",), "option": ("select",),
             "tr": ("table",), "td": ("tr", "table"), "th": ("tr", "table")}
+HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
 NEARLY_ALL = 0.85
 
 _TOKEN = re.compile(
@@ -153,7 +155,12 @@ def text_blocks(html: str) -> list[tuple[_Element, str]]:
 
 
 def main_path(blocks: list[tuple[_Element, str]]) -> tuple[str, int]:
-    """Path of the smallest element that holds nearly all text, and the length of its text."""
+    """Path of the element that holds the main text, and the length of its text.
+
+    The smallest element with nearly all text may leave out a title and a lead.
+    So the article or main element around it counts, or else the smallest
+    element that also holds the headings and paragraphs beside it.
+    """
     total = 0
     for element, text in blocks:
         total += len(text)
@@ -165,11 +172,16 @@ def main_path(blocks: list[tuple[_Element, str]]) -> tuple[str, int]:
         while element and element.size < NEARLY_ALL * total:
             element = element.parent
         # Containers, not single paragraphs: a path that the host's other pages share.
-        while element and element.tag in ("p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "td", "tr", "tbody"):
+        while element and element.tag in ("p", *HEADINGS, "li", "td", "tr", "tbody"):
             element = element.parent
         if element and element.path.count(">") > depth:
             best, depth = element, element.path.count(">")
-    return (best.path, best.size) if best else ("", 0)
+    if not best:
+        return "", 0
+    beside = {element.parent for element, _ in blocks if element.tag in ("p", *HEADINGS)}
+    around = [e for e in best.line() if e.tag in ("article", "main")] or [e for e in best.line() if e in beside]
+    best = around[-1] if around else best
+    return best.path, best.size
 
 
 def text_under(blocks: list[tuple[_Element, str]], path: str | None) -> str:

@@ -184,9 +184,11 @@ def test_page_text(spark):
 
 
 @pytest.mark.parametrize("page", [
+    "<article><h1>Title</h1><p>Lead</p><div class='entry-content'>{}</div></article>",
+    "<div class=post><h1>Title</h1><p>Lead</p><div class='entry'>{}</div></div>",
     "<div class='content with-sidebar'><article><h1>Title</h1><p>Lead</p>{}</article><div class=sidebar>More</div></div>",
     "<div class='no-sidebar'><h1>Title</h1><p>Lead</p>{}</div><div class=sidebar>More</div>",
-    "<article><div class='text with-ads'><h1>Title</h1><p>Lead</p>{}<div class=ads>Buy</div></div></article>",
+    "<article><h1>Title</h1><p>Lead</p><div class='text with-ads'>{}<div class=ads>Buy</div></div></article>",
 ])
 def test_page_text_is_whole(page):
     body = [f"Paragraph {i} of the text" for i in range(20)]
