@@ -34,10 +34,12 @@ def validity(entries: DataFrame) -> DataFrame:
     ``entries`` has ``pattern``, ``category``, ``changed_at`` and ``listed``: from
     then on the pattern is (true) or is not (false or null) on the list of that
     category.  Of several changes at one time, one that lists it counts.  An
-    interval includes its start, not its end; the last one has no end.
+    interval includes its start, not its end; the last one has no end.  Hosts
+    are compared in lower case, paths as they are.
     """
+    pattern = F.concat(F.lower(F.substring_index("pattern", "/", 1)), F.regexp_extract("pattern", "(?s)/.*", 0))
     changes = (entries.where("pattern is not null and changed_at is not null")
-               .groupBy(F.lower("pattern").alias("pattern"), "category", "changed_at")
+               .groupBy(pattern.alias("pattern"), "category", "changed_at")
                .agg(F.coalesce(F.max("listed"), F.lit(False)).alias("listed")))
     order = Window.partitionBy("pattern", "category").orderBy("changed_at")
     return (changes.withColumn("valid_to", F.lead("changed_at").over(order)).where("listed")

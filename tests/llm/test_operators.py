@@ -197,6 +197,14 @@ def test_page_text_is_whole(page):
     assert text_under(blocks, main_path(text_blocks(html))[0]).split("\n") == ["Title", "Lead", *body]
 
 
+def test_list_entries_keep_the_case_of_paths(spark):
+    entries = spark.sql("""SELECT * FROM VALUES ('A.org/Spam/', 'spam', timestamp'2025-01-01', true)
+        AS t(pattern, category, changed_at, listed)""")
+    captures = spark.sql("""SELECT * FROM VALUES (1, 'http://a.Org/Spam/X', timestamp'2025-01-02'),
+        (2, 'http://a.org/spam/X', timestamp'2025-01-02') AS t(id, url, fetched_at)""")
+    assert sorted((r.id, r.blocked) for r in judge_captures(captures, entries).collect()) == [(1, True), (2, False)]
+
+
 def test_lists_count_as_of_the_fetch(spark):
     entries = spark.sql("""SELECT * FROM VALUES ('bad.org', 'spam', timestamp'2025-01-02', true),
         ('bad.org', 'spam', timestamp'2025-01-05', false), ('ok.org/x/', 'adult', timestamp'2025-01-01', true)
