@@ -13,8 +13,9 @@ Three steps keep the work in proportion to the text:
    place where neighbouring suffixes share exactly ``l`` bytes.  It stops at
    ``length``; suffixes not told apart by then share at least ``length`` bytes.
 
-An anchor with very many occurrences is split further by the text that all
-windows of a narrow range share, so no block grows with the corpus.
+Stretches of an anchor with very many occurrences go to no block.  Their windows
+are counted one by one, by a 128-bit hash of all their bytes, so no task grows
+with the number of texts that share a passage.
 """
 
 from __future__ import annotations
@@ -34,8 +35,7 @@ GRAM = 48            # bytes of an anchor's gram
 PIECE = 1 << 23      # windows of one text looked at in one go
 BLOCK = 60_000       # suffixes after which a block is closed
 HEAD = 8             # symbols that the sort compares for the first levels of the expansion
-HOT = 4096           # occurrences from which an anchor's windows are split further
-NARROW = 16          # windows in one part of a split stretch
+HOT = 4096           # occurrences from which an anchor's windows are counted one by one
 
 
 def gram_hashes(data: np.ndarray, size: int) -> np.ndarray:
@@ -223,17 +223,17 @@ class _Block:
     def __init__(self) -> None:
         self.texts: dict[bytes, int] = {}
         self.twice: list[int] = []
-        self.members: list[tuple[int, int, int]] = []    # text, id, first window in its stretch
+        self.members: list[tuple[int, int]] = []    # text, id
         self.size = 0
 
-    def add(self, content_id: int, shift: int, data: bytes) -> None:
+    def add(self, content_id: int, twice: int, data: bytes) -> None:
         at = self.texts.setdefault(data, len(self.twice))
         if at == len(self.twice):
-            self.twice.append(shift & 1)
+            self.twice.append(twice)
             self.size += len(data) + 1
         else:
             self.twice[at] = 1
-        self.members.append((at, content_id, shift >> 1))
+        self.members.append((at, content_id))
 
     def runs(self, length: int) -> pa.RecordBatch:
         """Runs of repeated windows: stretch id, first and last window."""
@@ -247,12 +247,11 @@ class _Block:
         owner = np.searchsorted(ends, low, side="right")
         start = (ends - sizes)[owner]
         # Each member gets the runs of its text.
-        member, ids, shift = (np.array(x, np.int64) for x in zip(*self.members))
+        member, ids = (np.array(x, np.int64) for x in zip(*self.members))
         first, last = np.searchsorted(owner, member), np.searchsorted(owner, member, side="right")
         many = last - first
         run = np.arange(many.sum()) + np.repeat(first - (np.cumsum(many) - many), many)
-        ids, shift = np.repeat(ids, many), np.repeat(shift, many)
-        columns = ids, (low - start)[run] + shift, (high - start)[run] + shift
+        columns = np.repeat(ids, many), (low - start)[run], (high - start)[run]
         return pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["_id", "_low", "_high"])
 
 
@@ -260,7 +259,9 @@ def _match_rows(length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block, group = _Block(), None
         for batch in batches:
-            for own, *row in zip(*(batch.column(c).to_pylist() for c in ("_group", "_id", "_shift", "_bytes"))):
+            for own, hot, *row in zip(*(batch.column(c).to_pylist() for c in ("_group", "_hot", "_id", "_twice", "_bytes"))):
+                if hot:
+                    continue
                 if block.size >= BLOCK and own != group:
                     yield block.runs(length)
                     block = _Block()
@@ -272,43 +273,63 @@ def _match_rows(length: int):
 
 
 def _content_rows(length: int, gram: int):
-    """Bytes of the stretches that a text stands for, each under the group it is compared in."""
+    """Bytes of the stretches that a text stands for, each under the group it is compared in.
+
+    Hot ones are compared in no group; their ids spread them evenly.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            out: list[list] = [[], [], [], []]
+            out: list[list] = [[], [], [], [], []]
             held = 0
             wanted = zip(batch.column("_places").to_pylist(), batch.column("_ids").to_pylist(),
                          batch.column("_copies").to_pylist())
             for data, (places, ids, copies) in zip(texts(batch, "_text"), wanted):
-                first, count, offset, hot = _unpack(np.array(places, np.int64))
                 raw = data.tobytes()
-                for a, n, off, split, i, twice in zip(*(x.tolist() for x in (first, count, offset, hot)), ids, copies):
-                    # Parts end at multiples of NARROW before the anchor, so equal windows fall in the same part.
-                    cuts = [0, n]
-                    if split:
-                        cuts = [0, *range((off % NARROW) + 1, n, NARROW), n]
-                    for low, high in zip(cuts[:-1], cuts[1:]):
-                        if split:
-                            right = off - low - (off - low) % NARROW
-                            shared = raw[a + off - right:a + off - right - NARROW + 1 + length]
-                        else:
-                            right, shared = 0, raw[a + off:a + off + gram]
-                        out[0].append(xxhash.xxh3_64_intdigest(shared, right) - (1 << 63))
-                        out[1].append(i)
-                        out[2].append(2 * low + twice)
-                        out[3].append(raw[a + low:a + high + length - 1])
-                        held += high - low + length
+                for a, n, off, hot, i, twice in zip(*(x.tolist() for x in _unpack(np.array(places, np.int64))), ids, copies):
+                    group = i if hot else xxhash.xxh3_64_intdigest(raw[a + off:a + off + gram]) - (1 << 63)
+                    for column, value in zip(out, (group, hot, i, twice, raw[a:a + n + length - 1])):
+                        column.append(value)
+                    held += n + length
                 if held > 1 << 24:
                     yield _contents(out)
-                    out, held = [[], [], [], []], 0
+                    out, held = [[], [], [], [], []], 0
             if out[0]:
                 yield _contents(out)
     return run
 
 
 def _contents(out):
-    kinds = (pa.int64(), pa.int64(), pa.int64(), pa.binary())
-    return pa.RecordBatch.from_arrays([pa.array(x, k) for x, k in zip(out, kinds)], ["_group", "_id", "_shift", "_bytes"])
+    kinds = (pa.int64(), pa.bool_(), pa.int64(), pa.int32(), pa.binary())
+    return pa.RecordBatch.from_arrays([pa.array(x, k) for x, k in zip(out, kinds)],
+                                      ["_group", "_hot", "_id", "_twice", "_bytes"])
+
+
+def _window_rows(length: int):
+    """A hash of each window of the hot stretches, with its place there and how often it counts."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for at in range(0, len(whole), 1000):
+                batch = whole.slice(at, 1000)
+                rows = [(xxhash.xxh3_128_digest(data[w:w + length]), i, w, 1 + twice)
+                        for hot, i, twice, data in zip(*(batch.column(c).to_pylist() for c in ("_hot", "_id", "_twice", "_bytes")))
+                        if hot for w in range(len(data) - length + 1)]
+                if rows:
+                    kinds = (pa.binary(), pa.int64(), pa.int64(), pa.int64())
+                    yield pa.RecordBatch.from_arrays([pa.array(x, k) for x, k in zip(zip(*rows), kinds)],
+                                                     ["_window", "_id", "_at", "_times"])
+    return run
+
+
+def _joined_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Runs of neighbouring windows: stretch id, first and last window."""
+    for batch in batches:
+        rows = []
+        for i, places in zip(batch.column("_id").to_pylist(), batch.column("_windows").to_pylist()):
+            at = np.sort(np.array(places, np.int64))
+            gap = np.flatnonzero(np.diff(at) > 1)
+            rows += [(i, low, high) for low, high in zip(at[[0, *gap + 1]].tolist(), at[[*gap, -1]].tolist())]
+        if rows:
+            yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*rows)], ["_id", "_low", "_high"])
 
 
 def repeated_runs(docs: DataFrame, length: int, gram: int) -> DataFrame:
@@ -326,9 +347,15 @@ def repeated_runs(docs: DataFrame, length: int, gram: int) -> DataFrame:
         F.collect_list("_at._place").alias("_places"), F.collect_list("_id").alias("_ids"),
         F.collect_list("_copies").alias("_copies"))
     contents = keyed.join(wanted, "_key").select("_text", "_places", "_ids", "_copies").mapInArrow(
-        _content_rows(length, gram), "_group long, _id long, _shift long, _bytes binary")
-    runs = (contents.repartition("_group").sortWithinPartitions("_group")
-            .mapInArrow(_match_rows(length), "_id long, _low long, _high long"))
+        _content_rows(length, gram), "_group long, _hot boolean, _id long, _twice int, _bytes binary").repartition("_group")
+    runs = contents.sortWithinPartitions("_group").mapInArrow(_match_rows(length), "_id long, _low long, _high long")
+    if not repeated.where("_many = 1").isEmpty():
+        windows = contents.mapInArrow(_window_rows(length), "_window binary, _id long, _at long, _times long")
+        # Dealt anew, so that the join shuffles both sides and Spark can split a very common window.
+        common = (windows.groupBy("_window").agg(F.sum("_times").alias("_times")).where("_times > 1")
+                  .select("_window").repartition(F.xxhash64("_window")))
+        runs = runs.union(windows.join(common, "_window").groupBy("_id").agg(F.collect_list("_at").alias("_windows"))
+                          .mapInArrow(_joined_windows, "_id long, _low long, _high long"))
     first = F.shiftright("_place", 20)
     return (seen.join(runs, "_id")
             .groupBy("_key").agg(F.collect_set(F.struct((first + F.col("_low")).alias("low"),

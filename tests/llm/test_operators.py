@@ -6,6 +6,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -57,6 +58,18 @@ def test_repeated_strings(spark, docs, monkeypatch, hot):
                                for r in got) == expected
 
 
+def test_texts_that_share_a_passage_do_not_meet_in_one_group():
+    rng = random.Random(4)
+    passage = rng.randbytes(300)
+    texts = [rng.randbytes(200) + passage for _ in range(50)]
+    # 100 windows from 50 bytes before the passage on, with an anchor inside it; the last bit marks a common anchor.
+    place = (150 << 20) | (100 << 11) | (100 << 2) | 1
+    batch = pa.RecordBatch.from_pydict({"_text": texts, "_places": [[place]] * 50, "_ids": [[i] for i in range(50)],
+                                        "_copies": [[0]] * 50})
+    groups = collections.Counter(g for b in repeats._content_rows(200, 48)([batch]) for g in b.column("_group").to_pylist())
+    assert max(groups.values()) == 1
+
+
 @pytest.mark.parametrize("crowded", [256, 1])
 def test_near_links_join_what_brute_force_joins(spark, crowded):
     rng = random.Random(5)
