@@ -14,6 +14,7 @@ from llm.fingerprints import as_text, likeness, multiset_sum, paragraph_hashes
 from llm.html_text import extract_text
 from llm.mixing import mixing_rates
 from llm.packing import pack_documents
+from llm.pieces import decode_pieces, encode_pieces
 from llm.repeats import remove_repeats
 from llm.sharding import shard_records
 from llm.simhash import near_duplicates
@@ -127,3 +128,12 @@ def page_text(spark: SparkSession, base_dir: str) -> DataFrame:
     """The main text of each web page."""
     found = extract_text(read_table(spark, base_dir, "pages").select("page_id", "url", "html"))
     return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def piece_ids(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Number and digest of each document's SentencePiece ids, and a digest of the text read back from them."""
+    encoded = encode_pieces(read_table(spark, base_dir, "documents").select("doc_id", "text"))
+    ids = F.array_join(F.col("ids").cast("array<string>"), ",")
+    return decode_pieces(encoded).select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                                         F.sha2(ids.cast("binary"), 256).alias("ids_sha256"),
+                                         F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"))
