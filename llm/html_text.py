@@ -22,12 +22,12 @@ from pyspark.sql import types as T
 from opslog.session import work_dir
 
 # Elements whose content is no text of the page, and elements without content.
-SKIPPED = "script|style|noscript|template|textarea|select|svg|iframe|object|title|button"
+SKIPPED = "script style noscript template textarea select svg iframe object title button".split()
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements that stand within a line of text.
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span "
                    "strike strong sub sup time tt u var br img wbr".split())
-BOILERPLATE = frozenset("nav footer aside form menu dialog".split())
+BOILERPLATE = frozenset("nav footer aside menu dialog".split())
 # Words in a class or id that name menus, notices, adverts, sidebars and reader comments.
 BOILERPLATE_NAMES = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus "
@@ -41,9 +41,11 @@ SIBLINGS = {"li": ("ul", "ol", "menu"), "dt": ("dl",), "dd": ("dl",), "option":
 HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
 NEARLY_ALL = 0.85
 
+# A comment, a declaration or a tag; a tag that isn't closed ends at the next one.
 _TOKEN = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({SKIPPED})\b[^>]*>.*?(?:</\1\s*>|\Z)|<[!?][^>]*>|"
-    r"""<(/?)([a-z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^"'>])*|[^>]*)>""", re.S | re.I)
+    r"<!--.*?(?:-->|\Z)|<[!?][^<>]*>|"
+    r"""<(/?)([a-z][^\s/<>]*)((?:"[^"]*"|'[^']*'|[^"'<>])*+|[^<>]*)>""", re.S | re.I)
+_ENDS = {tag: re.compile(rf"</{tag}\s*>", re.I) for tag in SKIPPED}
 _NAMES = re.compile(r"""\b(class|id|role|style|hidden)\b(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""", re.I)
 _PARTS = re.compile(r"[a-z]+|[A-Z][a-z]*")
 
@@ -64,7 +66,7 @@ class _Element:
 
 
 def _opened(tag: str, attributes: str, parent: _Element | None) -> _Element:
-    path, dropped, named = tag, tag in BOILERPLATE, False
+    path, dropped, named = tag, tag in BOILERPLATE, tag == "form"     # some pages stand in one form
     if attributes.strip():
         for name, value in _NAMES.findall(attributes):
             name, value = name.lower(), value.strip("\"'")
@@ -115,14 +117,21 @@ def text_blocks(html: str) -> list[tuple[_Element, str]]:
             blocks.append((owner, text))
         line.clear()
 
-    for token in _TOKEN.finditer(html):
+    unclosed: set[str] = set()
+    while token := _TOKEN.search(html, end):
         if token.start() > end and not at.dropped:
             if not line:
                 owner = at
             line.append(html[end:token.start()])
         end = token.end()
-        closing, tag = token[2], (token[3] or "").lower()
-        if not tag:
+        closing, tag = token[1], (token[2] or "").lower()
+        if tag in _ENDS and not closing and tag not in unclosed:
+            close = _ENDS[tag].search(html, end)
+            if close or tag in ("script", "style"):
+                end = close.end() if close else len(html)
+            else:
+                unclosed.add(tag)
+        if not tag or tag in _ENDS:
             continue
         if tag in INLINE:
             if tag == "br":
@@ -146,7 +155,7 @@ def text_blocks(html: str) -> list[tuple[_Element, str]]:
                 above = above.parent
             at = above.parent if above.tag == tag else at
         if tag not in EMPTY:
-            at = _opened(tag, token[4] or "", at)
+            at = _opened(tag, token[3] or "", at)
     if end < len(html) and not at.dropped:
         owner = owner if line else at
         line.append(html[end:])
@@ -185,12 +194,16 @@ def main_path(blocks: list[tuple[_Element, str]]) -> tuple[str, int]:
 
 
 def text_under(blocks: list[tuple[_Element, str]], path: str | None) -> str:
-    """Blocks under the elements with ``path``; without any, those of the page's own main container."""
+    """Blocks under the elements with ``path``, if these hold most of what the page's own main container holds.
+
+    Else those of that container: the page's article stands elsewhere than on the host's other pages.
+    """
     def within(wanted: str) -> list[str]:
         return [t for e, t in blocks if e.path == wanted or e.path.startswith(wanted + ">")]
 
+    own, size = main_path(blocks)
     found = within(path) if path else []
-    return "\n".join(found or within(main_path(blocks)[0]))
+    return "\n".join(found if found and 2 * sum(map(len, found)) > size else within(own))
 
 
 @F.pandas_udf(T.StructType().add("path", "string").add("size", "long"))

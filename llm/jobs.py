@@ -7,7 +7,7 @@ can be compared and joined without moving texts.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from llm.fingerprints import as_text, likeness, multiset_sum, paragraph_hashes
@@ -107,7 +107,10 @@ def edited_fingerprints(spark: SparkSession, base_dir: str) -> DataFrame:
         ranked.select("rank", "_key"), "rank").select("_key", "_to", "doc_id", "_half")
     # Both joins read the same two columns by the same key, so texts are shuffled once.
     texts = rows.select("_key", "text")
-    following = (texts.join(pairs, "_key").withColumn("_hashes", paragraph_hashes(F.col("text")))
+    # Repeated rows have one key; the document before them is followed by one of them.
+    copy = F.row_number().over(Window.partitionBy("_key").orderBy("_to"))
+    following = (texts.join(pairs, "_key").withColumn("_copy", copy).where("_copy = 1")
+                 .withColumn("_hashes", paragraph_hashes(F.col("text")))
                  .select(F.col("_to").alias("_key"), "doc_id", "_half",
                          F.substring("text", F.lit(1), F.col("_half")).alias("_head"),
                          multiset_sum(F.col("_hashes")).alias("_next")))

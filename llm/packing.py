@@ -12,6 +12,7 @@ import os
 import zlib
 from collections.abc import Iterator
 from functools import cache
+from unicodedata import normalize
 
 import numpy as np
 import pandas as pd
@@ -23,7 +24,7 @@ from llm.hashing import texts
 from opslog.session import checkpoint_root
 
 GROUP = 50_000      # pieces packed by one task, about
-KEPT = 1_500_000    # words whose ids a worker remembers
+KEPT = 300_000      # new words after which a worker forgets those not met since as many words ago
 
 
 class WordTokenizer:
@@ -40,6 +41,7 @@ class WordTokenizer:
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[bytes, bytes] = {}     # whole words
         self.parts: dict[bytes, bytes] = {}     # their letters, and the signs behind them
+        self.older: tuple[dict, dict] = {}, {}  # both, as they were before the last KEPT words
 
     def ids(self, data: bytes) -> bytes:
         own = data.split()
@@ -48,10 +50,15 @@ class WordTokenizer:
         except KeyError:
             pass
         if len(self.known) > KEPT:
-            self.known.clear()
-            self.parts.clear()
-        split = {w: _letters_and_signs(w) for w in dict.fromkeys(own) if w not in self.known}
-        self._learn([p for p in dict.fromkeys(x for pair in split.values() for x in pair) if p and p not in self.parts])
+            self.older = self.known, self.parts
+            self.known, self.parts = {}, {}
+        known, parts = self.older
+        new = [w for w in dict.fromkeys(own) if w not in self.known]
+        self.known.update((w, known[w]) for w in new if w in known)
+        split = {w: _letters_and_signs(w) for w in new if w not in known}
+        new = [p for p in dict.fromkeys(x for pair in split.values() for x in pair) if p and p not in self.parts]
+        self.parts.update((p, parts[p]) for p in new if p in parts)
+        self._learn([p for p in new if p not in parts])
         for word, (letters, signs) in split.items():
             self.known[word] = self.parts[letters] + (self.parts[signs] if signs else b"")
         return b"".join(map(self.known.__getitem__, own))
@@ -76,7 +83,8 @@ def _letters_and_signs(word: bytes) -> tuple[bytes, bytes]:
     letters = word.rstrip(b"!#$%&)*,.:;?")
     if letters.isalpha():
         return letters.lower(), word[len(letters):]
-    if letters and len(letters) < len(word) and letters.decode().isalpha():
+    # As the tokenizer sees them: some letters end in a combining mark in lower case, which joins the signs.
+    if letters and len(letters) < len(word) and normalize("NFC", letters.decode()).lower().isalpha():
         return letters, word[len(letters):]
     return word, b""
 

@@ -18,7 +18,6 @@ from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,7 +28,8 @@ from opslog.session import work_dir
 MARK = "▁"
 TABLE = 1 << 18         # words in the table, at most
 LONGEST = 64            # characters of a word in the table, at most
-HELD = 1 << 19          # distinct words that a task holds at once, about
+HELD = 1 << 18          # distinct words that a task counts at once, about
+RARE = 1 << 17          # words beside the table that a task remembers
 
 # A marked word: white space before it, of which the first marker is left out here, and its other characters.
 _marked_words = re.compile(" ( *[^ ]*)").findall
@@ -136,7 +136,7 @@ def encode_pieces(docs: DataFrame, model: str | None = None, text: str = "text",
                     own.update(zip(new, segment(piece_model(path), new)))
                     found.append(b"".join(map(own.__getitem__, words)))
                     held += sum(map(len, new))
-                    if len(own) > table + HELD or held > 1 << 24:
+                    if len(own) > len(known.value) + RARE or held > 1 << 24:
                         own, held = dict(known.value), 0
                 ends = np.cumsum([0, *(len(x) // 4 for x in found)])
                 ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(found), np.int32)))
@@ -150,11 +150,13 @@ def decode_pieces(rows: DataFrame, model: str | None = None, ids: str = "ids", t
     """Add ``text``, which the library reads from each row's whole ``ids``; null ids give an empty text."""
     path = model or default_model()
 
-    @F.pandas_udf("string")
-    def read(columns: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("string")
+    def read(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         decode = piece_model(path).decode
         for column in columns:
-            yield pd.Series([decode(x.tolist()) if x is not None and len(x) else "" for x in column], dtype=object)
+            ends = column.offsets.to_numpy()
+            every = column.values.to_numpy()
+            yield pa.array([decode(every[a:b].tolist()) if b > a else "" for a, b in zip(ends[:-1], ends[1:])], pa.string())
 
     return rows.withColumn(text, read(F.col(ids)))
 

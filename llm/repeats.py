@@ -13,9 +13,12 @@ Three steps keep the work in proportion to the text:
    place where neighbouring suffixes share exactly ``l`` bytes.  It stops at
    ``length``; suffixes not told apart by then share at least ``length`` bytes.
 
-Stretches of an anchor with very many occurrences go to no block.  Their windows
-are counted one by one, by a 128-bit hash of all their bytes, so no task grows
-with the number of texts that share a passage.
+Stretches of an anchor with very many occurrences go to no block, so no task
+grows with the number of texts that share a passage.  Their windows are compared
+by counting hashes, range by range: of the windows that hold the anchor at
+neighbouring places, none repeats if the bytes they all share occur once, and all
+do if the bytes that they cover together occur again.  Only the other ranges, as
+at the edge of a passage, are cut into smaller ones.
 """
 
 from __future__ import annotations
@@ -29,13 +32,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from llm.hashing import BASE, MASK, U, mix, spans, texts
-from opslog.session import checkpoint_root
+from opslog.session import checkpoint_root, work_dir
 
 GRAM = 48            # bytes of an anchor's gram
 PIECE = 1 << 23      # windows of one text looked at in one go
 BLOCK = 60_000       # suffixes after which a block is closed
 HEAD = 8             # symbols that the sort compares for the first levels of the expansion
-HOT = 4096           # occurrences from which an anchor's windows are counted one by one
+HOT = 4096           # occurrences from which an anchor's windows are compared by counting
+WIDTHS = (32, 8, 1)  # windows in a range that is counted, from the first step to the last
 
 
 def gram_hashes(data: np.ndarray, size: int) -> np.ndarray:
@@ -72,11 +76,20 @@ def stretches(data: np.ndarray, length: int, gram: int) -> tuple[np.ndarray, ...
     for at in range(0, len(data) - length + 1, PIECE):
         hashes = gram_hashes(data[at:at + PIECE + length - 1], gram)
         places = np.arange(len(hashes), dtype=U)
-        least = sliding_min((hashes & U(~0xFFFFFF & MASK)) | places, reach)
-        first = np.flatnonzero(np.concatenate(([True], least[1:] != least[:-1])))
-        anchor = (least[first] & U(0xFFFFFF)).astype(np.int64)
-        count = np.diff(first, append=len(least))
-        found.append((hashes[anchor], first + at, count, anchor - first))
+        # The last of the smallest grams of each window.
+        least = sliding_min((hashes & U(~0xFFFFFF & MASK)) | (U(0xFFFFFF) - places), reach)
+        last = (U(0xFFFFFF) - (least & U(0xFFFFFF))).astype(np.int64)
+        first = np.flatnonzero(np.concatenate(([True], least[1:] >> U(24) != least[:-1] >> U(24))))
+        # An anchor is kept while it is in the window; an equal gram takes over only then.
+        starts, now, end = [first], first, np.append(first[1:], len(least))
+        while len(now):
+            later = last[now] + 1
+            now, end = later[later < end], end[later < end]
+            starts.append(now)
+        first = np.sort(np.concatenate(starts))
+        end = np.append(first[1:], len(least))
+        anchor = last[first]
+        found.append((hashes[anchor], first + at, end - first, anchor - first))
     if not found:
         return np.zeros(0, U), *(np.zeros(0, np.int64) for _ in range(3))
     return tuple(np.concatenate(x) for x in zip(*found))
@@ -279,7 +292,7 @@ def _content_rows(length: int, gram: int):
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            out: list[list] = [[], [], [], [], []]
+            out: list[list] = [[], [], [], [], [], []]
             held = 0
             wanted = zip(batch.column("_places").to_pylist(), batch.column("_ids").to_pylist(),
                          batch.column("_copies").to_pylist())
@@ -287,55 +300,83 @@ def _content_rows(length: int, gram: int):
                 raw = data.tobytes()
                 for a, n, off, hot, i, twice in zip(*(x.tolist() for x in _unpack(np.array(places, np.int64))), ids, copies):
                     group = i if hot else xxhash.xxh3_64_intdigest(raw[a + off:a + off + gram]) - (1 << 63)
-                    for column, value in zip(out, (group, hot, i, twice, raw[a:a + n + length - 1])):
+                    for column, value in zip(out, (group, hot, i, twice, off, raw[a:a + n + length - 1])):
                         column.append(value)
                     held += n + length
                 if held > 1 << 24:
                     yield _contents(out)
-                    out, held = [[], [], [], [], []], 0
+                    out, held = [[], [], [], [], [], []], 0
             if out[0]:
                 yield _contents(out)
     return run
 
 
 def _contents(out):
-    kinds = (pa.int64(), pa.bool_(), pa.int64(), pa.int32(), pa.binary())
+    kinds = (pa.int64(), pa.bool_(), pa.int64(), pa.int32(), pa.int32(), pa.binary())
     return pa.RecordBatch.from_arrays([pa.array(x, k) for x, k in zip(out, kinds)],
-                                      ["_group", "_hot", "_id", "_twice", "_bytes"])
+                                      ["_group", "_hot", "_id", "_twice", "_offset", "_bytes"])
 
 
-def _window_rows(length: int):
-    """A hash of each window of the hot stretches, with its place there and how often it counts."""
+def _range_rows(length: int, gram: int, width: int):
+    """Keys of ranges of windows: of the bytes that a range's windows share, and of those they cover together.
+
+    A range holds the windows whose anchor stands ``_range`` to ``_range + width - 1``
+    bytes behind their start.  ``_left`` are the wider ranges to look at; null means all.
+    """
+    def ranges(left: list[int] | None, before: int, low: int, high: int) -> list[int]:
+        first = range(low // width * width, high + 1, width)
+        return [j for j in first if left is None or any(r <= j < r + before for r in left)]
+
+    before = ([0, *WIDTHS])[WIDTHS.index(width)]
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for at in range(0, len(whole), 1000):
-                batch = whole.slice(at, 1000)
-                rows = [(xxhash.xxh3_128_digest(data[w:w + length]), i, w, 1 + twice)
-                        for hot, i, twice, data in zip(*(batch.column(c).to_pylist() for c in ("_hot", "_id", "_twice", "_bytes")))
-                        if hot for w in range(len(data) - length + 1)]
+                rows = []
+                for i, twice, off, data, left in zip(*(c.to_pylist() for c in whole.slice(at, 1000).columns)):
+                    own = data[off:off + gram]
+                    again = [p for p in (data.rfind(own, 0, off + gram - 1), data.find(own, off + 1)) if p >= 0]
+                    for j in ranges(left, before, off - (len(data) - length), off):
+                        far = min(j + width - 1, length - gram)
+                        low, high = off - far, off - j      # first and last window of the range
+                        # Where the anchor's gram stands twice, an equal window may name the other one.
+                        unclear = width > 1 and any(low <= p <= high + length - gram for p in again)
+                        shared = xxhash.xxh3_128_digest(data[high:low + length])
+                        rows.append((shared, i, j, low, high, width == 1, 2 if unclear else 1 + twice))
+                        if width > 1 and not unclear and low >= 0 and high + length <= len(data):
+                            rows.append((xxhash.xxh3_128_digest(data[low:high + length]), i, j, low, high, True, 1 + twice))
                 if rows:
-                    kinds = (pa.binary(), pa.int64(), pa.int64(), pa.int64())
+                    kinds = (pa.binary(), *[pa.int64()] * 4, pa.bool_(), pa.int64())
                     yield pa.RecordBatch.from_arrays([pa.array(x, k) for x, k in zip(zip(*rows), kinds)],
-                                                     ["_window", "_id", "_at", "_times"])
+                                                     ["_bytes_key", "_id", "_range", "_low", "_high", "_whole", "_times"])
     return run
 
 
-def _joined_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Runs of neighbouring windows: stretch id, first and last window."""
-    for batch in batches:
-        rows = []
-        for i, places in zip(batch.column("_id").to_pylist(), batch.column("_windows").to_pylist()):
-            at = np.sort(np.array(places, np.int64))
-            gap = np.flatnonzero(np.diff(at) > 1)
-            rows += [(i, low, high) for low, high in zip(at[[0, *gap + 1]].tolist(), at[[*gap, -1]].tolist())]
-        if rows:
-            yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*rows)], ["_id", "_low", "_high"])
+def _counted_runs(hot: DataFrame, length: int, gram: int) -> DataFrame:
+    """Runs of repeated windows of the stretches with common anchors: stretch id, first and last window."""
+    spark, runs = hot.sparkSession, None
+    rows = hot.withColumn("_left", F.lit(None).cast("array<bigint>"))
+    for width in WIDTHS:
+        at = work_dir(spark, "ranges")
+        rows.select("_id", "_twice", "_offset", "_bytes", "_left").mapInArrow(
+            _range_rows(length, gram, width), "_bytes_key binary, _id long, _range long, _low long, _high long, "
+                                              "_whole boolean, _times long").write.parquet(at)
+        keys = spark.read.parquet(at)
+        # Dealt anew, so that the join shuffles both sides and Spark can split a very common key.
+        common = (keys.groupBy("_bytes_key").agg(F.sum("_times").alias("_times")).where("_times > 1")
+                  .select("_bytes_key").repartition(F.xxhash64("_bytes_key")))
+        met = keys.join(common, "_bytes_key")
+        found = met.where("_whole").select("_id", "_low", "_high")
+        runs = found if runs is None else runs.union(found)
+        left = met.groupBy("_id", "_range").agg(F.max("_whole").alias("_whole")).where("not _whole")
+        rows = hot.join(left.groupBy("_id").agg(F.collect_list("_range").alias("_left")), "_id")
+    return runs
 
 
 def repeated_runs(docs: DataFrame, length: int, gram: int) -> DataFrame:
     """Runs of repeated windows of each ``_text``, by ``_key``: array of (first, last window)."""
     keyed = docs.select("_key", "_text")
-    anchors = keyed.select("_key", "_text").mapInArrow(_anchor_rows(length, gram, False), "_anchor long")
+    anchors = keyed.mapInArrow(_anchor_rows(length, gram, False), "_anchor long")
     repeated = (anchors.groupBy("_anchor").count().where("count > 1")
                 .select("_anchor", (F.col("count") > HOT).cast("long").alias("_many")).checkpoint())
     whole = keyed.mapInArrow(_anchor_rows(length, gram, True), "_anchor long, _id long, _key long, _place long")
@@ -346,16 +387,15 @@ def repeated_runs(docs: DataFrame, length: int, gram: int) -> DataFrame:
     wanted = distinct.groupBy("_at._key").agg(
         F.collect_list("_at._place").alias("_places"), F.collect_list("_id").alias("_ids"),
         F.collect_list("_copies").alias("_copies"))
-    contents = keyed.join(wanted, "_key").select("_text", "_places", "_ids", "_copies").mapInArrow(
-        _content_rows(length, gram), "_group long, _hot boolean, _id long, _twice int, _bytes binary").repartition("_group")
+    # All columns of the texts go along, so that this join and the last one share one shuffle of them.
+    contents = docs.join(wanted, "_key").select(*docs.columns, "_places", "_ids", "_copies").mapInArrow(
+        _content_rows(length, gram),
+        "_group long, _hot boolean, _id long, _twice int, _offset int, _bytes binary").repartition("_group")
     runs = contents.sortWithinPartitions("_group").mapInArrow(_match_rows(length), "_id long, _low long, _high long")
     if not repeated.where("_many = 1").isEmpty():
-        windows = contents.mapInArrow(_window_rows(length), "_window binary, _id long, _at long, _times long")
-        # Dealt anew, so that the join shuffles both sides and Spark can split a very common window.
-        common = (windows.groupBy("_window").agg(F.sum("_times").alias("_times")).where("_times > 1")
-                  .select("_window").repartition(F.xxhash64("_window")))
-        runs = runs.union(windows.join(common, "_window").groupBy("_id").agg(F.collect_list("_at").alias("_windows"))
-                          .mapInArrow(_joined_windows, "_id long, _low long, _high long"))
+        at = work_dir(docs.sparkSession, "common-stretches")
+        contents.where("_hot").write.parquet(at)
+        runs = runs.union(_counted_runs(docs.sparkSession.read.parquet(at), length, gram))
     first = F.shiftright("_place", 20)
     return (seen.join(runs, "_id")
             .groupBy("_key").agg(F.collect_set(F.struct((first + F.col("_low")).alias("low"),

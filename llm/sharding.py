@@ -67,8 +67,10 @@ def shard_records(records: DataFrame, path: str, count: int, size: str = "size")
     ``slot`` is the record's place in its shard, from 0 without gaps.  The map is
     kept under ``path``: version 1 deals the slots out evenly, version 2 is
     balanced by their bytes.  Equal rows share a slot; nulls are hashed like values.
+    Columns of ``records`` named like the new ones are replaced.
     """
     spark = records.sparkSession
+    records = records.drop("virtual_slot", "shard", "slot")
     checkpoint_root(spark)
     rows = (records.withColumn("virtual_slot", slot_of(*(F.col(f"`{c}`") for c in records.columns)))
             .withColumn("_at", F.monotonically_increasing_id()).checkpoint())

@@ -100,6 +100,8 @@ def near_links(prints: DataFrame, distance: int = 2, segments: int = 5, crowded:
             own = own & (F.bit_count(_low_bits(turned, widths[n - 1])) <= n * distance // segments)
         within = within | own
     links = left.join(right, ["chain", "key"]).where((F.col("a") < F.col("b")) & within).select("a", "b")
+    if sizes.where(F.col("count") > crowded).isEmpty():
+        return links.distinct()
     many = shared.where(F.col("count") > crowded).select("_fingerprint").distinct()
     return links.union(_links_by_flips(many, distance)).distinct()
 

@@ -18,9 +18,9 @@ def url_keys(url: Column) -> Column:
 
     ``http://User@A.b.org:80/x/y.html?q`` gives ``a.b.org``, ``b.org``, ``a.b.org/x/`` and ``a.b.org/x/y.html``.
     """
-    host = F.lower(F.regexp_extract(url, r"^\s*(?:[a-zA-Z][\w+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)", 1))
+    host = F.rtrim(F.lower(F.regexp_extract(url, r"^\s*(?:[a-zA-Z][\w+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)", 1)), F.lit("."))
     path = F.regexp_extract(url, r"^\s*(?:[a-zA-Z][\w+.-]*:)?//[^/?#]*(/[^?#]*)", 1)
-    labels, folders = F.split(F.rtrim(host, F.lit(".")), r"\."), F.split(path, "/")
+    labels, folders = F.split(host, r"\."), F.split(path, "/")
     domains = F.transform(F.sequence(F.lit(1), F.greatest(F.size(labels) - 1, F.lit(1))),
                           lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
     below = F.transform(F.sequence(F.lit(2), F.greatest(F.size(folders), F.lit(2))), lambda i: F.concat(

@@ -29,6 +29,7 @@ def odd_documents(seed=1):
     texts = [" ".join(rng.choices(words, k=rng.randint(1, 120))) for _ in range(40)]
     passage = " ".join(rng.choices(words, k=60))
     texts += texts[:4] + [t + " tail" for t in texts[4:8]] + [f"{i} {passage} {t}" for i, t in enumerate(texts[8:20])]
+    texts += [f"{t[:50]}{'=-' * 150}{t[50:90]}{'=-' * 120}{i}" for i, t in enumerate(texts[20:30])]
     return list(enumerate([*texts, None, "", "  \n", "x" * 900, "Ab c"])) + [(3, texts[3])]
 
 
@@ -58,6 +59,15 @@ def test_repeated_strings(spark, docs, monkeypatch, hot):
                                for r in got) == expected
 
 
+def test_a_run_of_equal_signs_makes_few_stretches():
+    for text in (b"x" * 100_000, b"=-" * 50_000, b"a" + b"x" * 500 + b"b"):
+        anchor, first, count, offset = repeats.stretches(np.frombuffer(text, np.uint8), 200, 48)
+        assert len(anchor) <= len(text) / 70 + 8
+        assert (np.repeat(first, count) + np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)).tolist() \
+            == list(range(len(text) - 199))
+        assert 0 <= offset.min() and offset.max() <= 152 and (count - 1 <= offset).all()
+
+
 def test_texts_that_share_a_passage_do_not_meet_in_one_group():
     rng = random.Random(4)
     passage = rng.randbytes(300)
