@@ -352,6 +352,22 @@ def _range_rows(length: int, gram: int, width: int):
     return run
 
 
+def _merged_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Join runs of one stretch that overlap or follow each other: stretch id, first and last window."""
+    for batch in batches:
+        rows: list[list[int]] = []
+        for i, runs in zip(batch.column("_id").to_pylist(), batch.column("_runs").to_pylist()):
+            own: list[list[int]] = []
+            for low, high in sorted((r["_low"], r["_high"]) for r in runs):
+                if own and low <= own[-1][2] + 1:
+                    own[-1][2] = max(own[-1][2], high)
+                else:
+                    own.append([i, low, high])
+            rows += own
+        if rows:
+            yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*rows)], ["_id", "_low", "_high"])
+
+
 def _counted_runs(hot: DataFrame, length: int, gram: int) -> DataFrame:
     """Runs of repeated windows of the stretches with common anchors: stretch id, first and last window."""
     spark, runs = hot.sparkSession, None
@@ -370,7 +386,9 @@ def _counted_runs(hot: DataFrame, length: int, gram: int) -> DataFrame:
         runs = found if runs is None else runs.union(found)
         left = met.groupBy("_id", "_range").agg(F.max("_whole").alias("_whole")).where("not _whole")
         rows = hot.join(left.groupBy("_id").agg(F.collect_list("_range").alias("_left")), "_id")
-    return runs
+    # A stretch may stand in very many texts, so each of its runs goes on as one row.
+    return runs.groupBy("_id").agg(F.collect_set(F.struct("_low", "_high")).alias("_runs")).mapInArrow(
+        _merged_runs, "_id long, _low long, _high long")
 
 
 def repeated_runs(docs: DataFrame, length: int, gram: int) -> DataFrame:
