@@ -13,7 +13,9 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from opslog.functions.crypto import hmac_sha256_base64
 from opslog.functions.dates import clock_minutes, parse_day
+from opslog.functions.ranking import with_global_rank
 from opslog.functions.text import ascii_lower, ascii_lower_text, case_folded, contains_pattern
 from opslog.operators.clean import normalize_chat
 
@@ -396,3 +398,55 @@ SELECT r.sender, COUNT(*)::BIGINT AS replies, median(date_diff('minute', a.at, r
 FROM (SELECT DISTINCT msg_id, reply_to FROM chat_replies) l JOIN m r ON r.msg_id = l.msg_id JOIN m a ON a.msg_id = l.reply_to
 WHERE r.at >= a.at AND r.sender <> a.sender GROUP BY 1
 """
+
+
+# ------------------------------------------------------------ log requests
+
+def _most_frequent(values: DataFrame, name: str, n: int = 5) -> DataFrame:
+    """The ``n`` most frequent values of each group and day, most frequent first, ties by value."""
+    order = Window.partitionBy("group_name", "day").orderBy(F.desc("_n"), "value")
+    top = (values.where(F.col("value").isNotNull()).groupBy("group_name", "day", "value").agg(F.count(F.lit(1)).alias("_n"))
+           .withColumn("_r", F.row_number().over(order)).where(F.col("_r") <= n))
+    return top.groupBy("group_name", "day").agg(
+        F.transform(F.sort_array(F.collect_list(F.struct("_r", "value"))), lambda x: x["value"]).alias(name))
+
+
+def daily_summaries(messages: DataFrame) -> DataFrame:
+    """What a log request says of each group's messages of a day.
+
+    Messages saved more than once count once; those without a real day are left
+    out.  Words are what stands between white space, as written.
+    """
+    fields = [c for c in messages.columns if c not in ("seq", "saved_on", "period")]
+    rows = messages.withColumn("day", parse_day(F.col("date"))).where("day is not null").select("day", *fields).distinct()
+    key = ["group_name", "day"]
+    words = F.filter(F.split("message", r"(?U)\s+"), lambda w: w != "")
+    files = F.filter(F.transform(F.split("attachments", ","), lambda f: F.trim(f)), lambda f: f != "")
+    found = rows.groupBy(key).agg(F.count(F.lit(1)).alias("messages"), F.coalesce(F.sum("sla_breach"), F.lit(0)).cast("bigint").alias("sla_breaches"))
+    lists = {"top_keywords": _most_frequent(rows.select(*key, F.explode(words).alias("value")), "top_keywords"),
+             "top_senders": _most_frequent(rows.select(*key, F.col("sender").alias("value")), "top_senders"),
+             "attachments": rows.select(*key, F.explode(files).alias("value")).groupBy(key).agg(
+                 F.sort_array(F.collect_set("value")).alias("attachments"))}
+    for own in lists.values():
+        found = found.join(own, key, "left")
+    found = found.withColumns({c: F.coalesce(c, F.array().cast("array<string>")) for c in lists})
+    said = F.concat(F.col("messages").cast("string"), F.lit(" messages, "), F.col("sla_breaches").cast("string"),
+                    F.lit(" SLA breaches. Most active: "), F.array_join("top_senders", ", "),
+                    F.lit(". Most frequent words: "), F.array_join("top_keywords", ", "))
+    return found.withColumn("summary", F.substring(said, 1, 5000)).select(
+        F.concat(F.lit("chat-"), F.substring(F.sha2(F.to_json(F.struct("group_name", "day")), 256), 1, 40)).alias("request_id"),
+        "day", "group_name", "summary", "top_keywords", "top_senders", "sla_breaches", "attachments")
+
+
+def signed_requests(summaries: DataFrame, secret: str) -> DataFrame:
+    """Log requests as ingest takes them, each signed over its body."""
+    order = F.struct("day", "group_name")
+    body = F.to_json(F.struct("request_id", F.col("day").cast("string").alias("day"), "group_name", "summary", "top_keywords",
+                              "top_senders", "sla_breaches", "attachments"))
+    rows = with_global_rank(summaries, [order], "seq", dtype="long").withColumn("raw_body", body)
+    signature = hmac_sha256_base64(F.col("raw_body"), secret)
+    return rows.select(
+        "seq", "request_id", F.col("request_id").alias("idempotency_key"),
+        F.concat(F.col("day").cast("string"), F.lit(" 23:59")).alias("date_gst"), "group_name", "summary", "top_keywords",
+        "top_senders", "sla_breaches", "attachments", signature.alias("signature"), signature.alias("header_signature"),
+        "raw_body", F.current_timestamp().alias("received_at"))

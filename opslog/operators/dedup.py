@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from opslog.functions.crypto import signature_ok
+from opslog.functions.dates import parse_minute_ts, parse_utc_iso
 from opslog.operators.clean import DEFAULT_SECRET, generated_id, validation_errors
 from opslog.session import checkpoint_root
 
@@ -119,6 +120,53 @@ def upsert_log_store(store: DataFrame, requests: DataFrame,
     return winner.select("id", *[F.col("_w")[c].alias(c) for c in cols])
 
 
+RESTORED_COLUMNS = ("seq", "id", "request_id", "date_gst", "group_name", "summary", "top_keywords", "sla_breaches",
+                    "attachments", "created_at")
+
+
+def restore_log_store(bronze: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The log store that landed records tell of, and the records without a real event time.
+
+    Records with the same id (else request id) are one log; so are records
+    without either that are alike in all but ``seq``.  The one with the largest
+    ``seq`` counts.  Logs without an id get one made from their content, which is
+    the same on every run.
+    """
+    when = parse_minute_ts(F.col("date_gst"))
+    told = F.sha2(F.to_json(F.struct(*(F.col(c) for c in bronze.columns if c != "seq")), {"ignoreNullFields": "false"}), 256)
+    rows = bronze.where(when.isNotNull()).select(
+        "*", idempotency_key(F.col("id"), F.col("request_id")).alias("_key"), told.alias("_told"))
+    own = F.when(F.col("_key").isNull(), F.col("_told"))
+    last = rows.groupBy("_key", own.alias("_own")).agg(
+        F.max_by(F.struct(*bronze.columns), F.struct("seq", "_told")).alias("r"))
+    none, created = F.array().cast("array<string>"), F.col("created_at")
+    # Both plain forms are wall clock in UTC.
+    utc = F.coalesce(parse_utc_iso(F.when(created.rlike(_MICROS_UTC), created)),
+                     F.when(created.rlike(_PLAIN_UTC), parse_utc_iso(F.concat(F.replace(created, F.lit(" "), F.lit("T")), F.lit("Z")))))
+    store = last.select("_key", "_own", "r.*").select(
+        "seq", F.coalesce("_key", F.concat(F.lit("restored-"), F.col("_own"))).alias("id"), "request_id", when.alias("date_gst"),
+        "group_name", "summary", F.coalesce("top_keywords", none).alias("top_keywords"),
+        F.coalesce("sla_breaches", F.lit(0)).cast("bigint").alias("sla_breaches"),
+        F.coalesce("attachments", none).alias("attachments"), utc.alias("created_at"))
+    return store.select(*RESTORED_COLUMNS), bronze.where(when.isNull())
+
+
+_PLAIN_UTC = r"\A\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d\z"
+_MICROS_UTC = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d\.\d{6}Z\z"
+
+
+def check_requests(requests: DataFrame, secret: str = DEFAULT_SECRET) -> DataFrame:
+    """Add ``errors``, the broken rules, and ``_signed``: what a request's outcome depends on beside its id."""
+    return (requests.withColumn("errors", validation_errors(non_negative=True))
+            .withColumn("_signed", signature_ok(F.col("header_signature"), F.col("raw_body"), secret)))
+
+
+def outcome(duplicate: Column) -> Column:
+    """The outcome of a checked request."""
+    return (F.when(F.size("errors") > 0, F.lit("invalid")).when(~F.col("_signed"), F.lit("unauthorized"))
+            .when(duplicate, F.lit("duplicate")).otherwise(F.lit("accepted")))
+
+
 def ingest_outcomes(requests: DataFrame, store: DataFrame | None,
                     secret: str = DEFAULT_SECRET) -> DataFrame:
     """invalid -> unauthorized -> duplicate -> accepted, with the validation errors.
@@ -126,9 +174,7 @@ def ingest_outcomes(requests: DataFrame, store: DataFrame | None,
     A duplicate is a request id already stored, or accepted earlier in seq
     order; only valid, signed rows compete for their id.
     """
-    checked = (requests.withColumn("errors", validation_errors(non_negative=True))
-               .withColumn("_signed", signature_ok(F.col("header_signature"),
-                                                   F.col("raw_body"), secret)))
+    checked = check_requests(requests, secret)
     eligible = checked.where((F.size("errors") == 0) & F.col("_signed"))
     firsts = eligible.where(F.col("request_id").isNotNull()).select(
         F.col("request_id").alias("_k"), F.col("seq").alias("_seq"), F.lit(False).alias("_stored"))
@@ -143,11 +189,7 @@ def ingest_outcomes(requests: DataFrame, store: DataFrame | None,
     dup = (F.col("request_id").isNotNull()
            & (F.coalesce(F.col("_in_store"), F.lit(False))
               | F.coalesce(F.col("seq") > F.col("_first"), F.lit(False))))
-    outcome = (F.when(F.size("errors") > 0, F.lit("invalid"))
-               .when(~F.col("_signed"), F.lit("unauthorized"))
-               .when(dup, F.lit("duplicate"))
-               .otherwise(F.lit("accepted")))
-    return joined.withColumn("outcome", outcome).drop("_first", "_in_store", "_signed")
+    return joined.withColumn("outcome", outcome(dup)).drop("_first", "_in_store", "_signed")
 
 
 DEDUP_REQUESTS_SQL = """

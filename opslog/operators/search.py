@@ -1,8 +1,8 @@
 """Keyword matching, embeddings, exact and approximate top-k, and hybrid search.
 
-Keyword search is a join between message tokens and query words (prefix
-terms join on a token prefix of the same length), so it scales with the
-corpus like any equi-join.  Vector scoring never materialises all
+Keyword search joins messages with the rarest word of each query (or a token
+prefix of the same length) and checks the other terms on what it finds, so common
+words cost no more than rare ones.  Vector scoring never materialises all
 (query, vector) pairs as rows: queries and vectors are cut into blocks, each
 block pair is scored with one matrix product in a pandas task, and only each
 block's local top-k survives the shuffle.
@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from opslog.functions.ranking import with_dense_ids
+from opslog.functions.ranking import with_dense_ids, with_global_rank
 from opslog.functions.text import word_tokens
 from opslog.session import checkpoint_root
 
@@ -50,42 +50,46 @@ def query_words(requests: DataFrame) -> DataFrame:
                         F.when(prefix, F.length("word")).otherwise(F.lit(0)).alias("plen"))
 
 
-def message_tokens(messages: DataFrame, prefix_lengths: list[int]) -> DataFrame:
-    """(seq, pos, key, plen): each token (plen 0) and its prefixes of the given lengths."""
-    toks = messages.select("seq", F.posexplode(word_tokens(F.col("body"))).alias("pos", "token"))
-    lengths = F.array(*[F.lit(int(n)) for n in sorted(set(prefix_lengths))]) if prefix_lengths \
-        else F.array().cast("array<int>")
-    keys = F.array_union(
-        F.array(F.struct(F.lit(0).alias("plen"), F.col("token").alias("key"))),
-        F.transform(F.filter(lengths, lambda n: n <= F.length("token")),
-                    lambda n: F.struct(n.alias("plen"), F.substring("token", 1, n).alias("key"))))
-    return toks.select("seq", "pos", F.explode(keys).alias("k")).select(
-        "seq", "pos", F.col("k.plen").alias("plen"), F.col("k.key").alias("key"))
+def message_keys(messages: DataFrame, prefix_lengths: list[int]) -> DataFrame:
+    """(seq, group, plen, key): each distinct token of a message (plen 0) and its prefixes of the given lengths."""
+    tokens = F.array_distinct(word_tokens(F.col("body")))
+    keys = [F.transform(tokens, lambda t: F.struct(F.lit(0).alias("plen"), t.alias("key")))]
+    keys += [F.transform(F.filter(tokens, lambda t: F.length(t) >= n),
+                         lambda t: F.struct(F.lit(n).alias("plen"), F.substring(t, 1, n).alias("key"))) for n in prefix_lengths]
+    return messages.select("seq", F.col("group_name").alias("_mg"), F.inline(F.array_distinct(F.concat(*keys))))
 
 
 def fulltext_match(messages: DataFrame, requests: DataFrame, limit: int = 500) -> DataFrame:
-    """(query_id, seq, id): the first ``limit`` matching messages by seq per request."""
-    words = query_words(requests)
-    lengths = [r[0] for r in words.where(F.col("plen") > 0).select("plen").distinct().collect()]
-    tokens = message_tokens(messages, lengths)
-    hits = tokens.join(words, (tokens["key"] == words["word"]) & (tokens["plen"] == words["plen"]))
-    anchored = hits.select("query_id", "term", "n_words", "seq", "word_pos",
-                           (F.col("pos") - F.col("word_pos")).alias("anchor"))
-    term_hits = (anchored.groupBy("query_id", "term", "seq", "anchor", "n_words")
-                 .agg(F.count_distinct("word_pos").alias("_w"))
-                 .where(F.col("_w") == F.col("n_words"))
-                 .select("query_id", "term", "seq").distinct())
-    n_terms = words.groupBy("query_id").agg(F.count_distinct("term").alias("_nt"))
-    matched = (term_hits.groupBy("query_id", "seq").agg(F.count(F.lit(1)).alias("_t"))
-               .join(n_terms, "query_id").where(F.col("_t") == F.col("_nt"))
-               .select("query_id", "seq"))
-    req_group = requests.select("query_id", F.col("group_name").alias("_g"))
-    msg = messages.select("seq", "id", F.col("group_name").alias("_mg"))
-    rows = (matched.join(msg, "seq").join(req_group, "query_id")
-            .where(F.col("_g").isNull() | (F.col("_g") == "") | (F.col("_g") == F.col("_mg"))))
-    w = Window.partitionBy("query_id").orderBy("seq")
-    return (rows.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= limit)
-            .select("query_id", "seq", "id"))
+    """(query_id, seq, id): the first ``limit`` matching messages by seq per request.
+
+    Requests with the same query and group are answered once.  Only the word of
+    a query that the fewest messages have is joined with the messages; the query's
+    other terms are then looked for in the messages that this join found.
+    """
+    checkpoint_root(messages.sparkSession)
+    keyed = requests.select("query_id", "q", F.coalesce("group_name", F.lit("")).alias("_g"))
+    asked = keyed.groupBy("q", "_g").agg(F.min("query_id").alias("_ask")).checkpoint()
+    words = query_words(asked.select(F.col("_ask").alias("query_id"), "q")).checkpoint()
+    lengths = [int(r[0]) for r in words.where(F.col("plen") > 0).select("plen").distinct().collect()]
+    keys = message_keys(messages, lengths)
+    counts = keys.join(words.select(F.col("word").alias("key"), "plen").distinct(), ["key", "plen"]).groupBy(
+        "key", "plen").agg(F.count(F.lit(1)).alias("_n"))
+    # A word that no message has counts as the rarest; then nothing is found, as it should be.
+    rarest = words.join(counts.withColumnRenamed("key", "word"), ["word", "plen"], "left").groupBy("query_id").agg(
+        F.min(F.struct(F.coalesce("_n", F.lit(0)).alias("_n"), "plen", F.col("word").alias("key"))).alias("_r"))
+    pattern = F.concat(F.lit(" "), F.array_join(F.sort_array(F.collect_list(F.struct("word_pos", "word")))["word"], " "),
+                       F.when(F.max("plen") > 0, "").otherwise(" "))
+    terms = words.groupBy("query_id", "term").agg(pattern.alias("_p")).groupBy("query_id").agg(F.collect_set("_p").alias("_terms"))
+    wanted = (rarest.join(terms, "query_id").join(asked.select(F.col("_ask").alias("query_id"), "_g"), "query_id")
+              .select("query_id", "_g", "_terms", "_r.plen", "_r.key").checkpoint())
+    spaced = F.concat(F.lit(" "), F.array_join(word_tokens(F.col("body")), " "), F.lit(" "))
+    met = keys.join(wanted, ["key", "plen"]).where((F.col("_g") == "") | (F.col("_g") == F.col("_mg"))).select(
+        "query_id", "seq", "_terms").dropDuplicates(["query_id", "seq"])
+    found = (met.join(messages.select("seq", "id", spaced.alias("_words")), "seq")
+             .where(F.forall("_terms", lambda t: F.contains(F.col("_words"), t))))
+    first = F.row_number().over(Window.partitionBy("query_id").orderBy("seq"))
+    best = found.withColumn("_r", first).where(F.col("_r") <= limit).select(F.col("query_id").alias("_ask"), "seq", "id")
+    return keyed.join(asked, ["q", "_g"]).join(best, "_ask").select("query_id", "seq", "id")
 
 
 def search_any_none(messages: DataFrame, all_of=(), any_of=(), none_of=(), group: str | None = None) -> DataFrame:
@@ -357,6 +361,29 @@ def hybrid_search(messages: DataFrame, vectors: DataFrame, requests: DataFrame,
                        "group_name", "sender", "body")
 
 
+def repair_index(messages: DataFrame, vectors: DataFrame, encoder=None) -> DataFrame:
+    """One vector for each message id: (vec_id, id, old_vec_id, embedding).
+
+    An id's vector with the smallest ``vec_id`` is kept as it is; vectors without
+    a message and repeated ones are dropped.  Ids without a vector get one of the
+    body of their first message (by ``seq``).  New ``vec_id`` run from 0: kept
+    vectors in their old order, then the new ones by that ``seq``.  Repairing the
+    result changes nothing.
+    """
+    ids = messages.where(F.col("id").isNotNull()).groupBy("id").agg(F.min("seq").alias("seq"))
+    held = vectors.where(F.col("id").isNotNull()).groupBy("id").agg(F.min("vec_id").alias("old_vec_id"))
+    order = [F.asc_nulls_last("old_vec_id"), F.asc_nulls_first("seq"), F.col("id")]
+    ranked = with_global_rank(ids.join(held, "id", "left"), order, "new_id", start=0, dtype="long").checkpoint()
+    # Only ids were sorted; each vector and text is joined to its place once.
+    kept = (ranked.where(F.col("old_vec_id").isNotNull())
+            .join(vectors.select(F.col("vec_id").alias("old_vec_id"), "id", "embedding"), ["id", "old_vec_id"])
+            .dropDuplicates(["id"]))
+    missing = (ranked.where(F.col("old_vec_id").isNull())
+               .join(messages.select("id", "seq", "body"), ["id", "seq"]).dropDuplicates(["id"]))
+    columns = [F.col("new_id").alias("vec_id"), "id", "old_vec_id", "embedding"]
+    return kept.select(*columns).unionByName(embed_texts(missing, "body", encoder=encoder).select(*columns))
+
+
 def index_coverage(messages: DataFrame, vectors: DataFrame) -> DataFrame:
     """One row reconciling the vector index with the messages."""
     mids = messages.where(F.col("id").isNotNull()).select("id").distinct().withColumn("_m", F.lit(1))

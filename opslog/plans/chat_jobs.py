@@ -11,8 +11,10 @@ from pyspark.sql import types as T
 
 from opslog.functions.text import group_slug
 from opslog.operators import chat as CH
+from opslog.operators.clean import DEFAULT_SECRET
 from opslog.session import work_dir
 from opslog.sources import files as S
+from opslog.sources import versions
 from opslog.sources.tables import read_table
 
 DEFAULT_GROUP = "[OPS] Harbor Control"
@@ -196,3 +198,15 @@ def hourly_chat_load(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def sender_response_times(spark: SparkSession, base_dir: str) -> DataFrame:
     return CH.sender_response_times(_chat(spark, base_dir), read_table(spark, base_dir, "chat_replies"))
+
+
+def submit_chat_summaries(spark: SparkSession, base_dir: str, out_dir: str | None = None,
+                          secret: str = DEFAULT_SECRET) -> DataFrame:
+    """Write one signed log request for each group and day of saved chat, and say what they hold.
+
+    A request keeps its id from run to run, so ingest takes it once.
+    """
+    out_dir = out_dir or work_dir(spark, "chat-requests")
+    summaries = versions.publish(CH.daily_summaries(_chat(spark, base_dir)), os.path.join(out_dir, "summaries"))
+    versions.publish(CH.signed_requests(summaries, secret), os.path.join(out_dir, "log_requests"))
+    return summaries

@@ -13,6 +13,7 @@ from opslog.operators import clean as C
 from opslog.operators import dedup as D
 from opslog.session import work_dir
 from opslog.sources import files as S
+from opslog.sources import versions
 from opslog.sources.tables import read_table
 
 
@@ -104,15 +105,17 @@ def append_journal(spark: SparkSession, base_dir: str, out_dir: str | None = Non
 
 
 def run_ingest(spark: SparkSession, requests: DataFrame, store: DataFrame, out_dir: str,
-               secret: str = C.DEFAULT_SECRET, tag: str | None = None) -> DataFrame:
+               secret: str = C.DEFAULT_SECRET, tag: str | None = None, classified: DataFrame | None = None) -> DataFrame:
     """Classify a batch of requests and write every sink from one materialised copy.
 
+    ``classified`` may give the requests with their ``outcome`` and ``errors`` instead.
+
     Sinks: quarantine (invalid + errors), journal (valid and signed, duplicates
     included), log store (accepted) and bronze JSON lines (accepted), with
     summaries masked before every sink.  ``tag`` names the batch folder so a
     replayed batch overwrites its own output instead of adding to it.
     """
-    classified = D.ingest_outcomes(requests, store, secret)
+    classified = D.ingest_outcomes(requests, store, secret) if classified is None else classified
     # The body repeats the summary unmasked, so it goes once the id has been made from it.
     classified = (classified.withColumn("id", C.store_id()).drop("raw_body")
                   .withColumn("summary", mask_expr(F.col("summary"))))
@@ -146,3 +149,14 @@ def ingest_requests(spark: SparkSession, base_dir: str, out_dir: str | None = No
 
 def receipt_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
     return D.receipt_conflicts(_requests(spark, base_dir))
+
+
+def restore_log_store(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Rebuild the log store from the landed records and publish it as a new version.
+
+    Records without a real event time are set aside in a quarantine table.
+    """
+    out_dir = out_dir or work_dir(spark, "restore")
+    store, unreadable = D.restore_log_store(read_table(spark, base_dir, "bronze_records"))
+    versions.publish(unreadable, os.path.join(out_dir, "quarantine"))
+    return versions.publish(store, os.path.join(out_dir, "log_store"))

@@ -11,6 +11,7 @@ from opslog.functions.ranking import with_dense_ids
 from opslog.operators import search as V
 from opslog.operators.clean import silver_messages
 from opslog.session import work_dir
+from opslog.sources import versions
 from opslog.sources.tables import read_table
 
 
@@ -137,3 +138,14 @@ def search_by_text(spark: SparkSession, base_dir: str, pool: int = 100, limit: i
 def search_any_none(spark: SparkSession, base_dir: str, all_of=("crane",), any_of=("delay", "지연", "dam*"),
                     none_of=("cleared", '"gate pass"'), group: str | None = None) -> DataFrame:
     return V.search_any_none(_messages(spark, base_dir), all_of, any_of, none_of, group)
+
+
+def repair_message_index(spark: SparkSession, base_dir: str, out_dir: str | None = None, encoder=None) -> DataFrame:
+    """Repair the vector table after crashes and publish it as a new version.
+
+    Until that is complete, readers of ``versions.current`` get the old index.
+    """
+    path = os.path.join(out_dir or work_dir(spark, "index-repair"), "vectors")
+    before = versions.current(spark, path)
+    vectors = _vectors(spark, base_dir) if before is None else before
+    return versions.publish(V.repair_index(_messages(spark, base_dir), vectors, encoder), path)

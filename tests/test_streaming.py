@@ -1,5 +1,6 @@
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from opslog.operators import kpi as K
@@ -37,21 +38,26 @@ def test_stream_kpi_matches_batch(spark, sf001):
     assert sorted(rows_of_spark(out)) == sorted(rows_of_spark(exp))
 
 
-def test_stream_ingest_restart_matches_batch(spark, sf001, tmp_path):
+@pytest.mark.parametrize("remember, streamed", [(None, True), ("30 days", True), (None, False)])
+def test_stream_ingest_restart_matches_batch(spark, sf001, tmp_path, remember, streamed):
     reqs = read_table(spark, sf001, "log_requests")
     parts = _split(spark, reqs, str(tmp_path / "parts"), "log_requests", 3)
     src = str(tmp_path / "src")
     root = str(tmp_path / "root")
     ckpt = str(tmp_path / "ckpt")
-    store = read_table(spark, sf001, "log_store")
+
+    def store():
+        return file_stream(spark, sf001, "request_id STRING", "log_store*.parquet") if streamed \
+            else read_table(spark, sf001, "log_store")
+
     _move_in(parts[:2], src, "log_requests")
     stream = file_stream(spark, src, SG.LOG_REQUESTS_SCHEMA, "log_requests*.parquet", 1)
-    SG.start_ingest_stream(spark, stream, store, root, ckpt, None)
+    SG.start_ingest_stream(spark, stream, store(), root, ckpt, None, remember)
     _move_in(parts[2:], src + "_late", "log_requests")
     os.link(os.path.join(src + "_late", "log_requests_000.parquet"),
             os.path.join(src, "log_requests_002.parquet"))
     stream = file_stream(spark, src, SG.LOG_REQUESTS_SCHEMA, "log_requests*.parquet", 1)
-    SG.start_ingest_stream(spark, stream, store, root, ckpt, None)
+    SG.start_ingest_stream(spark, stream, store(), root, ckpt, None, remember)
     got = sorted(rows_of_spark(SG.outcomes(spark, root)))
     exp = sorted(rows_of_spark(IJ.ingest_requests(spark, sf001)))
     assert got == exp
