@@ -59,7 +59,12 @@ def words(data: np.ndarray, stems: tuple[int, ...] = ()) -> list[np.ndarray]:
 
 def texts(batch: pa.RecordBatch, name: str) -> Iterator[np.ndarray]:
     """Each text of a batch as bytes; nulls are empty."""
-    col = batch.column(name).cast(pa.large_binary())
+    return column_texts(batch.column(name))
+
+
+def column_texts(column: pa.Array) -> Iterator[np.ndarray]:
+    """Each text of a column as bytes, read where they lie in the batch; nulls are empty."""
+    col = column.cast(pa.large_binary())
     ends = np.frombuffer(col.buffers()[1], np.int64)[col.offset:col.offset + len(col) + 1]
     data = np.frombuffer(col.buffers()[2] or b"", np.uint8)
     for a, b, ok in zip(ends[:-1].tolist(), ends[1:].tolist(), col.is_valid().to_pylist()):

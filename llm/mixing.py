@@ -12,12 +12,11 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from llm.hashing import U, texts, words
+from llm.hashing import U, column_texts, texts, words
 from llm.toxicity import fit_ftrl
 from opslog.session import checkpoint_root
 
@@ -71,6 +70,8 @@ def fit_domains(docs: DataFrame, labels: DataFrame, domain: str = "domain", text
             at = np.flatnonzero(weights)
             yield pa.RecordBatch.from_arrays([pa.array([name] * len(at), pa.string()), pa.array(at), pa.array(weights[at])],
                                              ["domain", "at", "weight"])
+        rows.clear()
+        pa.default_memory_pool().release_unused()       # the worker goes on to other tasks
 
     model: dict[str, np.ndarray] = {}
     found = rows.mapInArrow(read, "_domain string, _found array<int>").repartition(1)
@@ -84,22 +85,24 @@ def domain_posteriors(docs: DataFrame, model: dict[str, np.ndarray], domains: li
     """``row_id``, ``tokens`` (words) and ``posterior``: a share for each of ``domains``, in sum 1."""
     sparse = [(np.flatnonzero(w), w[np.flatnonzero(w)]) for w in (model.get(d, np.zeros(1)) for d in domains)]
 
-    @F.pandas_udf("tokens long, posterior array<int>")
-    def score(columns: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    @F.arrow_udf("tokens long, posterior array<int>")
+    def score(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         table = np.zeros((len(domains), (1 << BITS) + 1))
         for own, (at, weight) in zip(table, sparse):
             own[at] = weight
         for column in columns:
             tokens, total = np.empty(len(column), np.int64), np.empty((len(column), len(domains)))
-            for i, value in enumerate(column):
-                found, tokens[i] = traits(np.frombuffer(value.encode(), np.uint8))
+            for i, value in enumerate(column_texts(column)):
+                found, tokens[i] = traits(value)
                 total[i] = table[:, found].sum(1) + table[:, -1]
             share = 1 / (1 + np.exp(-np.clip(total, -35, 35)))
-            share = np.rint(share / share.sum(1, keepdims=True) * GRID).astype(np.int64)
+            share = np.rint(share / share.sum(1, keepdims=True) * GRID).astype(np.int32)
             share[np.arange(len(share)), share.argmax(1)] += GRID - share.sum(1)
-            yield pd.DataFrame({"tokens": tokens, "posterior": list(share)})
+            ends = pa.array(np.arange(len(share) + 1, dtype=np.int32) * len(domains))
+            yield pa.StructArray.from_arrays([pa.array(tokens), pa.ListArray.from_arrays(ends, pa.array(share.ravel()))],
+                                             ["tokens", "posterior"])
 
-    scored = docs.select(F.col(row_id), score(F.coalesce(F.col(text), F.lit(""))).alias("_s"))
+    scored = docs.select(F.col(row_id), score(F.col(text)).alias("_s"))
     return scored.select(row_id, "_s.tokens", F.transform("_s.posterior", lambda x: x / GRID).alias("posterior"))
 
 

@@ -12,12 +12,11 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from llm.hashing import U, mix, texts, words
+from llm.hashing import U, column_texts, mix, texts, words
 
 BITS = 20               # features are hashed into 2**BITS coordinates; one more is the intercept
 TRAINING_ROWS = 20_000  # labelled rows that a model is fitted on, at most
@@ -66,10 +65,10 @@ def _feature_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _fit_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    rows = [(found, label) for batch in batches
-            for found, label in zip(batch.column("_found").to_numpy(zero_copy_only=False),
-                                    batch.column("_toxic").to_pylist())]
-    weights = fit_ftrl(rows, 1 << BITS)
+    weights = fit_ftrl([(found, label) for batch in batches
+                        for found, label in zip(batch.column("_found").to_numpy(zero_copy_only=False),
+                                                batch.column("_toxic").to_pylist())], 1 << BITS)
+    pa.default_memory_pool().release_unused()       # the worker goes on to other tasks
     at = np.flatnonzero(weights)
     yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(weights[at])], ["at", "weight"])
 
@@ -103,17 +102,17 @@ def toxicity_scores(docs: DataFrame, model: DataFrame, text: str = "text", thres
     rows = model.collect()      # at most 2**BITS + 1 short rows; L1 leaves some hundreds
     at, weight = np.array([r["at"] for r in rows], np.int64), np.array([r["weight"] for r in rows])
 
-    @F.pandas_udf("double")
-    def score(columns: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("double")
+    def score(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         table = np.zeros((1 << BITS) + 1)
         table[at] = weight
         known = table != 0
         for column in columns:
             total = np.full(len(column), table[-1])
-            for i, value in enumerate(column):
-                own = coordinates(np.frombuffer(value.encode(), np.uint8))
+            for i, value in enumerate(column_texts(column)):
+                own = coordinates(value)
                 total[i] += table[np.unique(own[np.flatnonzero(known[own])])].sum()
-            yield pd.Series(1 / (1 + np.exp(-np.clip(total, -35, 35))))
+            yield pa.array(1 / (1 + np.exp(-np.clip(total, -35, 35))))
 
-    scored = docs.withColumn("score", score(F.coalesce(F.col(text), F.lit(""))))
+    scored = docs.withColumn("score", score(F.col(text)))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))

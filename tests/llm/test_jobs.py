@@ -125,6 +125,11 @@ def test_stages(spark, folder):
     assert sum(i % 5 == 0 for i in left if i < 300) <= 3 and sum(i % 5 != 0 for i in left if i < 300) >= 237
     once = corpus_pipeline.keep_one_of_near_copies(spark, docs, at).collect()
     assert len(once) == 301 and {r.doc_id for r in once}.isdisjoint({300, 301, 302, 401})
+    reused = spark.createDataFrame([(7, "one text of a reused id", "en", "s", 9), (7, "and quite another text", "en", "s", 9),
+                                    (7, "and quite another text", "en", "s", 9), (8, "and quite another text", "en", "s", 9),
+                                    (None, "a text without an id", "en", "s", 9)], docs.schema)
+    once = corpus_pipeline.keep_one_of_near_copies(spark, reused, at).collect()
+    assert sorted((r.doc_id or 0, r.text[:3]) for r in once) == [(0, "a t"), (7, "and"), (7, "one")]
     passage = "This passage was made up to stand in two texts. " * 8
     two = spark.createDataFrame([(i, f"{i} {passage}{i * 11}", "en", "s", 9) for i in range(2)], docs.schema)
     cut = {r.doc_id: r for r in corpus_pipeline.cut_repeated_strings(spark, two, at).collect()}
