@@ -26,11 +26,15 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group of near copies; rows without an id stay."""
-    groups = near_duplicates(docs)
-    kept = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return (docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-            .union(docs.where("doc_id is null")).select(docs.columns))
+    """Keep the document with the least id of each group of near copies; rows without an id stay.
+
+    Different texts under one id are different documents.
+    """
+    row = F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", F.xxhash64("text")))
+    keyed = docs.withColumn("_row", row)
+    kept = near_duplicates(keyed, row_id="_row").where("_row = component_id").select("_row").distinct()
+    return (keyed.join(kept, "_row", "left_semi").dropDuplicates(["_row"])
+            .unionByName(keyed.where("_row is null")).select(docs.columns))
 
 
 def cut_repeated_strings(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
