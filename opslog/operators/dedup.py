@@ -98,24 +98,36 @@ UPSERT_COLUMNS = ("request_id", "group_name", "summary", "sla_breaches")
 def upsert_log_store(store: DataFrame, requests: DataFrame,
                      secret: str = DEFAULT_SECRET) -> DataFrame:
     """New store: one row per id; the request with the largest seq wins, else the store row."""
+    return last_wins(stored_logs(store).unionByName(requested_logs(requests, secret)))
+
+
+def requested_logs(requests: DataFrame, secret: str = DEFAULT_SECRET) -> DataFrame:
+    """The logs that valid, signed requests ask to store; those without an id get one."""
     counted = requests.where(
         (F.size(validation_errors(non_negative=False)) == 0)
         & signature_ok(F.when(F.col("header_signature").isNull()
                               | (F.col("header_signature") == ""), F.col("signature"))
                        .otherwise(F.col("header_signature")), F.col("raw_body"), secret))
     rid = F.col("request_id")
-    req_rows = counted.select(
+    return counted.select(
         F.when(rid.isNotNull() & (rid != ""), rid)
          .otherwise(generated_id(F.col("seq"), F.col("raw_body"))).alias("id"),
         F.lit("request").alias("source"), F.lit(1).alias("_prio"), "seq", "request_id",
         "group_name", "summary",
         F.coalesce("sla_breaches", F.lit(0)).cast("bigint").alias("sla_breaches"))
-    store_rows = store.select("id", F.lit("store").alias("source"), F.lit(0).alias("_prio"),
-                              "seq", "request_id", "group_name", "summary",
-                              F.col("sla_breaches").cast("bigint"))
-    both = store_rows.unionByName(req_rows)
+
+
+def stored_logs(store: DataFrame) -> DataFrame:
+    """Logs of the store, in the columns of ``requested_logs``."""
+    return store.select("id", F.lit("store").alias("source"), F.lit(0).alias("_prio"),
+                        "seq", "request_id", "group_name", "summary",
+                        F.col("sla_breaches").cast("bigint"))
+
+
+def last_wins(logs: DataFrame) -> DataFrame:
+    """One log per id: requests come before stored logs, then the largest seq counts."""
     cols = ["source", "seq", *UPSERT_COLUMNS]
-    winner = (both.groupBy("id")
+    winner = (logs.groupBy("id")
               .agg(F.max_by(F.struct(*cols), F.struct("_prio", "seq")).alias("_w")))
     return winner.select("id", *[F.col("_w")[c].alias(c) for c in cols])
 

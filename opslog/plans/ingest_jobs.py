@@ -11,9 +11,9 @@ from opslog.functions.dates import parse_minute_ts, utc_day, utc_text
 from opslog.functions.text import mask_pii as mask_expr
 from opslog.operators import clean as C
 from opslog.operators import dedup as D
-from opslog.session import work_dir
+from opslog.session import checkpoint_root, work_dir
 from opslog.sources import files as S
-from opslog.sources import versions
+from opslog.sources import parts, versions
 from opslog.sources.tables import read_table
 
 
@@ -160,3 +160,35 @@ def restore_log_store(spark: SparkSession, base_dir: str, out_dir: str | None =
     store, unreadable = D.restore_log_store(read_table(spark, base_dir, "bronze_records"))
     versions.publish(unreadable, os.path.join(out_dir, "quarantine"))
     return versions.publish(store, os.path.join(out_dir, "log_store"))
+
+
+def upsert_buckets(logs: DataFrame, root: str, buckets: int = 256) -> None:
+    """Merge logs into the store under ``root``, which is kept in buckets of ids.
+
+    ``logs`` come from ``stored_logs`` or ``requested_logs``.  Only buckets that
+    get logs are read and written again.  The number of buckets is fixed by the
+    first call; choose it so that a bucket suits one task.
+    """
+    spark = logs.sparkSession
+    bucket = F.concat_ws("-of-", F.pmod(F.xxhash64("id"), F.lit(buckets)).cast("string"), F.lit(str(buckets)))
+    if any(not part.endswith(f"-of-{buckets}") for _, part in parts.listed_parts(spark, root)):
+        raise ValueError(f"the store under {root} has another number of buckets")
+    checkpoint_root(spark)
+    logs = logs.checkpoint()        # signatures are checked once
+    touched = {r[0] for r in logs.select(bucket).distinct().collect()}
+    if not touched:
+        return
+    held = parts.read_parts(spark, root, "log_store", touched)
+    merged = D.last_wins(logs if held is None else D.stored_logs(held).unionByName(logs))
+    parts.replace_parts(spark, root, {"log_store": (merged.drop("source"), bucket)})
+
+
+def upsert_bucketed_store(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Merge the requests into a store that rewrites only the buckets they touch; returns the new store."""
+    root = out_dir or work_dir(spark, "log-store")
+    upsert_buckets(D.stored_logs(_store(spark, base_dir)), root)
+    upsert_buckets(D.requested_logs(_requests(spark, base_dir)), root)
+    return parts.read_parts(spark, root, "log_store")
+
+
+UPSERT_BUCKETED_STORE_SQL = f"SELECT * EXCLUDE (source) FROM ({D.UPSERT_LOG_STORE_SQL})"

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from opslog.operators import clean as C
 from opslog.operators import kpi as K
 from opslog.operators import monitor as M
-from opslog.session import work_dir
+from opslog.session import checkpoint_root, work_dir
 from opslog.sources import files as S
+from opslog.sources import parts
 from opslog.sources.tables import read_table
 
 KPI_CSV_SCHEMA = "date DATE, group_name STRING, logs_count BIGINT, total_sla_breaches BIGINT"
@@ -65,6 +66,63 @@ def layer_counts(spark: SparkSession, base_dir: str, out_dir: str | None = None)
     return counts
 
 
+CHANGED_DAYS_SCHEMA = ("date DATE, group_name STRING, logs_before BIGINT, breaches_before BIGINT, "
+                       "logs_count BIGINT, total_sla_breaches BIGINT")
+
+
+def refresh_days(logs: DataFrame, root: str) -> DataFrame:
+    """Add new logs to the tables ``sla_log`` and ``kpi_daily`` under ``root``, both kept in event days.
+
+    Only the days of the new logs are written again, however long ago they are,
+    and both tables change at once.  Returns the KPI before and now for each day
+    and group with new logs.  Without new logs nothing is written.
+    """
+    spark = logs.sparkSession
+    new = logs.withColumn("date", F.to_date("date_gst"))
+    days = {r[0] for r in new.select(parts.part_name(F.col("date"))).distinct().collect()}
+    if not days:
+        return spark.createDataFrame([], CHANGED_DAYS_SCHEMA)
+    silver, kpi = (parts.read_parts(spark, root, table, days) for table in ("sla_log", "kpi_daily"))
+    none = F.lit(0).cast("bigint")
+    counts = K.kpi_daily(new).withColumns({"logs_before": none, "breaches_before": none, "_new": F.lit(True)})
+    if kpi is not None:
+        counts = counts.unionByName(kpi.withColumns({
+            "logs_before": F.col("logs_count"), "breaches_before": F.col("total_sla_breaches"), "_new": F.lit(False)}))
+    names = ("logs_before", "breaches_before", "logs_count", "total_sla_breaches")
+    checkpoint_root(spark)
+    revised = counts.groupBy("date", "group_name").agg(
+        *(F.sum(c).alias(c) for c in names), F.max("_new").alias("_new")).checkpoint()
+    parts.replace_parts(spark, root, {
+        "sla_log": (new if silver is None else silver.unionByName(new), F.col("date")),
+        "kpi_daily": (revised.select("date", "group_name", *names[2:]), F.col("date"))})
+    return revised.where("_new").select("date", "group_name", *names)
+
+
+def refresh_changed_days(spark: SparkSession, base_dir: str, since: str = "2026-06-01T08:00:00Z",
+                         out_dir: str | None = None) -> DataFrame:
+    """Bring silver logs and daily KPIs up to date with the logs that were stored from ``since`` on.
+
+    A new ``out_dir`` first gets the logs stored before.
+    """
+    root = out_dir or work_dir(spark, "days")
+    logs = read_table(spark, base_dir, "log_store")
+    earlier = F.coalesce(F.col("created_at") < F.lit(since).cast("timestamp"), F.lit(False))
+    if not parts.listed_parts(spark, root):
+        refresh_days(logs.where(earlier), root)
+    return refresh_days(logs.where(~earlier), root)
+
+
+REFRESH_CHANGED_DAYS_SQL = """
+SELECT CAST(date_gst AS DATE) AS date, group_name,
+       COUNT(*) FILTER (earlier) AS logs_before,
+       COALESCE(SUM(sla_breaches) FILTER (earlier), 0)::BIGINT AS breaches_before,
+       COUNT(*) AS logs_count, COALESCE(SUM(sla_breaches), 0)::BIGINT AS total_sla_breaches
+FROM (SELECT *, COALESCE(created_at < TIMESTAMPTZ '2026-06-01 08:00:00+00', FALSE) AS earlier FROM log_store)
+GROUP BY ALL
+HAVING COUNT(*) FILTER (NOT earlier) > 0
+"""
+
+
 def export_kpi_csv(spark: SparkSession, base_dir: str, out_dir: str | None = None,
                    names=("date", "group_name", "logs_count", "total_sla_breaches"),
                    line_sep: str = "\n") -> DataFrame:
