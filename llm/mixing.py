@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from llm.hashing import U, column_texts, texts, words
-from llm.toxicity import fit_ftrl
+from llm.toxicity import fit_ftrl, training_rows
 from opslog.session import checkpoint_root
 
 BITS = 18
@@ -54,17 +54,16 @@ def fit_domains(docs: DataFrame, labels: DataFrame, domain: str = "domain", text
               .select(F.col(row_id).alias("_id"), F.col(domain).cast("string").alias("_domain"))
               .orderBy(F.xxhash64("_id"), "_domain").limit(max_rows))
     rows = (docs.select(F.col(row_id).alias("_id"), F.coalesce(F.col(text), F.lit("")).alias("_text"))
-            .join(F.broadcast(chosen), "_id").dropDuplicates(["_id"]))
+            .join(F.broadcast(chosen), "_id").dropDuplicates(["_id"]).withColumn("_id", F.xxhash64("_id")))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [traits(x)[0].astype(np.int32) for x in texts(batch, "_text")]
-            yield pa.RecordBatch.from_arrays([batch.column("_domain"), pa.array(found, pa.list_(pa.int32()))],
-                                             ["_domain", "_found"])
+            yield pa.RecordBatch.from_arrays([batch.column("_id"), batch.column("_domain"), pa.array(found, pa.list_(pa.int32()))],
+                                             ["_id", "_domain", "_found"])
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = [row for b in batches for row in zip(b.column("_found").to_numpy(zero_copy_only=False),
-                                                    b.column("_domain").to_pylist())]
+        rows = training_rows(batches, "_domain")
         for name in sorted({d for _, d in rows}):
             weights = fit_ftrl([(found, int(d == name)) for found, d in rows], 1 << BITS)
             at = np.flatnonzero(weights)
@@ -74,7 +73,7 @@ def fit_domains(docs: DataFrame, labels: DataFrame, domain: str = "domain", text
         pa.default_memory_pool().release_unused()       # the worker goes on to other tasks
 
     model: dict[str, np.ndarray] = {}
-    found = rows.mapInArrow(read, "_domain string, _found array<int>").repartition(1)
+    found = rows.mapInArrow(read, "_id long, _domain string, _found array<int>").repartition(1)
     for row in found.mapInArrow(fit, "domain string, at long, weight double").collect():
         model.setdefault(row["domain"], np.zeros((1 << BITS) + 1))[row["at"]] = row["weight"]
     return model

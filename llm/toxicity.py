@@ -60,14 +60,19 @@ def _logistic(x: float) -> float:
 def _feature_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         found = [np.unique(coordinates(x)).astype(np.int32) for x in texts(batch, "_text")]
-        yield pa.RecordBatch.from_arrays([batch.column("_toxic"), pa.array(found, pa.list_(pa.int32()))],
-                                         ["_toxic", "_found"])
+        yield pa.RecordBatch.from_arrays([batch.column("_id"), batch.column("_toxic"), pa.array(found, pa.list_(pa.int32()))],
+                                         ["_id", "_toxic", "_found"])
+
+
+def training_rows(batches: Iterator[pa.RecordBatch], label: str) -> list[tuple[np.ndarray, object]]:
+    """Coordinates and label of all rows in the order of ``_id``: weights depend on the order, which a shuffle doesn't keep."""
+    rows = [row for b in batches for row in zip(b.column("_id").to_pylist(), b.column("_found").to_numpy(zero_copy_only=False),
+                                                b.column(label).to_pylist())]
+    return [row[1:] for row in sorted(rows, key=lambda row: row[0])]
 
 
 def _fit_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    weights = fit_ftrl([(found, label) for batch in batches
-                        for found, label in zip(batch.column("_found").to_numpy(zero_copy_only=False),
-                                                batch.column("_toxic").to_pylist())], 1 << BITS)
+    weights = fit_ftrl(training_rows(batches, "_toxic"), 1 << BITS)
     pa.default_memory_pool().release_unused()       # the worker goes on to other tasks
     at = np.flatnonzero(weights)
     yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(weights[at])], ["at", "weight"])
@@ -87,8 +92,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, text: str = "text", label:
               .select(F.col(row_id).alias("_id"), F.col(label).cast("int").alias("_toxic"))
               .orderBy(F.xxhash64("_id"), "_toxic").limit(max_rows))
     rows = docs.select(F.col(row_id).alias("_id"), F.coalesce(F.col(text), F.lit("")).alias("_text"))
-    found = (rows.join(F.broadcast(chosen), "_id").dropDuplicates(["_id"])
-             .mapInArrow(_feature_rows, "_toxic int, _found array<int>"))
+    found = (rows.join(F.broadcast(chosen), "_id").dropDuplicates(["_id"]).withColumn("_id", F.xxhash64("_id"))
+             .mapInArrow(_feature_rows, "_id long, _toxic int, _found array<int>"))
     return found.repartition(1).mapInArrow(_fit_rows, "at long, weight double")
 
 

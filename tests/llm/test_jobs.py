@@ -13,7 +13,7 @@ import xxhash
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from llm import jobs
+from llm import jobs, toxicity
 from llm.html_text import main_path, text_blocks, text_under
 from llm.packing import WordTokenizer, token_pieces
 from llm.sharding import shard_records
@@ -138,3 +138,11 @@ def test_stages(spark, folder):
     assert mixed.columns == docs.columns and {r.doc_id for r in mixed.collect()} == {r[0] for r in rows}
     packed = corpus_pipeline.pack(spark, docs, at).collect()
     assert collections.Counter(r.doc_id for r in packed) == collections.Counter(r[0] for r in rows)
+
+
+def test_model_does_not_depend_on_row_order(spark, folder):
+    at, _ = folder
+    docs, labels = (spark.read.parquet(f"{at}/{t}.parquet") for t in ("documents", "labels"))
+    docs = docs.dropDuplicates(["doc_id"])
+    first, again = (toxicity.fit_toxicity(docs.repartition(n, key), labels).collect() for n, key in ((3, "n_chars"), (7, "text")))
+    assert first and sorted(first) == sorted(again)
