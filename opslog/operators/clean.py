@@ -144,8 +144,8 @@ def silver_sla_log(raw: DataFrame) -> DataFrame:
                     *[F.col(c) for c in SLA_LOG_COLUMNS[1:]]))
 
 
-def silver_messages(bronze: DataFrame) -> DataFrame:
-    """Bronze records as the typed messages table; bad event times become null."""
+def silver_messages(bronze: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Bronze records as the typed messages table, with the columns ``keep``; bad event times become null."""
     ts = parse_minute_ts(F.col("date_gst"))
     sender = F.col("sender").cast("string") if "sender" in bronze.columns else F.lit(None).cast("string")
     return bronze.select(
@@ -156,7 +156,7 @@ def silver_messages(bronze: DataFrame) -> DataFrame:
         sender.alias("sender"),
         F.col("summary").alias("body"),
         F.coalesce(F.col("sla_breaches"), F.lit(0)).cast("bigint").alias("sla_breaches"),
-        F.date_format(ts, "yyyy-MM-dd").alias("date"))
+        F.date_format(ts, "yyyy-MM-dd").alias("date"), *keep)
 
 
 # Reference SQL (DuckDB) for the projection jobs.
