@@ -71,6 +71,14 @@ def sliding_min(x: np.ndarray, width: int) -> np.ndarray:
 
 def stretches(data: np.ndarray, length: int, gram: int) -> tuple[np.ndarray, ...]:
     """Anchor hash, first window, number of windows and anchor offset of each stretch of one text."""
+    return _stretches(data, length, gram)[:4]
+
+
+def _stretches(data: np.ndarray, length: int, gram: int) -> tuple[np.ndarray, ...]:
+    """The stretches of one text, and whether windows of one stretch may equal each other.
+
+    Equal windows that share an anchor lie in periodic text, so the first window holds its gram twice.
+    """
     found = []
     reach = length - gram + 1
     for at in range(0, len(data) - length + 1, PIECE):
@@ -89,9 +97,11 @@ def stretches(data: np.ndarray, length: int, gram: int) -> tuple[np.ndarray, ...
         first = np.sort(np.concatenate(starts))
         end = np.append(first[1:], len(least))
         anchor = last[first]
-        found.append((hashes[anchor], first + at, end - first, anchor - first))
+        before = np.minimum.reduceat(hashes, np.stack([first, anchor], 1).ravel())[::2]
+        periodic = (before >> U(24) == hashes[anchor] >> U(24)) & (anchor > first) & (end - first > 1)
+        found.append((hashes[anchor], first + at, end - first, anchor - first, periodic))
     if not found:
-        return np.zeros(0, U), *(np.zeros(0, np.int64) for _ in range(3))
+        return np.zeros(0, U), *(np.zeros(0, np.int64) for _ in range(3)), np.zeros(0, bool)
     return tuple(np.concatenate(x) for x in zip(*found))
 
 
@@ -121,10 +131,11 @@ def _anchor_rows(length: int, gram: int, whole: bool):
             rows: list[list[np.ndarray]] = [[], [], [], []]
             held = 0
             for key, data in zip(keys, texts(batch, "_text")):
-                anchor, first, count, offset = stretches(data, length, gram)
+                anchor, first, count, offset, periodic = _stretches(data, length, gram)
                 if not len(anchor):
                     continue
-                rows[0].append(_signed(anchor))
+                # Counted twice, a stretch that may repeat itself is looked at without any other.
+                rows[0].append(_signed(anchor if whole else np.concatenate([anchor, anchor[periodic]])))
                 if whole:
                     rows[1].append(_signed(_content_ids(data, first, count + length - 1, offset)))
                     rows[2].append(np.full(len(anchor), key, np.int64))
@@ -339,11 +350,12 @@ def _range_rows(length: int, gram: int, width: int):
                     for j in ranges(left, before, off - (len(data) - length), off):
                         far = min(j + width - 1, length - gram)
                         low, high = off - far, off - j      # first and last window of the range
+                        single = far == j
                         # Where the anchor's gram stands twice, an equal window may name the other one.
                         unclear = width > 1 and any(low <= p <= high + length - gram for p in again)
                         shared = xxhash.xxh3_128_digest(data[high:low + length])
-                        rows.append((shared, i, j, low, high, width == 1, 2 if unclear else 1 + twice))
-                        if width > 1 and not unclear and low >= 0 and high + length <= len(data):
+                        rows.append((shared, i, j, low, high, single and not unclear, 2 if unclear else 1 + twice))
+                        if not single and not unclear and low >= 0 and high + length <= len(data):
                             rows.append((xxhash.xxh3_128_digest(data[low:high + length]), i, j, low, high, True, 1 + twice))
                 if rows:
                     kinds = (pa.binary(), *[pa.int64()] * 4, pa.bool_(), pa.int64())
@@ -379,12 +391,14 @@ def _counted_runs(hot: DataFrame, length: int, gram: int) -> DataFrame:
                                               "_whole boolean, _times long").write.parquet(at)
         keys = spark.read.parquet(at)
         # Dealt anew, so that the join shuffles both sides and Spark can split a very common key.
-        common = (keys.groupBy("_bytes_key").agg(F.sum("_times").alias("_times")).where("_times > 1")
-                  .select("_bytes_key").repartition(F.xxhash64("_bytes_key")))
+        common = (keys.groupBy("_bytes_key").agg(F.sum("_times").alias("_times"), F.min("_id").alias("_first"))
+                  .where("_times > 1").select("_bytes_key", "_first").repartition(F.xxhash64("_bytes_key")))
         met = keys.join(common, "_bytes_key")
         found = met.where("_whole").select("_id", "_low", "_high")
         runs = found if runs is None else runs.union(found)
-        left = met.groupBy("_id", "_range").agg(F.max("_whole").alias("_whole")).where("not _whole")
+        # One of the ranges that repeat as a whole goes on: a narrower part of it may be all that another text shares.
+        left = met.groupBy("_id", "_range").agg(
+            F.max("_whole").alias("_whole"), F.max(F.expr("_whole and _id = _first")).alias("_stays")).where("not _whole or _stays")
         rows = hot.join(left.groupBy("_id").agg(F.collect_list("_range").alias("_left")), "_id")
     # A stretch may stand in very many texts, so each of its runs goes on as one row.
     return runs.groupBy("_id").agg(F.collect_set(F.struct("_low", "_high")).alias("_runs")).mapInArrow(

@@ -39,11 +39,9 @@ def docs(spark):
     return spark.createDataFrame(rows, "doc_id long, text string, kept string, _text int").repartition(3)
 
 
-@pytest.mark.parametrize("hot", [4096, 2])
-def test_repeated_strings(spark, docs, monkeypatch, hot):
-    monkeypatch.setattr(repeats, "HOT", hot)
-    length = 200
-    texts = [(i, (t or "").encode()) for i, t in odd_documents()]
+def without_repeats(rows, length):
+    """How often each row of figures is due, by a count of all strings of ``length`` bytes."""
+    texts = [(i, (t or "").encode()) for i, t in rows]
     seen = collections.Counter(t[a:a + length] for _, t in texts for a in range(len(t) - length + 1))
     expected = collections.Counter()
     for i, t in texts:
@@ -54,9 +52,31 @@ def test_repeated_strings(spark, docs, monkeypatch, hot):
         kept = bytes(b for b, k in zip(t, keep) if k)
         runs = sum(not k and (a == 0 or keep[a - 1]) for a, k in enumerate(keep))
         expected[i, len(t), len(t) - len(kept), runs, hashlib.sha256(kept).hexdigest()] += 1
-    got = repeats.remove_repeats(docs, length).collect()
-    assert collections.Counter((r.doc_id, r.n_bytes, r.n_removed, r.n_spans, hashlib.sha256(r.kept).hexdigest())
-                               for r in got) == expected
+    return expected
+
+
+def figures(rows):
+    return collections.Counter((r.doc_id, r.n_bytes, r.n_removed, r.n_spans, hashlib.sha256(r.kept).hexdigest()) for r in rows)
+
+
+@pytest.mark.parametrize("hot", [4096, 2])
+def test_repeated_strings(spark, docs, monkeypatch, hot):
+    monkeypatch.setattr(repeats, "HOT", hot)
+    assert figures(repeats.remove_repeats(docs, 200).collect()) == without_repeats(odd_documents(), 200)
+
+
+@pytest.mark.parametrize("hot", [4096, 1])
+def test_strings_that_repeat_within_a_short_run_or_at_the_edge_of_a_passage(spark, monkeypatch, hot):
+    monkeypatch.setattr(repeats, "HOT", hot)
+    rng = random.Random(6)
+    passages = ["".join(rng.choices("abcdefghij", k=400)) for _ in range(2)]
+    texts = ["abc" * 80, "x" * 205, f"{passages[0][:30]}{'no' * 130}"]      # each repeats only itself
+    for i in range(40):
+        cut = passages[i % 2][rng.randint(0, 90):rng.randint(310, 400)]
+        texts.append("".join(rng.choices("abcdefghij", k=rng.randint(0, 60))) + cut + "ab" * rng.randint(0, 120))
+    rows = list(enumerate(texts))
+    got = repeats.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert figures(got) == without_repeats(rows, 200)
 
 
 def test_a_run_of_equal_signs_makes_few_stretches():
