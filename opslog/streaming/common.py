@@ -28,12 +28,15 @@ def read_batches_before(spark: SparkSession, path: str, batch_id: int,
 
 def file_stream(spark: SparkSession, folder: str, schema, file_glob: str | None = None,
                 max_files: int | None = None) -> DataFrame:
-    """A Parquet file stream with a fixed schema, optionally limited to matching files."""
+    """A Parquet file stream with a fixed schema, optionally limited to matching files.
+
+    A matching folder, as Spark writes a table, is read with all files in it.
+    """
     reader = spark.readStream.schema(schema)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", str(max_files))
+    if file_glob:
+        folder = f"{folder}/{file_glob}"
     return reader.parquet(folder)
 
 

@@ -32,7 +32,8 @@ def stream_index(spark: SparkSession, base_dir: str, out_dir: str | None = None,
                  every: str | None = None) -> DataFrame:
     """Index the bronze files of ``base_dir`` as a stream; returns the new vector rows."""
     root = out_dir or work_dir(spark, "index-stream")
-    bronze = file_stream(spark, base_dir, BRONZE_SCHEMA, "bronze_records*.parquet", 1)
+    # Files of one table have no order by seq, so all that are there make up one batch.
+    bronze = file_stream(spark, base_dir, BRONZE_SCHEMA, "bronze_records*.parquet")
     start_index_stream(spark, bronze, read_table(spark, base_dir, "message_vectors"), root,
                        os.path.join(root, "checkpoint"), every)
     return spark.read.parquet(os.path.join(root, "vectors")).select("vec_id", "id", "embedding")

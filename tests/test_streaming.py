@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from opslog.operators import kpi as K
 from opslog.plans import ingest_jobs as IJ
+from opslog.plans.search_jobs import index_new_messages
 from opslog.sources.tables import read_table
 from opslog.streaming import index as SI
 from opslog.streaming import ingest as SG
@@ -102,3 +103,19 @@ def test_kpi_sink_compaction_keeps_the_same_rows(spark, sf001, tmp_path):
                         sink, ckpt, None)
     got = sorted(rows_of_spark(SK.current_kpi(spark, sink)))
     assert got == sorted(rows_of_spark(K.kpi_daily(logs)))
+
+
+@pytest.fixture(scope="module")
+def tables_in_folders(spark, sf0001, tmp_path_factory):
+    """Tables as Spark writes them: folders of files, here with the last rows in the first file."""
+    base = tmp_path_factory.mktemp("tables")
+    for name in ("log_requests", "log_store", "bronze_records", "message_vectors"):
+        rows = read_table(spark, sf0001, name)
+        rows.repartitionByRange(3, F.desc(rows.columns[0])).write.parquet(str(base / f"{name}.parquet"))
+    return str(base)
+
+
+def test_index_stream_reads_a_table_in_a_folder(spark, sf0001, tables_in_folders):
+    got = SI.stream_index(spark, tables_in_folders).select("vec_id", "id")
+    assert sorted(rows_of_spark(got), key=str) == sorted(
+        rows_of_spark(index_new_messages(spark, sf0001).select("vec_id", "id")), key=str)
