@@ -116,7 +116,8 @@ def stream_ingest(spark: SparkSession, base_dir: str, out_dir: str | None = None
                   every: str | None = None) -> DataFrame:
     """Ingest the request files of ``base_dir`` as a stream; returns every outcome."""
     root = out_dir or work_dir(spark, "ingest-stream")
-    requests = file_stream(spark, base_dir, LOG_REQUESTS_SCHEMA, "log_requests*.parquet", 1)
+    # Files of one table have no order by seq, so all that are there make up one batch.
+    requests = file_stream(spark, base_dir, LOG_REQUESTS_SCHEMA, "log_requests*.parquet")
     store = file_stream(spark, base_dir, "request_id STRING", "log_store*.parquet")
     start_ingest_stream(spark, requests, store, root, os.path.join(root, "checkpoint"), every)
     return outcomes(spark, root)

@@ -119,3 +119,8 @@ def test_index_stream_reads_a_table_in_a_folder(spark, sf0001, tables_in_folders
     got = SI.stream_index(spark, tables_in_folders).select("vec_id", "id")
     assert sorted(rows_of_spark(got), key=str) == sorted(
         rows_of_spark(index_new_messages(spark, sf0001).select("vec_id", "id")), key=str)
+
+
+def test_ingest_stream_reads_a_table_in_a_folder(spark, sf0001, tables_in_folders):
+    got = SG.stream_ingest(spark, tables_in_folders)
+    assert sorted(rows_of_spark(got)) == sorted(rows_of_spark(IJ.ingest_requests(spark, sf0001)))
