@@ -124,3 +124,8 @@ def test_index_stream_reads_a_table_in_a_folder(spark, sf0001, tables_in_folders
 def test_ingest_stream_reads_a_table_in_a_folder(spark, sf0001, tables_in_folders):
     got = SG.stream_ingest(spark, tables_in_folders)
     assert sorted(rows_of_spark(got)) == sorted(rows_of_spark(IJ.ingest_requests(spark, sf0001)))
+
+
+def test_kpi_stream_reads_a_table_in_a_folder(spark, sf0001, tables_in_folders):
+    got = SK.stream_kpi_daily(spark, tables_in_folders)
+    assert sorted(rows_of_spark(got)) == sorted(rows_of_spark(K.kpi_daily(read_table(spark, sf0001, "log_store"))))
