@@ -169,3 +169,23 @@ def test_approx_topk_recall(spark, sf001):
         assert scores == sorted(scores, reverse=True)
         recalls.append(len({r.vec_id for r in rows} & ex) / len(ex))
     assert sum(recalls) / len(recalls) >= 0.9
+
+
+def test_queries_with_enough_hits_leave_the_later_ranges(spark, monkeypatch):
+    """Messages and queries here are made up for the test."""
+    messages = spark.range(4000).selectExpr(
+        "id as seq", "concat('m', id) as id", "if(id % 2 = 0, 'A', 'B') as group_name",
+        "concat('crane ', if(id % 900 = 7, 'Pilot boat', 'fuel')) as body")
+    asked = [(1, "crane", None), (2, "pil* crane", None), (3, '"crane fuel"', "B"), (4, "absent", None), (5, "crane", None)]
+    requests = spark.createDataFrame(asked, "query_id long, q string, group_name string")
+    stored = []
+    real = V._stored
+    monkeypatch.setattr(V, "FIRST_RANGE", 100)
+    monkeypatch.setattr(V, "_stored", lambda rows, label: stored.append((label, real(rows, label))) or stored[-1][1])
+    got = sorted((r.query_id, r.seq) for r in V.fulltext_match(messages, requests, limit=10).collect())
+    first = [(q, s) for q in (1, 5) for s in range(10)]
+    rare = [(2, s) for s in range(7, 4000, 900)]
+    odd = [(3, s) for s in [s for s in range(1, 40, 2) if s % 900 != 7][:10]]
+    assert got == sorted(first + rare + odd)
+    hits = [rows.count() for label, rows in stored if label == "keyword-hits"]
+    assert len(hits) > 2 and sum(hits) == 10 + len(rare) + 10
