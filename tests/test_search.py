@@ -189,3 +189,18 @@ def test_queries_with_enough_hits_leave_the_later_ranges(spark, monkeypatch):
     assert got == sorted(first + rare + odd)
     hits = [rows.count() for label, rows in stored if label == "keyword-hits"]
     assert len(hits) > 2 and sum(hits) == 10 + len(rare) + 10
+
+
+def test_keyword_search_never_shuffles_the_words_of_messages(spark, sf0001):
+    messages, requests = J._messages(spark, sf0001), J._requests(spark, sf0001)
+    usual = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")       # as if there were very many queries
+    plans, stored = [], V._stored
+    V._stored = lambda rows, label: plans.append((label, rows._jdf.queryExecution().executedPlan().toString())) or stored(rows, label)
+    try:
+        V.fulltext_match(messages, requests)
+    finally:
+        V._stored = stored
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", usual)
+    found = [plan for label, plan in plans if label == "keyword-hits"]
+    assert found and all("BroadcastHashJoin" in plan and "SortMergeJoin" not in plan for plan in found)
