@@ -2,6 +2,7 @@ import re
 import unicodedata
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from opslog.operators import search as V
@@ -191,6 +192,19 @@ def test_queries_with_enough_hits_leave_the_later_ranges(spark, monkeypatch):
     assert len(hits) > 2 and sum(hits) == 10 + len(rare) + 10
 
 
+def test_a_task_sends_at_most_k_hits_per_query_whatever_its_batches():
+    rng = np.random.default_rng(3)
+    vectors = rng.integers(-3, 4, (500, 4)).astype(np.float32)     # made up; few values, so many ties
+    queries, ks = rng.integers(-3, 4, (7, 4)).astype(np.float64), np.array([1, 2, 3, 5, 8, 40, 600])
+    ids = rng.permutation(500)
+    batches = [pa.RecordBatch.from_pydict({"vec_id": ids[i:i + 60], "embedding": list(vectors[i:i + 60])})
+               for i in range(0, 500, 60)]
+    got = pa.Table.from_batches(V._task_hits(np.arange(7) + 10, ks, queries, 25)(batches)).to_pylist()
+    scores = queries @ vectors.T
+    want = [(q + 10, ids[v], scores[q, v]) for q in range(7) for v in np.lexsort((ids, -scores[q]))[:ks[q]]]
+    assert sorted((h["query_id"], h["vec_id"], h["score"]) for h in got) == sorted(want)
+
+
 def test_keyword_search_never_shuffles_the_words_of_messages(spark, sf0001):
     messages, requests = J._messages(spark, sf0001), J._requests(spark, sf0001)
     usual = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
