@@ -113,6 +113,18 @@ def scan_retry_queue(spark: SparkSession, path: str) -> DataFrame:
     return scan_jsonl(spark, path, RETRY_QUEUE_SCHEMA)
 
 
+def listed_files(spark: SparkSession, path: str, file_glob: str) -> DataFrame:
+    """(path, _name) of the files under ``path``, in a few large partitions.
+
+    A scan makes a task for every few dozen small files.  The newest n of each task
+    go to the driver, so with very many files that would be most of the listing.
+    """
+    files = (spark.read.format("binaryFile").option("pathGlobFilter", file_glob)
+             .option("recursiveFileLookup", "true").load(path)
+             .select("path", F.regexp_extract("path", r"([^/]*)$", 1).alias("_name")))
+    return files.coalesce(4 * spark.sparkContext.defaultParallelism)
+
+
 def scan_latest_json(spark: SparkSession, path: str, schema: T.StructType,
                      limit: int = 50, file_glob: str = "*.json") -> DataFrame:
     """The newest ``limit`` one-object JSON files by file name; unreadable ones skipped.
@@ -121,9 +133,7 @@ def scan_latest_json(spark: SparkSession, path: str, schema: T.StructType,
     content that is not selected); then just the chosen files are parsed and
     tagged with their path in ``_file``.
     """
-    listing = (spark.read.format("binaryFile").option("pathGlobFilter", file_glob)
-               .option("recursiveFileLookup", "true").load(path)
-               .select("path", F.regexp_extract("path", r"([^/]*)$", 1).alias("_name")))
+    listing = listed_files(spark, path, file_glob)
     picked = [r.path for r in listing.orderBy(F.col("_name").desc(), F.col("path").desc())
               .limit(limit).collect()]
     full = T.StructType(list(schema.fields) + [T.StructField("_corrupt", T.StringType())])
