@@ -15,6 +15,7 @@ LOG_STORE_SCHEMA = ("seq BIGINT, id STRING, request_id STRING, date_gst TIMESTAM
                     "group_name STRING, summary STRING, top_keywords ARRAY<STRING>, "
                     "top_senders ARRAY<STRING>, sla_breaches BIGINT, attachments ARRAY<STRING>, "
                     "created_at TIMESTAMP, processed_status STRING")
+UPDATES_SCHEMA = "date DATE, group_name STRING, logs_count BIGINT, total_sla_breaches BIGINT, batch BIGINT"
 
 
 def _latest_snapshot(spark: SparkSession, sink: str):
@@ -35,10 +36,18 @@ def _latest_snapshot(spark: SparkSession, sink: str):
     return upto, os.path.join(root, f"upto={upto}")
 
 
+def _updates(spark: SparkSession, sink: str) -> DataFrame:
+    """The rows of all batches so far; none before the first logs arrive."""
+    path = os.path.join(sink, "updates")
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], UPDATES_SCHEMA)
+    return spark.read.schema(UPDATES_SCHEMA).parquet(path)
+
+
 def current_kpi(spark: SparkSession, sink: str) -> DataFrame:
     """The sink as a table: the newest snapshot overlaid with later batches' rows."""
     upto, snap = _latest_snapshot(spark, sink)
-    updates = spark.read.parquet(os.path.join(sink, "updates"))
+    updates = _updates(spark, sink)
     parts = []
     if snap is not None:
         updates = updates.where(F.col("batch") > upto)
@@ -58,7 +67,7 @@ def compact_kpi_sink(spark: SparkSession, sink: str) -> int | None:
     the previous snapshot are never disturbed; later reads start from it and
     only scan batches after ``n``.
     """
-    batches = spark.read.parquet(os.path.join(sink, "updates")).agg(F.max("batch")).first()[0]
+    batches = _updates(spark, sink).agg(F.max("batch")).first()[0]
     if batches is None:
         return None
     snapshot = os.path.join(sink, "snapshots", f"upto={batches}")

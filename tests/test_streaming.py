@@ -129,3 +129,11 @@ def test_ingest_stream_reads_a_table_in_a_folder(spark, sf0001, tables_in_folder
 def test_kpi_stream_reads_a_table_in_a_folder(spark, sf0001, tables_in_folders):
     got = SK.stream_kpi_daily(spark, tables_in_folders)
     assert sorted(rows_of_spark(got)) == sorted(rows_of_spark(K.kpi_daily(read_table(spark, sf0001, "log_store"))))
+
+
+def test_kpi_sink_is_empty_until_logs_arrive(spark, tmp_path):
+    src, sink = str(tmp_path / "src"), str(tmp_path / "sink")
+    os.makedirs(src)
+    SK.start_kpi_stream(file_stream(spark, src, SK.LOG_STORE_SCHEMA), sink, str(tmp_path / "ckpt"), None)
+    assert SK.current_kpi(spark, sink).collect() == []
+    assert SK.compact_kpi_sink(spark, sink) is None
