@@ -40,6 +40,7 @@ BLOCK = 60_000       # suffixes after which a block is closed
 HEAD = 8             # symbols that the sort compares for the first levels of the expansion
 HOT = 4096           # occurrences from which an anchor's windows are compared by counting
 WIDTHS = (32, 8, 1)  # windows in a range that is counted, from the first step to the last
+CONTENTS = "_group long, _id long, _twice int, _offset int, _bytes binary"
 
 
 def gram_hashes(data: np.ndarray, size: int) -> np.ndarray:
@@ -283,9 +284,7 @@ def _match_rows(length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block, group = _Block(), None
         for batch in batches:
-            for own, hot, *row in zip(*(batch.column(c).to_pylist() for c in ("_group", "_hot", "_id", "_twice", "_bytes"))):
-                if hot:
-                    continue
+            for own, *row in zip(*(batch.column(c).to_pylist() for c in ("_group", "_id", "_twice", "_bytes"))):
                 if block.size >= BLOCK and own != group:
                     yield block.runs(length)
                     block = _Block()
@@ -303,7 +302,7 @@ def _content_rows(length: int, gram: int):
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            out: list[list] = [[], [], [], [], [], []]
+            out: list[list] = [[], [], [], [], []]
             held = 0
             wanted = zip(batch.column("_places").to_pylist(), batch.column("_ids").to_pylist(),
                          batch.column("_copies").to_pylist())
@@ -311,21 +310,52 @@ def _content_rows(length: int, gram: int):
                 raw = data.tobytes()
                 for a, n, off, hot, i, twice in zip(*(x.tolist() for x in _unpack(np.array(places, np.int64))), ids, copies):
                     group = i if hot else xxhash.xxh3_64_intdigest(raw[a + off:a + off + gram]) - (1 << 63)
-                    for column, value in zip(out, (group, hot, i, twice, off, raw[a:a + n + length - 1])):
+                    for column, value in zip(out, (group, i, twice, off, raw[a:a + n + length - 1])):
                         column.append(value)
                     held += n + length
                 if held > 1 << 24:
                     yield _contents(out)
-                    out, held = [[], [], [], [], [], []], 0
+                    out, held = [[], [], [], [], []], 0
             if out[0]:
                 yield _contents(out)
     return run
 
 
 def _contents(out):
-    kinds = (pa.int64(), pa.bool_(), pa.int64(), pa.int32(), pa.int32(), pa.binary())
+    kinds = (pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.binary())
     return pa.RecordBatch.from_arrays([pa.array(x, k) for x, k in zip(out, kinds)],
-                                      ["_group", "_hot", "_id", "_twice", "_offset", "_bytes"])
+                                      ["_group", "_id", "_twice", "_offset", "_bytes"])
+
+
+def _common_rows(length: int, gram: int, common: np.ndarray):
+    """Bytes of the stretches with one of the ``common`` anchors (sorted), straight from the texts.
+
+    Equal stretches of a batch make one row; ``_twice`` is their number.
+    """
+    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            for row, data in enumerate(texts(batch, "_text")):
+                anchor, *stretch = stretches(data, length, gram)
+                own = _signed(anchor)
+                hot = common[np.minimum(np.searchsorted(common, own), len(common) - 1)] == own
+                if hot.any():
+                    first, count, offset = (x[hot] for x in stretch)
+                    found.append((np.full(len(first), row), _signed(_content_ids(data, first, count + length - 1, offset)),
+                                  _pack(first, count, offset) | 1))
+            if found:
+                rows, ids, place = (np.concatenate(x) for x in zip(*found))
+                _, first, copies = np.unique(ids, return_index=True, return_counts=True)
+                order = np.argsort(first)
+                first, copies = first[order], copies[order]
+                held, start = np.unique(rows[first], return_index=True)
+                ends = pa.array(np.append(start, len(first)), pa.int32())
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("_text").take(pa.array(held)),
+                     *(pa.ListArray.from_arrays(ends, pa.array(x)) for x in (place[first], ids[first], copies))],
+                    ["_text", "_places", "_ids", "_copies"])
+
+    return lambda batches: _content_rows(length, gram)(places(batches))
 
 
 def _range_rows(length: int, gram: int, width: int):
@@ -414,19 +444,23 @@ def repeated_runs(docs: DataFrame, length: int, gram: int) -> DataFrame:
     whole = keyed.mapInArrow(_anchor_rows(length, gram, True), "_anchor long, _id long, _key long, _place long")
     seen = (whole.join(repeated, "_anchor")
             .select("_id", "_key", (F.col("_place") + F.col("_many")).alias("_place")).checkpoint())
-    distinct = seen.groupBy("_id").agg(F.min(F.struct("_key", "_place")).alias("_at"),
-                                       (F.count("*") > 1).cast("int").alias("_copies"))
+    distinct = seen.where("_place & 1 = 0").groupBy("_id").agg(
+        F.min(F.struct("_key", "_place")).alias("_at"), (F.count("*") > 1).cast("int").alias("_copies"))
     wanted = distinct.groupBy("_at._key").agg(
         F.collect_list("_at._place").alias("_places"), F.collect_list("_id").alias("_ids"),
         F.collect_list("_copies").alias("_copies"))
     # All columns of the texts go along, so that this join and the last one share one shuffle of them.
     contents = docs.join(wanted, "_key").select(*docs.columns, "_places", "_ids", "_copies").mapInArrow(
-        _content_rows(length, gram),
-        "_group long, _hot boolean, _id long, _twice int, _offset int, _bytes binary").repartition("_group")
+        _content_rows(length, gram), CONTENTS).repartition("_group")
     runs = contents.sortWithinPartitions("_group").mapInArrow(_match_rows(length), "_id long, _low long, _high long")
-    if not repeated.where("_many = 1").isEmpty():
+    # At most one anchor for every HOT stretches of the corpus, so they can be sent to all tasks.  To get the bytes
+    # from the texts where they lie costs less than to shuffle the texts once more.
+    common = repeated.where("_many = 1").select("_anchor").toArrow().column(0).to_numpy()
+    if len(common):
         at = work_dir(docs.sparkSession, "common-stretches")
-        contents.where("_hot").write.parquet(at)
+        (keyed.mapInArrow(_common_rows(length, gram, np.sort(common)), CONTENTS)
+         .groupBy("_id").agg((F.sum("_twice") > 1).cast("int").alias("_twice"), F.first("_offset").alias("_offset"),
+                             F.first("_bytes").alias("_bytes")).write.parquet(at))
         runs = runs.union(_counted_runs(docs.sparkSession.read.parquet(at), length, gram))
     first = F.shiftright("_place", 20)
     return (seen.join(runs, "_id")

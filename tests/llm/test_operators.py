@@ -8,6 +8,7 @@ import random
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from llm import repeats, simhash
@@ -79,6 +80,26 @@ def test_strings_that_repeat_within_a_short_run_or_at_the_edge_of_a_passage(spar
     assert figures(got) == without_repeats(rows, 200)
 
 
+def test_common_passages_do_not_shuffle_the_texts_again(spark, monkeypatch):
+    """Only the last join, which is not run here, may shuffle whole texts; each is long and holds one short passage."""
+    monkeypatch.setattr(repeats, "HOT", 4)
+    rng = random.Random(7)
+    passage = "".join(rng.choices("abcdefghij", k=300))
+    rows = [(i, "".join(rng.choices("abcdefghij", k=20_000)) + passage) for i in range(40)]
+    docs = spark.createDataFrame(rows, "_key long, _text string")
+    written = []
+    parquet = DataFrameWriter.parquet
+
+    def noted(writer, path, *args, **kwargs):
+        written.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        return parquet(writer, path, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted)
+    runs = repeats.repeated_runs(docs, 200, 48)
+    assert written and not any("Join" in plan and "_text" in plan for plan in written)
+    assert {r._key: [tuple(x) for x in r._runs] for r in runs.collect()}.keys() == set(range(40))
+
+
 def test_a_run_of_equal_signs_makes_few_stretches():
     for text in (b"x" * 100_000, b"=-" * 50_000, b"a" + b"x" * 500 + b"b"):
         anchor, first, count, offset = repeats.stretches(np.frombuffer(text, np.uint8), 200, 48)
